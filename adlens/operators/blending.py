@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
 
 from adlens.config import BlendSettings
+from adlens.operators.joins import spread
 from adlens.schemas import ORGANIC_ENTRY, SLATE, SLATE_ENTRY, STORED_AD_ENTRY
 
 AD, ORGANIC = "ad", "organic"
@@ -61,8 +62,10 @@ def parse_request_lists(df: DataFrame) -> DataFrame:
     """Typed ad and organic lists from the JSON-text columns of stored requests.
 
     White space between elements is ignored; item-key text is kept exactly.
+    Requests are spread over the cluster's cores first when the input has
+    fewer splits, because the slate folds downstream are CPU-bound per row.
     """
-    return df.select(
+    return spread(df).select(
         "ad_request_id",
         "day",
         "ranking_id",
@@ -165,9 +168,10 @@ FORCE_ORGANIC, FORCE_END, FORCE_START, DISCARD_ORGANIC, IDLE = 7, 8, 9, 10, 11
 class _Fold:
     """Column expressions over one fold state ``s`` and the request's lists."""
 
-    def __init__(self, s: Column, ads: Column, organic: Column, settings: BlendSettings, beta: Column,
-                 max_slots: int | None):
-        self.s, self.ads, self.organic, self.cfg, self.beta = s, ads, organic, settings, beta
+    def __init__(self, s: Column, ads: Column, organic: Column, settings: BlendSettings, alpha: Column,
+                 beta: Column, max_slots: int | None):
+        self.s, self.ads, self.organic, self.cfg = s, ads, organic, settings
+        self.alpha, self.beta = alpha, beta
         self.max_slots = max_slots
         self.n, self.m = F.size(ads), F.size(organic)
         self.ad = F.get(ads, s["i"])
@@ -180,7 +184,7 @@ class _Fold:
 
     def ad_wins(self) -> Column:
         """NULL when a compared score is NULL; a tie goes to the organic item."""
-        return (self.ad["revenue"] + F.lit(self.cfg.alpha) * self.ad["engagement"]) > (
+        return (self.ad["revenue"] + self.alpha * self.ad["engagement"]) > (
             self.beta * self.org["engagement"]
         )
 
@@ -317,6 +321,8 @@ def blend_column(
     organic: str | Column = "organic",
     settings: BlendSettings = BlendSettings(),
     max_slots: int | None = None,
+    alpha: Column | None = None,
+    beta: Column | None = None,
 ) -> Column:
     """Blended slate of one request as a column expression.
 
@@ -330,13 +336,16 @@ def blend_column(
     A NULL list, or a NULL score that has to be compared, gives a NULL slate.
     ``max_slots`` stops the merge once that many entries are placed; the
     first ``max_slots`` entries are unchanged, which is all slot metrics need.
+    ``alpha`` and ``beta`` may be columns (for a grid of weights); they
+    override the settings' values.
     """
     ads = F.col(ads) if isinstance(ads, str) else ads
     organic = F.col(organic) if isinstance(organic, str) else organic
-    beta = settings.beta
-    if settings.mode == "as_coded" and not beta:
-        beta = settings.alpha
-    beta_col = F.lit(float(beta))
+    alpha_col = F.lit(float(settings.alpha)) if alpha is None else alpha.cast("double")
+    beta_col = F.lit(float(settings.beta)) if beta is None else beta.cast("double")
+    if settings.mode == "as_coded":
+        # The original routine treats a beta of 0 (or none) as "use alpha".
+        beta_col = F.when(F.coalesce(beta_col, F.lit(0.0)) == 0, alpha_col).otherwise(beta_col)
     n, m = F.size(ads), F.size(organic)
     if settings.mode == "as_documented":
         steps = n + m + 1
@@ -346,7 +355,7 @@ def blend_column(
         steps = (n + m) * 4 + 4
 
     def step(acc: Column, _x: Column) -> Column:
-        fold = _Fold(acc, ads, organic, settings, beta_col, max_slots)
+        fold = _Fold(acc, ads, organic, settings, alpha_col, beta_col, max_slots)
         decide, apply = (_documented_step if settings.mode == "as_documented" else _coded_step)(fold)
         return F.aggregate(F.array(decide), acc, lambda _s, act: apply(act))
 

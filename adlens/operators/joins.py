@@ -1,0 +1,30 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are shipped to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    Counting a small dimension is cheap.  A larger one is returned unchanged,
+    so the join falls back to a shuffle join (with adaptive skew handling).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` partitions when it has fewer.
+
+    For CPU-heavy per-row work (slate folds) on inputs with few file splits.
+    Large inputs already have enough splits and are returned unchanged, so
+    no shuffle is added at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

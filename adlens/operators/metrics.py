@@ -49,6 +49,25 @@ def ad_load(slate: str | Column, k: int = TOP_K) -> Column:
     return F.when(s.isNotNull(), F.size(F.filter(F.slice(s, 1, k), lambda e: e["revenue"] > 0))).cast("int")
 
 
+def slate_scores(slate: Column, k: int = TOP_K, prefix: str = "") -> Column:
+    """Struct of ad load, discounted engagement and discounted revenue of one slate.
+
+    The slate expression is bound once (through a one-element ``transform``),
+    so an expensive slate such as the blend fold is evaluated a single time.
+    """
+    return F.element_at(
+        F.transform(
+            F.array(slate),
+            lambda s: F.struct(
+                ad_load(s, k).alias(f"{prefix}ad_load"),
+                discounted_sum(s, "engagement", k).alias(f"{prefix}engagement"),
+                discounted_sum(s, "revenue", k).alias(f"{prefix}revenue"),
+            ),
+        ),
+        1,
+    )
+
+
 def slate_metrics_columns(fixed: str | Column, blended: str | Column, k: int = TOP_K) -> list[Column]:
     """The six per-request metric columns of a served and a blended slate."""
     return [
