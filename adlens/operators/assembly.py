@@ -290,3 +290,149 @@ def build_requests(funnel: DataFrame, views: DataFrame, predictions: DataFrame,
         build_ad_lists(funnel, views, start, end),
         build_organic_lists(views, predictions, start, end),
     )
+
+
+# Reference statements (DuckDB SQL over the raw logs).  The day-range forms
+# compute every day on its own rows; the single-day statements keep one day
+# of them, which equals computing that day alone.
+
+
+def _views_sql(sponsored: bool, start: str, end: str) -> str:
+    flag = "v.is_sponsored" if sponsored else "NOT v.is_sponsored"
+    return f"""
+SELECT strftime(v.received_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS view_minute, v.card_position,
+       coalesce(v.session_id, 'null') AS session_id, coalesce(CAST(v.store_id AS VARCHAR), 'null') AS store_id,
+       coalesce(v.l1_category_id, 'null') AS l1_category_id, coalesce(v.l2_category_id, 'null') AS l2_category_id,
+       v.impression_id, v.item_key,
+       CASE WHEN json_valid(v.properties) THEN json_extract_string(v.properties, '$.ranking_event_id') END
+         AS ranking_id,
+       (v.received_at AT TIME ZONE 'UTC')::DATE AS view_date
+FROM card_views v
+WHERE {flag} AND v.feature = 'category' AND v.currency = 'USD'
+  AND (v.received_at AT TIME ZONE 'UTC')::DATE BETWEEN DATE '{start}' AND DATE '{end}'
+"""
+
+
+def _candidates_sql(start: str, end: str) -> str:
+    return f"""
+SELECT ad_request_id, impression_id, quality_score, expected_value, true_bid, item_key,
+       CASE WHEN json_valid(pricing_metadata)
+             AND regexp_full_match(json_extract_string(pricing_metadata, '$.adRank'), '\\s*-?[0-9]+\\s*')
+            THEN TRY_CAST(json_extract_string(pricing_metadata, '$.adRank') AS INTEGER) END AS ad_rank,
+       (auction_at AT TIME ZONE 'UTC')::DATE AS auction_day
+FROM ad_funnel
+WHERE placement IN ('sp_category_l1', 'sp_category_l2')
+  AND (auction_at AT TIME ZONE 'UTC')::DATE BETWEEN DATE '{start}' AND DATE '{end}'
+"""
+
+
+def _scores_sql(start: str, end: str) -> str:
+    return f"""
+SELECT coalesce(features['session_id'], 'null') AS session_id, coalesce(features['store_id'], 'null') AS store_id,
+       coalesce(features['l1_category_id'], 'null') AS l1_category_id,
+       coalesce(features['l2_category_id'], 'null') AS l2_category_id,
+       features['item_key'] AS item_key, features['ranking_event_id'] AS ranking_id, prediction AS pctr,
+       predictor, partition_date AS score_date
+FROM ranker_logs
+WHERE partition_date BETWEEN DATE '{start}' AND DATE '{end}'
+  AND ((predictor = 'item_ranker_ctr_a' AND model_id = 'ranker_ctr_a_1771200000')
+    OR (predictor = 'item_ranker_ctr_b' AND model_id = 'ranker_ctr_b_1772400000'))
+  AND map_contains(features, 'page_source') AND map_contains(features, 'ranking_event_id')
+  AND features['page_source'] = 'category_page'
+"""
+
+
+def _requests_sql(start: str, end: str) -> str:
+    return f"""
+WITH av AS ({_views_sql(True, start, end)}),
+ov AS ({_views_sql(False, start, end)}),
+ac AS ({_candidates_sql(start, end)}),
+ms AS ({_scores_sql(start, end)}),
+aj AS (
+  SELECT ac.*, av.view_minute, av.card_position, av.session_id, av.store_id, av.l1_category_id, av.l2_category_id
+  FROM ac LEFT JOIN av ON av.impression_id = ac.impression_id AND av.view_date = ac.auction_day),
+al AS (
+  SELECT auction_day AS day, ad_request_id, min(session_id) AS session_id, min(store_id) AS store_id,
+         min(l1_category_id) AS l1_category_id, min(l2_category_id) AS l2_category_id,
+         min(view_minute) AS view_minute,
+         list({{'item_key': item_key, 'position': coalesce(card_position, 99999), 'engagement': quality_score,
+                'revenue': expected_value, 'true_bid': true_bid}}
+              ORDER BY card_position IS NULL, card_position,
+                       CASE WHEN card_position IS NULL THEN expected_value END DESC NULLS LAST,
+                       item_key NULLS LAST, quality_score NULLS LAST, expected_value NULLS LAST,
+                       true_bid NULLS LAST) AS ads
+  FROM aj GROUP BY auction_day, ad_request_id),
+alu AS (
+  SELECT * FROM al
+  WHERE session_id IS NOT NULL AND view_minute IS NOT NULL AND store_id IS NOT NULL
+    AND l1_category_id IS NOT NULL AND l2_category_id IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY day, session_id, view_minute, store_id, l1_category_id, l2_category_id) = 1),
+oj AS (
+  SELECT ov.ranking_id, ov.item_key, ov.card_position, ms.pctr, ms.predictor, ov.view_minute, ov.session_id,
+         ov.store_id, ov.l1_category_id, ov.l2_category_id, ov.view_date
+  FROM ov JOIN ms ON ms.ranking_id = ov.ranking_id AND ms.item_key = ov.item_key AND ms.score_date = ov.view_date),
+ol AS (
+  SELECT view_date AS day, ranking_id, min(session_id) AS session_id, min(store_id) AS store_id,
+         min(l1_category_id) AS l1_category_id, min(l2_category_id) AS l2_category_id,
+         min(view_minute) AS view_minute,
+         list({{'item_key': item_key, 'position': card_position, 'engagement': pctr}}
+              ORDER BY card_position NULLS LAST, item_key NULLS LAST, pctr NULLS LAST) AS organic
+  FROM oj WHERE ranking_id IS NOT NULL GROUP BY view_date, ranking_id),
+olu AS (
+  SELECT * FROM ol
+  WHERE session_id IS NOT NULL AND view_minute IS NOT NULL AND store_id IS NOT NULL
+    AND l1_category_id IS NOT NULL AND l2_category_id IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY day, session_id, view_minute, store_id, l1_category_id, l2_category_id) = 1),
+pr AS (
+  SELECT alu.day, alu.ad_request_id, olu.ranking_id, alu.session_id, alu.store_id, alu.l1_category_id,
+         alu.l2_category_id, alu.ads, olu.organic
+  FROM alu JOIN olu ON olu.day = alu.day AND olu.session_id = alu.session_id
+   AND olu.view_minute = alu.view_minute AND olu.store_id = alu.store_id
+   AND olu.l1_category_id = alu.l1_category_id AND olu.l2_category_id = alu.l2_category_id)
+"""
+
+
+_DAY = "2026-03-09"
+_START, _END = "2026-03-02", "2026-03-15"
+
+AD_VIEW_EXTRACT_SQL = f"""
+SELECT view_minute, card_position, session_id, store_id, l1_category_id, l2_category_id, impression_id, view_date
+FROM ({_views_sql(True, _DAY, _DAY)})
+"""
+
+ORGANIC_VIEW_EXTRACT_SQL = f"""
+SELECT view_minute, session_id, store_id, l1_category_id, l2_category_id, card_position, item_key, ranking_id,
+       view_date
+FROM ({_views_sql(False, _DAY, _DAY)})
+"""
+
+AD_CANDIDATE_EXTRACT_SQL = _candidates_sql(_DAY, _DAY)
+
+MODEL_SCORE_EXTRACT_SQL = f"""
+SELECT session_id, store_id, l1_category_id, l2_category_id, item_key, ranking_id, pctr, predictor
+FROM ({_scores_sql(_DAY, _DAY)})
+"""
+
+AD_CANDIDATES_WITH_VIEWS_SQL = _requests_sql(_DAY, _DAY) + """
+SELECT ad_request_id, impression_id, quality_score, expected_value, true_bid, item_key, ad_rank, auction_day,
+       view_minute, card_position, session_id, store_id, l1_category_id, l2_category_id
+FROM aj
+"""
+
+SCORED_ORGANIC_VIEWS_SQL = _requests_sql(_DAY, _DAY) + """
+SELECT ranking_id, item_key, card_position, pctr, predictor, view_minute, session_id, store_id, l1_category_id,
+       l2_category_id
+FROM oj
+"""
+
+AD_LISTS_DAILY_SQL = _requests_sql(_DAY, _DAY) + """
+SELECT day, ad_request_id, session_id, store_id, l1_category_id, l2_category_id, view_minute, ads FROM alu
+"""
+
+ORGANIC_LISTS_DAILY_SQL = _requests_sql(_DAY, _DAY) + """
+SELECT day, ranking_id, session_id, store_id, l1_category_id, l2_category_id, view_minute, organic FROM olu
+"""
+
+PAGE_REQUESTS_DAILY_SQL = _requests_sql(_DAY, _DAY) + "SELECT * FROM pr\n"
+
+PAGE_REQUESTS_BACKFILL_SQL = _requests_sql(_START, _END) + "SELECT * FROM pr\n"

@@ -381,3 +381,57 @@ __all__ = [
     "fixed_slate_column",
     "parse_request_lists",
 ]
+
+
+# Reference statements (DuckDB SQL over ``request_lists``).
+
+PARSED_REQUESTS_SQL = """
+WITH j AS (
+  SELECT *,
+    TRY_CAST(TRY_CAST(ad_item_keys AS JSON) AS VARCHAR[]) AS a_k,
+    TRY_CAST(TRY_CAST(ad_positions AS JSON) AS INTEGER[]) AS a_p,
+    TRY_CAST(TRY_CAST(ad_quality_scores AS JSON) AS DOUBLE[]) AS a_q,
+    TRY_CAST(TRY_CAST(ad_expected_values AS JSON) AS DOUBLE[]) AS a_e,
+    TRY_CAST(TRY_CAST(organic_item_keys AS JSON) AS VARCHAR[]) AS o_k,
+    TRY_CAST(TRY_CAST(organic_positions AS JSON) AS INTEGER[]) AS o_p,
+    TRY_CAST(TRY_CAST(organic_pctrs AS JSON) AS DOUBLE[]) AS o_c
+  FROM request_lists)
+SELECT ad_request_id, day, ranking_id, session_id, store_id, l1_category_id, l2_category_id,
+  CASE WHEN a_k IS NOT NULL AND a_p IS NOT NULL AND a_q IS NOT NULL AND a_e IS NOT NULL
+        AND len(a_p) = len(a_k) AND len(a_q) = len(a_k) AND len(a_e) = len(a_k)
+       THEN list_transform(range(len(a_k)), lambda i: {'item_key': a_k[i + 1], 'position': a_p[i + 1],
+                                                  'engagement': a_q[i + 1], 'revenue': a_e[i + 1]}) END AS ads,
+  CASE WHEN o_k IS NOT NULL AND o_p IS NOT NULL AND o_c IS NOT NULL
+        AND len(o_p) = len(o_k) AND len(o_c) = len(o_k)
+       THEN list_transform(range(len(o_k)), lambda i: {'item_key': o_k[i + 1], 'position': o_p[i + 1],
+                                                  'engagement': o_c[i + 1]}) END AS organic
+FROM j
+"""
+
+
+def fixed_slate_sql(requests_sql: str, keys: str = "ad_request_id") -> str:
+    """DuckDB statement of the served slate of each request of ``requests_sql``."""
+    return f"""
+WITH p AS ({requests_sql}),
+e AS (
+  SELECT {keys}, 'ad' AS source, x.item_key, CAST(x.revenue AS DOUBLE) AS revenue,
+         CAST(x.engagement AS DOUBLE) AS engagement, i - 1 AS idx, x.position
+  FROM (SELECT {keys}, unnest(ads) AS x, generate_subscripts(ads, 1) AS i FROM p
+        WHERE ads IS NOT NULL AND organic IS NOT NULL)
+  UNION ALL
+  SELECT {keys}, 'organic', x.item_key, 0.0, CAST(x.engagement AS DOUBLE), i - 1, x.position
+  FROM (SELECT {keys}, unnest(organic) AS x, generate_subscripts(organic, 1) AS i FROM p
+        WHERE ads IS NOT NULL AND organic IS NOT NULL)),
+s AS (
+  SELECT {keys}, list({{'source': source, 'item_key': item_key, 'revenue': revenue, 'engagement': engagement,
+                       'index': idx, 'position': position}}
+                      ORDER BY position NULLS FIRST, engagement NULLS FIRST, revenue NULLS FIRST,
+                               source NULLS FIRST, item_key NULLS FIRST, idx NULLS FIRST) AS slate
+  FROM e GROUP BY {keys})
+SELECT {', '.join('p.' + k.strip() for k in keys.split(','))},
+       CASE WHEN p.ads IS NULL OR p.organic IS NULL THEN NULL ELSE coalesce(s.slate, []) END AS slate
+FROM p LEFT JOIN s USING ({keys})
+"""
+
+
+FIXED_SLATE_SQL = fixed_slate_sql(PARSED_REQUESTS_SQL)

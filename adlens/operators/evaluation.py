@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import TOP_K, BlendSettings
-from adlens.operators.blending import blend_column, fixed_slate_column
+from adlens.operators.blending import PARSED_REQUESTS_SQL, blend_column, fixed_slate_column
 from adlens.operators.metrics import ad_load, slate_metrics_columns, slate_scores
 
 
@@ -147,3 +147,17 @@ def blend_alpha_calibration(parsed: DataFrame, alphas=CALIBRATION_ALPHAS, beta:
         F.min_by("blended_mean", F.when(ok, F.col("alpha"))).alias("blended_mean"),
         F.max("fixed_mean").alias("fixed_mean"),
     )
+
+
+# Reference statement (DuckDB SQL over ``request_lists``).
+
+CROSS_LIST_DUPLICATES_SQL = """
+WITH p AS (""" + PARSED_REQUESTS_SQL + """)
+SELECT ad_request_id,
+  CASE WHEN ads IS NOT NULL AND organic IS NOT NULL THEN
+    CAST(len(list_intersect(list_distinct(list_transform(ads, lambda x: x.item_key)),
+                            list_distinct(list_transform(organic, lambda x: x.item_key)))) AS INTEGER) END AS shared_items,
+  CASE WHEN ads IS NOT NULL THEN
+    CAST(len(ads) - len(list_distinct(list_transform(ads, lambda x: x.item_key))) AS INTEGER) END AS repeated_ads
+FROM p
+"""

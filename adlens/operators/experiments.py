@@ -231,3 +231,130 @@ def lift_summary(totals: DataFrame, arms=BLEND_ARMS) -> DataFrame:
         "value",
         F.when(F.col("value") > 0, "Higher in Treatment").when(F.col("value") <= 0, "Lower in Treatment").alias("direction"),
     )
+
+
+# Reference statements (DuckDB SQL over the raw logs; range 2026-03-02..2026-03-15,
+# blending arms).
+
+PAID_AUCTIONS_SQL = """
+SELECT auction_id, CAST(consumer_id AS VARCHAR) AS consumer_id, auction_at,
+       (auction_at AT TIME ZONE 'UTC')::DATE AS auction_day
+FROM ad_funnel
+WHERE true_bid > 0 AND (auction_at AT TIME ZONE 'UTC')::DATE BETWEEN DATE '2026-03-02' AND DATE '2026-03-15'
+"""
+
+DISTINCT_EXPOSURES_SQL = """
+SELECT DISTINCT TRY_CAST(trim(bucket_key) AS DECIMAL(38,0)) AS consumer_id, arm, first_exposure_at
+FROM arm_exposures
+"""
+
+ARM_SIZES_SQL = """
+SELECT arm, count(*) AS exposures FROM (""" + DISTINCT_EXPOSURES_SQL + """) GROUP BY arm
+"""
+
+EXPOSED_AUCTIONS_SQL = """
+SELECT e.arm, p.auction_day, p.auction_id
+FROM (""" + PAID_AUCTIONS_SQL + """) p
+JOIN arm_exposures e ON e.bucket_key = p.consumer_id AND e.first_exposure_at < p.auction_at
+WHERE e.arm IN ('blend_v2_control', 'blend_v2_treatment')
+"""
+
+EXPERIMENT_REQUEST_READOUT_SQL = """
+SELECT arm, auction_day AS day, count(DISTINCT auction_id) AS requests
+FROM (""" + EXPOSED_AUCTIONS_SQL + """) GROUP BY arm, auction_day
+"""
+
+REQUEST_TOTALS_SQL = """
+SELECT arm, count(DISTINCT auction_id) AS requests, count(DISTINCT auction_day) AS days,
+       count(DISTINCT auction_id) / count(DISTINCT auction_day) AS requests_per_day
+FROM (""" + EXPOSED_AUCTIONS_SQL + """) GROUP BY arm
+"""
+
+EXPOSED_IMPRESSIONS_SQL = """
+SELECT e.arm, v.event_date, v.impression_id, v.consumer_id, v.store_id, v.is_sponsored, v.collection_type
+FROM card_views v
+JOIN store_tags s ON s.store_id = v.store_id AND s.store_kind = 'Retail'
+JOIN (""" + DISTINCT_EXPOSURES_SQL + """) e ON e.consumer_id = CAST(v.consumer_id AS DECIMAL(38,0))
+WHERE v.event_at >= e.first_exposure_at
+"""
+
+DAILY_IMPRESSIONS_SQL = """
+SELECT arm, event_date, count(*) AS impressions,
+       count(*) FILTER (WHERE is_sponsored AND (collection_type IS NULL OR collection_type <> 'sponsored_brand'))
+         AS sponsored_impressions
+FROM (""" + EXPOSED_IMPRESSIONS_SQL + """) GROUP BY arm, event_date
+"""
+
+IMPRESSION_TOTALS_SQL = """
+SELECT arm, CAST(sum(impressions) AS BIGINT) AS impressions,
+       CAST(sum(sponsored_impressions) AS BIGINT) AS sponsored_impressions, count(*) AS days,
+       100.0 * sum(sponsored_impressions) / NULLIF(sum(impressions), 0) AS sponsored_share_pct,
+       sum(impressions) / count(*) AS impressions_per_day,
+       sum(sponsored_impressions) / count(*) AS sponsored_per_day
+FROM (""" + DAILY_IMPRESSIONS_SQL + """) GROUP BY arm
+"""
+
+ARM_ROLES_SQL = """
+SELECT * FROM (
+  SELECT 'control' AS role, max(arm) FILTER (WHERE lower(arm) LIKE '%control%') AS arm FROM arm_exposures
+  UNION ALL
+  SELECT 'treatment', max(arm) FILTER (WHERE lower(arm) LIKE '%treatment%' AND lower(arm) NOT LIKE '%control%')
+  FROM arm_exposures
+) WHERE arm IS NOT NULL
+"""
+
+ARM_PIVOT_SQL = """
+SELECT day,
+       CAST(coalesce(sum(requests) FILTER (WHERE arm = 'blend_v2_control'), 0) AS BIGINT) AS blend_v2_control,
+       CAST(coalesce(sum(requests) FILTER (WHERE arm = 'blend_v2_treatment'), 0) AS BIGINT) AS blend_v2_treatment
+FROM (""" + EXPERIMENT_REQUEST_READOUT_SQL + """) GROUP BY day
+"""
+
+DAILY_LIFT_SQL = """
+WITH r AS (""" + EXPERIMENT_REQUEST_READOUT_SQL + """),
+     i AS (""" + DAILY_IMPRESSIONS_SQL + """),
+     days AS (SELECT day FROM r WHERE arm IN ('blend_v2_control', 'blend_v2_treatment')
+              UNION SELECT event_date FROM i WHERE arm IN ('blend_v2_control', 'blend_v2_treatment')),
+     v AS (
+       SELECT d.day,
+         coalesce((SELECT requests FROM r WHERE r.day = d.day AND arm = 'blend_v2_control'), 0) AS rc,
+         coalesce((SELECT requests FROM r WHERE r.day = d.day AND arm = 'blend_v2_treatment'), 0) AS rt,
+         coalesce((SELECT impressions FROM i WHERE i.event_date = d.day AND arm = 'blend_v2_control'), 0) AS ic,
+         coalesce((SELECT impressions FROM i WHERE i.event_date = d.day AND arm = 'blend_v2_treatment'), 0) AS it,
+         coalesce((SELECT sponsored_impressions FROM i WHERE i.event_date = d.day AND arm = 'blend_v2_control'), 0)
+           AS sc,
+         coalesce((SELECT sponsored_impressions FROM i WHERE i.event_date = d.day AND arm = 'blend_v2_treatment'), 0)
+           AS st
+       FROM days d)
+SELECT day,
+       rt / NULLIF(rc, 0) AS requests_ratio, 100.0 * (rt - rc) / NULLIF(rc, 0) AS requests_pct_change,
+       it / NULLIF(ic, 0) AS impressions_ratio, 100.0 * (it - ic) / NULLIF(ic, 0) AS impressions_pct_change,
+       st / NULLIF(sc, 0) AS sponsored_ratio, 100.0 * (st - sc) / NULLIF(sc, 0) AS sponsored_pct_change
+FROM v
+"""
+
+MEAN_DAILY_LIFT_SQL = """
+SELECT avg(requests_ratio) AS mean_requests_ratio, avg(impressions_ratio) AS mean_impressions_ratio,
+       avg(sponsored_ratio) AS mean_sponsored_ratio
+FROM (""" + DAILY_LIFT_SQL + """)
+"""
+
+EXPERIMENT_IMPRESSION_READOUT_SQL = """
+WITH t AS (SELECT * FROM (""" + IMPRESSION_TOTALS_SQL + """)
+           WHERE arm IN ('blend_v2_control', 'blend_v2_treatment')),
+     c AS (SELECT * FROM t WHERE lower(arm) LIKE '%control%' ORDER BY arm DESC LIMIT 1),
+     tr AS (SELECT * FROM t WHERE lower(arm) LIKE '%treatment%' AND lower(arm) NOT LIKE '%control%'
+            ORDER BY arm DESC LIMIT 1),
+     v AS (
+       SELECT 'impressions_pct_change' AS metric,
+              100.0 * (tr.impressions - c.impressions) / NULLIF(c.impressions, 0) AS value FROM c, tr
+       UNION ALL
+       SELECT 'sponsored_impressions_pct_change',
+              100.0 * (tr.sponsored_impressions - c.sponsored_impressions) / NULLIF(c.sponsored_impressions, 0)
+       FROM c, tr
+       UNION ALL
+       SELECT 'sponsored_share_point_change', tr.sponsored_share_pct - c.sponsored_share_pct FROM c, tr)
+SELECT metric, value,
+       CASE WHEN value > 0 THEN 'Higher in Treatment' WHEN value <= 0 THEN 'Lower in Treatment' END AS direction
+FROM v
+"""

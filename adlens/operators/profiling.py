@@ -159,3 +159,90 @@ def column_inventory(spark: SparkSession, tables: dict) -> DataFrame:
     inv = spark.createDataFrame(rows, "table_name string, column_name string, data_type string, ordinal int")
     shared = inv.groupBy("column_name").agg(F.count_distinct("table_name").cast("int").alias("shared"))
     return inv.join(shared, "column_name").select("table_name", "column_name", "data_type", "ordinal", "shared")
+
+
+# Reference statements (DuckDB SQL over the raw logs; day 2026-03-09, as-of 2026-03-15).
+
+SCORED_CANDIDATES_SQL = """
+SELECT auction_id, ad_request_id, impression_id, placement,
+       round(quality_score, 4) AS quality_score, round(expected_value, 2) AS expected_value
+FROM ad_funnel
+WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND quality_score IS NOT NULL AND expected_value IS NOT NULL
+"""
+
+VIEW_OVERVIEW_SQL = """
+SELECT count(*) AS views, count(DISTINCT impression_id) AS impressions, count(DISTINCT store_id) AS stores,
+       count(DISTINCT session_id) AS sessions, count(*) FILTER (WHERE is_sponsored) AS sponsored,
+       count(*) FILTER (WHERE NOT is_sponsored) AS organic
+FROM card_views
+WHERE feature = 'category' AND currency = 'USD' AND (received_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+"""
+
+DAY_ROW_COUNTS_SQL = """
+SELECT 'bid_events' AS source, count(*) AS rows FROM bid_events
+WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+UNION ALL SELECT 'ad_funnel', count(*) FROM ad_funnel WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+UNION ALL SELECT 'card_views', count(*) FROM card_views
+WHERE (received_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+UNION ALL SELECT 'ranker_logs', count(*) FROM ranker_logs WHERE partition_date = DATE '2026-03-09'
+"""
+
+BID_KEY_CARDINALITY_SQL = """
+SELECT count(*) AS rows, count(DISTINCT auction_id) AS auctions, count(DISTINCT store_id) AS stores,
+       count(DISTINCT bid_status) AS statuses
+FROM bid_events WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+"""
+
+FUNNEL_KEY_CARDINALITY_SQL = """
+SELECT count(*) AS rows, count(DISTINCT auction_id) AS auctions, count(DISTINCT ad_request_id) AS requests,
+       count(DISTINCT impression_id) AS impressions, count(DISTINCT item_key) AS items,
+       count(DISTINCT placement) AS placements
+FROM ad_funnel WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+"""
+
+RECENT_VOLUME_SQL = """
+SELECT 'bid_events' AS source, count(*) AS rows, count(DISTINCT auction_id) AS distinct_keys,
+       min(partition_date) AS first_date, max(partition_date) AS last_date
+FROM bid_events WHERE partition_date >= DATE '2026-03-08'
+UNION ALL
+SELECT 'ad_funnel', count(*), count(DISTINCT auction_id), min((auction_at AT TIME ZONE 'UTC')::DATE),
+       max((auction_at AT TIME ZONE 'UTC')::DATE)
+FROM ad_funnel WHERE (auction_at AT TIME ZONE 'UTC')::DATE >= DATE '2026-03-08'
+UNION ALL
+SELECT 'card_views', count(*), count(DISTINCT impression_id), min((received_at AT TIME ZONE 'UTC')::DATE),
+       max((received_at AT TIME ZONE 'UTC')::DATE)
+FROM card_views WHERE (received_at AT TIME ZONE 'UTC')::DATE >= DATE '2026-03-08'
+"""
+
+PARTITION_COVERAGE_SQL = """
+SELECT 'bid_events' AS source, max(partition_date) AS latest_date, count(DISTINCT partition_date) AS dates,
+       min(partition_date) AS earliest_date FROM bid_events
+UNION ALL
+SELECT 'ranker_logs', max(partition_date), count(DISTINCT partition_date), min(partition_date) FROM ranker_logs
+"""
+
+LATEST_BIDS_SQL = """
+SELECT * FROM bid_events
+WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+ORDER BY occurred_at DESC, auction_id NULLS LAST, store_id NULLS LAST, bid_status NULLS LAST,
+         bid_price NULLS LAST, elimination_reason NULLS LAST
+LIMIT 5
+"""
+
+LATEST_FUNNEL_ROWS_SQL = """
+SELECT auction_id, ad_request_id, impression_id, item_key, placement, auction_at FROM ad_funnel
+WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+ORDER BY auction_at DESC, auction_id NULLS LAST, ad_request_id NULLS LAST, item_key NULLS LAST,
+         impression_id NULLS LAST, placement NULLS LAST
+LIMIT 5
+"""
+
+LATEST_AD_VIEWS_SQL = """
+SELECT impression_id, store_id, session_id, card_position, received_at, event_at FROM card_views
+WHERE is_sponsored AND feature = 'category' AND currency = 'USD'
+  AND (received_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+ORDER BY received_at DESC, impression_id NULLS LAST, event_at NULLS LAST, store_id NULLS LAST,
+         session_id NULLS LAST, card_position NULLS LAST
+LIMIT 5
+"""

@@ -343,3 +343,211 @@ def store_link_rates(bids: DataFrame, funnel: DataFrame, views: DataFrame, day)
                     (F.lit(100.0) * safe_ratio(F.col("matched"), F.col("shown"))).alias("match_pct"))
 
 
+
+
+# Reference statements (DuckDB SQL over the raw logs, default day 2026-03-09):
+# each states what the operator of the same name returns, joining rows directly
+# where the operator pre-aggregates.
+
+MISSING_AUCTIONS_SQL = """
+SELECT b.auction_id, b.bid_status, b.bid_price, b.elimination_reason, b.store_id
+FROM bid_events b
+WHERE (b.occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND NOT EXISTS (SELECT 1 FROM ad_funnel f WHERE f.auction_id = b.auction_id)
+"""
+
+BID_STATUS_SUMMARY_SQL = """
+SELECT bid_status, count(*) AS bids, count(DISTINCT auction_id) AS auctions,
+       CAST(round(avg(bid_price), 2) AS DOUBLE) AS avg_price
+FROM bid_events
+WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+GROUP BY bid_status
+"""
+
+PRICED_BID_SUMMARY_SQL = """
+SELECT bid_status, count(*) AS bids, CAST(avg(bid_price) AS DOUBLE) AS avg_price,
+       count(DISTINCT store_id) AS stores
+FROM bid_events
+WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09' AND bid_price IS NOT NULL
+GROUP BY bid_status
+"""
+
+PLACEMENT_SUMMARY_SQL = """
+SELECT placement, count(*) AS rows, count(DISTINCT auction_id) AS auctions
+FROM ad_funnel
+WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+GROUP BY placement
+"""
+
+BID_FANOUT_SQL = """
+SELECT f.auction_id, f.ad_request_id, f.true_bid, count(*) AS joined_rows,
+       count(DISTINCT b.bid_price) AS distinct_prices, CAST(avg(b.bid_price) AS DOUBLE) AS avg_price,
+       max(f.true_bid) AS max_true_bid
+FROM ad_funnel f
+JOIN bid_events b ON b.auction_id = f.auction_id
+WHERE (f.auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND (b.occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+GROUP BY f.auction_id, f.ad_request_id, f.true_bid
+HAVING count(*) > 1
+"""
+
+BID_VIEW_PROXIMITY_SQL = """
+SELECT b.auction_id, v.impression_id, b.store_id, b.occurred_at, v.received_at,
+       CAST(floor(epoch(v.received_at)) - floor(epoch(b.occurred_at)) AS BIGINT) AS gap_seconds
+FROM bid_events b
+JOIN card_views v ON v.store_id = b.store_id
+WHERE (b.occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND (v.received_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND v.is_sponsored AND v.feature = 'category' AND v.currency = 'USD'
+  AND abs(floor(epoch(v.received_at)) - floor(epoch(b.occurred_at))) <= 60
+"""
+
+IMPRESSION_LINK_CHECK_SQL = """
+SELECT f.auction_id, f.impression_id, f.store_id AS funnel_store_id, v.store_id AS view_store_id,
+       f.auction_at, v.received_at,
+       CASE WHEN v.impression_id IS NOT NULL THEN 'MATCH' ELSE 'NO_MATCH' END AS link_status
+FROM ad_funnel f
+LEFT JOIN card_views v ON v.impression_id = f.impression_id
+WHERE (f.auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09' AND f.impression_id IS NOT NULL
+"""
+
+AUCTION_TRACE_SQL = """
+SELECT b.auction_id, b.bid_price, f.true_bid, f.quality_score, b.occurred_at, f.auction_at,
+       f.impression_id, v.received_at, v.card_position, v.is_sponsored
+FROM bid_events b
+JOIN ad_funnel f ON f.auction_id = b.auction_id
+LEFT JOIN card_views v ON v.impression_id = f.impression_id
+WHERE (b.occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND (f.auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND f.impression_id IS NOT NULL
+"""
+
+CHAIN_LATENCY_SQL = """
+SELECT b.auction_id, f.impression_id, b.occurred_at, f.auction_at, v.received_at,
+       CAST(floor(epoch(v.received_at)) - floor(epoch(b.occurred_at)) AS BIGINT) AS bid_to_view_seconds
+FROM bid_events b
+JOIN ad_funnel f ON f.auction_id = b.auction_id
+JOIN card_views v ON v.impression_id = f.impression_id
+WHERE (b.occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND (f.auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND (v.received_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+"""
+
+TIMESTAMP_SKEW_SQL = """
+SELECT b.auction_id, b.occurred_at, f.auction_at,
+       CAST(floor(epoch(f.auction_at)) - floor(epoch(b.occurred_at)) AS BIGINT) AS skew_seconds
+FROM bid_events b
+JOIN ad_funnel f ON f.auction_id = b.auction_id
+WHERE (b.occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND (f.auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+"""
+
+BID_RATIO_SQL = """
+SELECT b.auction_id, CAST(b.bid_price AS DOUBLE) AS bid_price, f.true_bid,
+       round(f.true_bid / CAST(b.bid_price AS DOUBLE), 2) AS ratio
+FROM bid_events b
+JOIN ad_funnel f ON f.auction_id = b.auction_id
+WHERE (b.occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+  AND b.bid_price > 0 AND f.true_bid > 0
+"""
+
+KEY_PRESENCE_SQL = """
+WITH keys AS (
+  SELECT DISTINCT auction_id FROM bid_events
+  WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09' AND auction_id IS NOT NULL
+  ORDER BY auction_id LIMIT 100
+)
+SELECT k.auction_id, CASE WHEN f.auction_id IS NOT NULL THEN 'Found' ELSE 'Missing' END AS presence
+FROM keys k
+LEFT JOIN ad_funnel f ON f.auction_id = k.auction_id
+  AND (f.auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+"""
+
+LINK_COUNTS_SQL = """
+WITH b AS (SELECT * FROM bid_events WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'),
+     f AS (SELECT * FROM ad_funnel WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09')
+SELECT 'bid_funnel_pairs' AS metric, (SELECT count(*) FROM b JOIN f ON f.auction_id = b.auction_id) AS count
+UNION ALL
+SELECT 'funnel_with_impression', (SELECT count(*) FROM f WHERE impression_id IS NOT NULL)
+UNION ALL
+SELECT 'funnel_view_pairs', (SELECT count(*) FROM f JOIN card_views v ON v.impression_id = f.impression_id)
+"""
+
+LINK_RATES_SQL = """
+WITH b AS (SELECT * FROM bid_events WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'),
+     f AS (SELECT * FROM ad_funnel WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'),
+     v AS (SELECT * FROM card_views WHERE (received_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'),
+     n AS (SELECT (SELECT count(*) FROM b) AS bids, (SELECT count(*) FROM f) AS funnel,
+                  (SELECT count(*) FROM b JOIN f ON f.auction_id = b.auction_id) AS bf,
+                  (SELECT count(*) FROM f JOIN v ON v.impression_id = f.impression_id) AS fv)
+SELECT 'total_bids' AS metric, bids AS count, 0.0 AS percent FROM n
+UNION ALL SELECT 'bid_funnel_pairs', bf, round(100.0 * bf / NULLIF(bids, 0), 2) FROM n
+UNION ALL SELECT 'funnel_view_pairs', fv, round(100.0 * fv / NULLIF(funnel, 0), 2) FROM n
+"""
+
+DISTINCT_AUCTIONS_BY_SOURCE_SQL = """
+SELECT 'bid_events' AS source, count(DISTINCT auction_id) AS auctions FROM bid_events
+WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+UNION ALL
+SELECT 'ad_funnel', count(DISTINCT auction_id) FROM ad_funnel
+WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09'
+"""
+
+DAILY_RECONCILIATION_SQL = """
+SELECT 'ad_funnel' AS source, (auction_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS rows,
+       count(DISTINCT impression_id) AS impressions, count(DISTINCT ad_request_id) AS requests
+FROM ad_funnel
+WHERE (auction_at AT TIME ZONE 'UTC')::DATE BETWEEN DATE '2026-03-02' AND DATE '2026-03-15'
+  AND placement IN ('sp_category_l1', 'sp_category_l2')
+GROUP BY 2
+UNION ALL
+SELECT 'bid_events', partition_date, count(*), NULL, count(DISTINCT auction_id)
+FROM bid_events WHERE partition_date BETWEEN DATE '2026-03-02' AND DATE '2026-03-15'
+GROUP BY 2
+UNION ALL
+SELECT 'card_views', (received_at AT TIME ZONE 'UTC')::DATE, count(*), count(DISTINCT impression_id), NULL
+FROM card_views
+WHERE is_sponsored AND (received_at AT TIME ZONE 'UTC')::DATE BETWEEN DATE '2026-03-02' AND DATE '2026-03-15'
+GROUP BY 2
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT 'bid_events' AS source, count(*) AS rows, max(partition_date) AS latest_date
+FROM bid_events WHERE partition_date = DATE '2026-03-15'
+UNION ALL
+SELECT 'ad_funnel', count(*), max((auction_at AT TIME ZONE 'UTC')::DATE)
+FROM ad_funnel WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-15'
+"""
+
+AUCTION_COVERAGE_SQL = """
+WITH b AS (SELECT DISTINCT auction_id FROM bid_events
+           WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09' AND auction_id IS NOT NULL),
+     f AS (SELECT DISTINCT auction_id FROM ad_funnel
+           WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09' AND auction_id IS NOT NULL)
+SELECT (SELECT count(*) FROM b) AS bid_auctions,
+       (SELECT count(*) FROM f) AS funnel_auctions,
+       (SELECT count(*) FROM b JOIN f USING (auction_id)) AS shared,
+       (SELECT count(*) FROM b WHERE auction_id NOT IN (SELECT auction_id FROM f)) AS bid_only,
+       (SELECT count(*) FROM f WHERE auction_id NOT IN (SELECT auction_id FROM b)) AS funnel_only,
+       100.0 * (SELECT count(*) FROM b JOIN f USING (auction_id)) / NULLIF((SELECT count(*) FROM b), 0)
+         AS coverage_pct
+"""
+
+MISSING_AUCTION_REPORT_SQL = """
+WITH m AS (""" + MISSING_AUCTIONS_SQL + """)
+SELECT bid_status, elimination_reason, count(*) AS bids, count(DISTINCT auction_id) AS auctions,
+       count(DISTINCT store_id) AS stores, CAST(avg(bid_price) AS DOUBLE) AS avg_price
+FROM m GROUP BY bid_status, elimination_reason
+"""
+
+STORE_LINK_RATES_SQL = """
+WITH b AS (SELECT store_id, count(*) AS bids FROM bid_events
+           WHERE (occurred_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09' GROUP BY store_id),
+     f AS (SELECT store_id, count(*) AS candidates, count(impression_id) AS shown,
+                  count(*) FILTER (WHERE impression_id IN (SELECT impression_id FROM card_views)) AS matched
+           FROM ad_funnel WHERE (auction_at AT TIME ZONE 'UTC')::DATE = DATE '2026-03-09' GROUP BY store_id)
+SELECT coalesce(b.store_id, f.store_id) AS store_id, coalesce(b.bids, 0) AS bids,
+       coalesce(f.candidates, 0) AS candidates, coalesce(f.shown, 0) AS shown, coalesce(f.matched, 0) AS matched,
+       100.0 * f.matched / NULLIF(f.shown, 0) AS match_pct
+FROM b FULL OUTER JOIN f ON b.store_id = f.store_id
+"""

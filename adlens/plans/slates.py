@@ -68,3 +68,35 @@ def blend_evaluation(request_lists: DataFrame, out_dir: str, settings: BlendSett
 
 
 __all__ = ["blend_evaluation", "served_metrics", "served_page_metrics"]
+
+
+def _served_metrics_sql() -> str:
+    from adlens.operators.assembly import PAGE_REQUESTS_BACKFILL_SQL
+    from adlens.operators.blending import fixed_slate_sql
+
+    slates = fixed_slate_sql(PAGE_REQUESTS_BACKFILL_SQL.replace("SELECT * FROM pr\n", "SELECT * FROM pr"),
+                             keys="day, ad_request_id")
+    return f"""
+WITH fs AS ({slates}),
+m AS (
+  SELECT
+    CASE WHEN slate IS NOT NULL THEN len(list_filter(slate[1:12], lambda x: x.revenue > 0)) END AS fixed_ad_load,
+    CASE WHEN len(slate) >= 12 AND list_bool_and(list_transform(slate[1:12], lambda x: x.engagement IS NOT NULL))
+         THEN list_sum(list_transform(range(12), lambda i: slate[i + 1].engagement / log2(i + 2))) END
+      AS fixed_engagement,
+    CASE WHEN len(slate) >= 12 AND list_bool_and(list_transform(slate[1:12], lambda x: x.revenue IS NOT NULL))
+         THEN list_sum(list_transform(range(12), lambda i: slate[i + 1].revenue / log2(i + 2))) END AS fixed_revenue
+  FROM fs),
+u AS (
+  SELECT 'fixed_ad_load' AS metric, CAST(fixed_ad_load AS DOUBLE) AS v FROM m
+  UNION ALL SELECT 'fixed_engagement', fixed_engagement FROM m
+  UNION ALL SELECT 'fixed_revenue', fixed_revenue FROM m)
+SELECT metric, avg(v) AS mean,
+       list_sort(list(v) FILTER (WHERE v IS NOT NULL))[CAST(ceil(0.5 * count(v)) AS BIGINT)] AS median,
+       count(v) AS non_null
+FROM u GROUP BY metric
+"""
+
+
+# Reference statement (DuckDB SQL over the raw logs, 2026-03-02..2026-03-15).
+SERVED_PAGE_METRICS_SQL = _served_metrics_sql()
