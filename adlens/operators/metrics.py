@@ -86,6 +86,32 @@ def slate_metrics(slates: DataFrame, k: int = TOP_K, fixed: str = "fixed_slate",
     return slates.select(*keep, *slate_metrics_columns(fixed, blended, k))
 
 
+def ad_slot_flags(slate: str | Column, k: int = TOP_K) -> Column:
+    """Array of k booleans: slot i holds an entry with revenue non-NULL and != 0."""
+    s = _c(slate)
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(k - 1)),
+        lambda i: F.coalesce(F.try_element_at(s, i + 1)["revenue"] != 0, F.lit(False)),
+    )
+
+
+def slot_histogram_from_flags(df: DataFrame, flag_cols: dict, k: int = TOP_K) -> DataFrame:
+    """Slot histogram from stored :func:`ad_slot_flags` columns (one per slate label)."""
+    sums = [
+        F.count_if(F.coalesce(F.get(F.col(col), slot), F.lit(False))).alias(f"{label}__{slot}")
+        for label, col in flag_cols.items()
+        for slot in range(k)
+    ]
+    totals = df.agg(*sums)
+    rows = F.array(*[
+        F.struct(F.lit(label).alias("slate"), F.lit(slot).alias("slot"),
+                 F.coalesce(F.col(f"{label}__{slot}"), F.lit(0)).cast("bigint").alias("ads"))
+        for label in flag_cols
+        for slot in range(k)
+    ])
+    return totals.select(F.inline(rows))
+
+
 def slot_histogram(slates: DataFrame, slate_cols: dict, k: int = TOP_K) -> DataFrame:
     """Requests with an ad (revenue non-NULL and != 0) at each slot 0..k-1, per slate.
 

@@ -10,7 +10,8 @@ with at least ``ceil(p * n)`` values <= v, in two distributed passes:
    counts of the distinct values inside the bounds.  Only this narrow band is
    ordered, by a window over (group, p).
 
-If a band ever fails to contain the target rank it is widened and the second
+The values are checkpointed once (reliable checkpoint in the shared
+folder), so every pass reads stored values.  If a band ever fails to contain the target rank it is widened and the second
 pass repeats, ending at the whole value range, so the result is always exact.
 """
 
@@ -28,76 +29,81 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs, accuracy: int
     return q.select(group, *[F.col("_q")[i].alias(f"p{i}") for i in range(len(probs))])
 
 
+def _bounds(vals: DataFrame, probs, margin, accuracy: int) -> DataFrame:
+    """One row per (group, probability): target rank and a value band that should contain it."""
+    if margin is None:
+        agg = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+        band = [(F.lit(None).cast("double"), F.lit(None).cast("double")) for _ in probs]
+    else:
+        qs = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)})
+        agg = vals.groupBy("g").agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("v", qs, accuracy).alias("_b"))
+        band = [
+            (F.col("_b")[qs.index(min(max(p - margin, 0.0), 1.0))],
+             F.col("_b")[qs.index(min(max(p + margin, 0.0), 1.0))])
+            for p in probs
+        ]
+    return agg.select(
+        "g",
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(i).alias("pi"),
+                F.greatest(F.ceil(F.lit(p) * F.col("n")).cast("long"), F.lit(1)).alias("rank"),
+                lo.alias("lo"),
+                hi.alias("hi"),
+            )
+            for i, (p, (lo, hi)) in enumerate(zip(probs, band))
+        ])),
+    )
+
+
+def _select_in_band(vals: DataFrame, per_p: DataFrame) -> DataFrame:
+    """Per (group, probability): the value at the target rank if the band holds it, and whether it did."""
+    joined = vals.join(F.broadcast(per_p), "g")
+    in_band = (F.col("lo").isNull() | (F.col("v") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("v") <= F.col("hi")))
+    below = joined.groupBy("g", "pi").agg(
+        F.count_if(F.col("lo").isNotNull() & (F.col("v") < F.col("lo"))).alias("below"))
+    band = joined.where(in_band).groupBy("g", "pi", "v").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("g", "pi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        band.join(below, ["g", "pi"])
+        .join(per_p.select("g", "pi", "rank"), ["g", "pi"])
+        .withColumn("cum", F.col("below") + F.sum("c").over(w))
+    )
+    found = ranked.where(F.col("cum") >= F.col("rank")).groupBy("g", "pi").agg(
+        F.min("v").alias("q"), F.min(F.col("cum") - F.col("c")).alias("before"), F.first("rank").alias("rank"))
+    return per_p.select("g", "pi").join(found, ["g", "pi"], "left").select(
+        "g", "pi", "q", (F.col("q").isNotNull() & (F.col("before") < F.col("rank"))).alias("ok"))
+
+
 def exact_quantiles(df: DataFrame, group: str, value: str, probs, accuracy: int = ACCURACY) -> DataFrame:
-    """``(group, p0, p1, ...)``: exact lower quantiles, one column per probability."""
+    """``(group, p0, p1, ...)``: exact lower quantiles, one column per probability.
+
+    Meant for a modest number of groups: the answers (one value per group
+    and probability) are gathered to build the result.
+    """
     probs = list(probs)
+    spark = df.sparkSession
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    widen = [3.0 / accuracy, 30.0 / accuracy, None]
-    targets = None
-    answers = None
-    for margin in widen:
-        if margin is None:
-            lo_hi = [(F.lit(None).cast("double"), F.lit(None).cast("double"))] * len(probs)
-            bounds = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-            bounds = bounds.select("g", "n", *[
-                x.alias(f"{side}{i}") for i, pair in enumerate(lo_hi) for side, x in zip(("lo", "hi"), pair)
-            ])
-        else:
-            qs = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)})
-            agg = vals.groupBy("g").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.percentile_approx("v", qs, accuracy).alias("_b"),
-            )
-            cols = []
-            for i, p in enumerate(probs):
-                lo_i = qs.index(min(max(p - margin, 0.0), 1.0))
-                hi_i = qs.index(min(max(p + margin, 0.0), 1.0))
-                cols += [F.col("_b")[lo_i].alias(f"lo{i}"), F.col("_b")[hi_i].alias(f"hi{i}")]
-            bounds = agg.select("g", "n", *cols)
-        # One row per (group, p) with its target rank and band.
-        per_p = bounds.select(
-            "g",
-            F.inline(F.array(*[
-                F.struct(
-                    F.lit(i).alias("pi"),
-                    F.ceil(F.lit(p) * F.col("n")).cast("long").alias("rank"),
-                    F.col(f"lo{i}").alias("lo"),
-                    F.col(f"hi{i}").alias("hi"),
-                )
-                for i, p in enumerate(probs)
-            ])),
-        ).withColumn("rank", F.greatest(F.col("rank"), F.lit(1)))
-        if targets is not None:
-            per_p = per_p.join(targets, ["g", "pi"], "left_semi")
-        # The band table has one row per group and probability: bounded.
-        joined = vals.join(F.broadcast(per_p), "g")
-        in_band = (F.col("lo").isNull() | (F.col("v") >= F.col("lo"))) & (
-            F.col("hi").isNull() | (F.col("v") <= F.col("hi")))
-        below = joined.groupBy("g", "pi").agg(
-            F.count_if(F.col("lo").isNotNull() & (F.col("v") < F.col("lo"))).alias("below")
-        )
-        band = joined.where(in_band).groupBy("g", "pi", "v").agg(F.count(F.lit(1)).alias("c"))
-        w = Window.partitionBy("g", "pi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = (
-            band.join(below, ["g", "pi"])
-            .join(per_p.select("g", "pi", "rank"), ["g", "pi"])
-            .withColumn("cum", F.col("below") + F.sum("c").over(w))
-        )
-        found = ranked.where(F.col("cum") >= F.col("rank")).groupBy("g", "pi").agg(
-            F.min("v").alias("q"), F.min(F.col("cum") - F.col("c")).alias("before")
-        )
-        # The band is right only if the values before the answer fall short of the rank.
-        good = found.join(per_p.select("g", "pi", "rank"), ["g", "pi"]).where(F.col("before") < F.col("rank"))
-        good = good.select("g", "pi", "q").cache()
-        answers = good if answers is None else answers.unionByName(good)
-        missing = per_p.select("g", "pi").join(good, ["g", "pi"], "left_anti")
-        if margin is None or missing.isEmpty():
+    # Several passes may read the values: save them once to the shared
+    # checkpoint folder so upstream work (such as slate folds) is not repeated.
+    vals = vals.checkpoint(eager=True)
+    answers, todo = {}, None
+    for margin in (3.0 / accuracy, 30.0 / accuracy, None):
+        per_p = _bounds(vals, probs, margin, accuracy)
+        if todo is not None:
+            per_p = per_p.join(F.broadcast(todo), ["g", "pi"], "left_semi")
+        rows = _select_in_band(vals, per_p).collect()
+        for r in rows:
+            if r["ok"] or margin is None:
+                answers[(r["g"], r["pi"])] = r["q"]
+        failed = [(r["g"], r["pi"]) for r in rows if not r["ok"]]
+        if not failed or margin is None:
             break
-        targets = missing
-    pivot = answers.groupBy("g").agg(*[
-        F.max(F.when(F.col("pi") == i, F.col("q"))).alias(f"p{i}") for i in range(len(probs))
-    ])
-    return pivot.withColumnRenamed("g", group)
-
-
-__all__ = ["approx_quantiles", "exact_quantiles"]
+        todo = spark.createDataFrame(failed, vals.select("g").schema.add("pi", "int"))
+    groups = sorted({g for g, _ in answers}, key=lambda x: (x is None, x))
+    out = [(g, *[answers.get((g, i)) for i in range(len(probs))]) for g in groups]
+    schema = vals.select(F.col("g").alias(group)).schema
+    for i in range(len(probs)):
+        schema = schema.add(f"p{i}", "double")
+    return spark.createDataFrame(out, schema)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import utc_date
+from adlens.sources.sinks import existing_partitions
 
 KEYED_COLUMNS = (
     "impression_id", "received_at", "copies", "event_at", "store_id", "item_key", "card_position", "is_sponsored",
@@ -101,14 +102,19 @@ def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
         if existing is not None:
             combined = existing.select(*KEYED_COLUMNS).unionByName(combined)
         merged = first_receipts(combined, copies_col="copies").withColumn("first_day", utc_date("received_at"))
-        merged.write.mode("overwrite").parquet(staging)
+        merged.write.mode("overwrite").partitionBy("first_day").parquet(staging)
         spark.createDataFrame([(batch_id, affected)], "batch_id long, days array<date>").write.mode(
             "append").parquet(f"{root}/_staged")
     body = spark.createDataFrame([], spark.read.parquet(staging).drop("first_day").schema)
+    # Only a partition that holds rows now and gets none from this batch needs
+    # an explicit reset; the dynamic overwrite below replaces all others.
+    stale = existing_partitions(spark, root, "first_day") - existing_partitions(spark, staging, "first_day")
     for d in affected:
+        if d.isoformat() not in stale:
+            continue
         body.write.mode("overwrite").parquet(f"{root}/first_day={d.isoformat()}")
     (
-        spark.read.parquet(staging).write.mode("overwrite")
+        spark.read.parquet(staging).withColumn("first_day", F.col("first_day").cast("date")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("first_day").parquet(root)
     )
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/_applied")

@@ -32,6 +32,8 @@ def experiment_impression_readout(tables: LogTables, csv_path: str, arms=BLEND_A
 
     Exports the daily per-arm impression table as CSV with a header.
     """
-    daily = X.daily_impressions(exposed_card_views(tables))
+    # The daily table is small (arms x days); saving it once lets the export
+    # and the summary share it instead of joining the views twice.
+    daily = X.daily_impressions(exposed_card_views(tables)).checkpoint(eager=True)
     export_csv(daily, csv_path, order_by=("event_date", "arm"))
     return X.lift_summary(X.impression_totals(daily), arms)

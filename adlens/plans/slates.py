@@ -11,9 +11,10 @@ from adlens.operators.metrics import (
     METRIC_NAMES,
     ad_load,
     discounted_sum,
+    ad_slot_flags,
     metric_summary,
     slate_metrics_columns,
-    slot_histogram,
+    slot_histogram_from_flags,
 )
 from adlens.plans.requests import backfill_requests
 from adlens.sources.tables import LogTables
@@ -34,14 +35,14 @@ def served_metrics(requests: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def served_page_metrics(tables: LogTables, start, end, requests_target: str, k: int = TOP_K,
-                        resume: bool = False) -> DataFrame:
+                        resume: bool = False, days_per_job: int = 7) -> DataFrame:
     """Build matched requests for ``[start, end]`` from raw logs, then summarize the served pages.
 
     Three rows (ad load, engagement, revenue): mean, exact median and
     non-NULL count.  Requests are written per day first, so the summary reads
     a stored table instead of re-running assembly.
     """
-    requests = backfill_requests(tables, start, end, requests_target, resume=resume)
+    requests = backfill_requests(tables, start, end, requests_target, resume=resume, days_per_job=days_per_job)
     metrics = served_metrics(requests, k)
     summary = metric_summary(metrics, SERVED_METRICS, exact=True, probs=(0.5,), labels=("median",))
     return summary.select("metric", "mean", "median", "non_null")
@@ -51,18 +52,22 @@ def blend_evaluation(request_lists: DataFrame, out_dir: str, settings: BlendSett
                      k: int = TOP_K) -> DataFrame:
     """Parse stored requests, build served and blended slates, score both and summarize.
 
-    Writes the per-request metrics table (partitioned by day) to
-    ``out_dir/slate_metrics`` and the slot histograms of both slates to
-    ``out_dir/slot_histogram``.  The summary is computed from the written
-    metrics, so the blend runs once.
+    Writes the per-request metrics table (partitioned by day, with per-slot
+    ad flags of both slates) to ``out_dir/slate_metrics`` and the slot
+    histograms of both slates to ``out_dir/slot_histogram``.  Histograms and
+    summary are computed from the written table, so the blend runs once.
     """
     spark = request_lists.sparkSession
     base = out_dir.rstrip("/")
     slates = with_slates(parse_request_lists(request_lists), settings, k)
-    metrics = slates.select("day", "ad_request_id", *slate_metrics_columns("fixed_slate", "blended_slate", k))
+    metrics = slates.select(
+        "day", "ad_request_id", *slate_metrics_columns("fixed_slate", "blended_slate", k),
+        ad_slot_flags("fixed_slate", k).alias("fixed_ad_slots"),
+        ad_slot_flags("blended_slate", k).alias("blended_ad_slots"),
+    )
     metrics.write.mode("overwrite").partitionBy("day").parquet(f"{base}/slate_metrics")
     stored = spark.read.parquet(f"{base}/slate_metrics")
-    hist = slot_histogram(slates, {"fixed": "fixed_slate", "blended": "blended_slate"}, k)
+    hist = slot_histogram_from_flags(stored, {"fixed": "fixed_ad_slots", "blended": "blended_ad_slots"}, k)
     hist.write.mode("overwrite").parquet(f"{base}/slot_histogram")
     return metric_summary(stored, METRIC_NAMES, exact=False)
 

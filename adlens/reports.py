@@ -89,12 +89,18 @@ def page_requests_daily(spark, base):
     return RQ.page_requests_job(_t(spark, base), DAY, run_dir(spark, "page_requests"))
 
 
+# The default two-week range is small enough to build in one job.
+BACKFILL_DAYS_PER_JOB = 14
+
+
 def page_requests_backfill(spark, base):
-    return RQ.backfill_requests(_t(spark, base), START, END, run_dir(spark, "page_requests"))
+    return RQ.backfill_requests(_t(spark, base), START, END, run_dir(spark, "page_requests"),
+                                days_per_job=BACKFILL_DAYS_PER_JOB)
 
 
 def served_page_metrics(spark, base):
-    return SP.served_page_metrics(_t(spark, base), START, END, run_dir(spark, "page_requests"))
+    return SP.served_page_metrics(_t(spark, base), START, END, run_dir(spark, "page_requests"),
+                                  days_per_job=BACKFILL_DAYS_PER_JOB)
 
 
 # ----------------------------------------------------------- slates and blending

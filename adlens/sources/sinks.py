@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import as_date
 
 
+def existing_partitions(spark: SparkSession, target: str, part_col: str) -> set:
+    """Values of ``part_col`` that have files under ``target`` (from the file listing only)."""
+    try:
+        files = spark.read.parquet(target).inputFiles()
+    except Exception as err:  # nothing written yet
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return set()
+        raise
+    pattern = re.compile(rf"/{re.escape(part_col)}=([^/]+)/")
+    return {m.group(1) for f in files for m in [pattern.search(f)] if m}
+
+
 def write_days(df: DataFrame, target: str, days, day_col: str = "day") -> None:
     """Replace the listed day partitions of ``target`` with the rows of ``df``.
 
-    Each listed day is first reset to an empty partition, then all rows are
-    written in one job with dynamic partition overwrite.  Days outside the
-    list are never touched, and a listed day without rows ends up empty
-    rather than keeping rows of an earlier run.
+    All rows are written in one job with dynamic partition overwrite, which
+    replaces every listed day that has rows.  A listed day that already has
+    files is first reset to empty, so a day without new rows does not keep
+    rows of an earlier run.  Days outside the list are never touched.
     """
     spark = df.sparkSession
     body = [c for c in df.columns if c != day_col]
     empty = spark.createDataFrame([], df.select(*body).schema)
+    present = existing_partitions(spark, target, day_col)
     for day in days:
+        if as_date(day).isoformat() not in present:
+            continue
         empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{day_col}={as_date(day).isoformat()}")
     (
         df.write.mode("overwrite")
