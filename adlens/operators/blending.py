@@ -329,7 +329,7 @@ def blend_column(
     ``settings.mode='as_documented'`` follows the stated rules: no item key is
     placed twice, an ad run is followed by at least ``min_organic`` organic
     items, and organic items left after the last ad are kept.
-    ``mode='as_coded'`` reproduces the original routine, with its forced
+    ``mode='as_coded'`` reproduces the legacy merge routine, with its forced
     organic blocks that skip the key check, a run counter that placing an ad
     does not reset, a dropped organic tail, and beta 0 replaced by alpha.
 
@@ -344,7 +344,7 @@ def blend_column(
     alpha_col = F.lit(float(settings.alpha)) if alpha is None else alpha.cast("double")
     beta_col = F.lit(float(settings.beta)) if beta is None else beta.cast("double")
     if settings.mode == "as_coded":
-        # The original routine treats a beta of 0 (or none) as "use alpha".
+        # The legacy merge routine treats a beta of 0 (or none) as "use alpha".
         beta_col = F.when(F.coalesce(beta_col, F.lit(0.0)) == 0, alpha_col).otherwise(beta_col)
     n, m = F.size(ads), F.size(organic)
     if settings.mode == "as_documented":

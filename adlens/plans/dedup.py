@@ -2,9 +2,11 @@
 
 Batches of arriving views are merged copy-on-write.  The table is
 partitioned by ``first_day``, the UTC date of an impression's earliest
-receipt.  Copies arrive at most two days apart, so an impression's rows can
-only live within two days of any of its receipts: a batch reads and rewrites
-only those partitions, never the whole table.
+receipt.  A batch first finds the partitions that already hold its
+impression ids (a semi join on the id column only), then reads and rewrites
+just those partitions and the batch's own days.  Copies usually arrive
+within a day or two, so a batch touches a handful of partitions, while an id
+repeated weeks later is still found and kept unique.
 
 A merge is idempotent and restartable:
 
@@ -19,8 +21,6 @@ re-applied from its staged copy.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +31,6 @@ KEYED_COLUMNS = (
     "impression_id", "received_at", "copies", "event_at", "store_id", "item_key", "card_position", "is_sponsored",
 )
 _CARRIED = ("event_at", "store_id", "item_key", "card_position", "is_sponsored")
-# Copies of one impression arrive at most this many days apart.
-COPY_WINDOW_DAYS = 2
 
 
 def first_receipts(views: DataFrame, copies_col: str | None = None) -> DataFrame:
@@ -68,7 +66,8 @@ def _read_table(spark, table: str, days) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return df.withColumn("first_day", F.col("first_day").cast("date")).where(F.col("first_day").isin(list(days)))
+    df = df.withColumn("first_day", F.col("first_day").cast("date"))
+    return df if days is None else df.where(F.col("first_day").isin(list(days)))
 
 
 def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
@@ -93,10 +92,14 @@ def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
         affected = list(staged[batch_id])
     else:
         incoming = first_receipts(batch)
-        seen_days = [r["d"] for r in incoming.select(utc_date("received_at").alias("d")).distinct().collect()
-                     if r["d"] is not None]
-        affected = sorted({d + dt.timedelta(days=k) for d in seen_days
-                           for k in range(-COPY_WINDOW_DAYS, COPY_WINDOW_DAYS + 1)})
+        days = {r["d"] for r in incoming.select(utc_date("received_at").alias("d")).distinct().collect()}
+        table = _read_table(spark, root, None)
+        if table is not None:
+            holding = table.select("impression_id", "first_day").join(
+                incoming.select("impression_id"), "impression_id", "left_semi"
+            ).select("first_day").distinct().collect()
+            days |= {r["first_day"] for r in holding}
+        affected = sorted(d for d in days if d is not None)
         existing = _read_table(spark, root, affected)
         combined = incoming.select(*KEYED_COLUMNS)
         if existing is not None:
