@@ -20,8 +20,10 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, sf001, name):
-    got = getattr(reports, name)(spark, sf001).collect()
-    want = duck(sf001).execute(CASES[name]).fetchall()
+def test_matches_reference(spark, data_root, folder, name):
+    base = f"{data_root}/{folder}"
+    got = getattr(reports, name)(spark, base).collect()
+    want = duck(base).execute(CASES[name]).fetchall()
     assert_same(got, want)
