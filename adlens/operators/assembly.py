@@ -14,7 +14,7 @@ day before).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import (
@@ -233,22 +233,26 @@ def keep_unique_context(lists: DataFrame, keys=CONTEXT_KEY, day_col: str = "day"
 
     Every list of a repeated context goes, and so does any list with a NULL
     context part (a request whose ads were never shown).  This is not a
-    de-duplication: no representative survives.  The window partitions by
-    (day, context), the same key the request match joins on, so the join
-    reuses this shuffle.
+    de-duplication: no representative survives.
+
+    One aggregation per (day, context) keeps the row count and the first
+    row; where the count is 1 that row is the list itself.  Map-side partial
+    aggregation collapses a context shared by many lists to one row per task
+    before the shuffle, so a hot context costs no skewed partition.  The
+    result is partitioned by (day, context), the key the request match joins
+    on, so the match reuses this shuffle.
     """
     part = [day_col, *keys]
     complete = None
     for k in keys:
         cond = F.col(k).isNotNull()
         complete = cond if complete is None else complete & cond
-    w = Window.partitionBy(*part)
-    return (
-        lists.where(complete)
-        .withColumn("_n", F.count(F.lit(1)).over(w))
-        .where(F.col("_n") == 1)
-        .drop("_n")
+    payload = [c for c in lists.columns if c not in part]
+    grouped = lists.where(complete).groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_n"), F.first(F.struct(*payload)).alias("_row")
     )
+    return grouped.where(F.col("_n") == 1).select(*part, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(
+        *lists.columns)
 
 
 def match_requests(ad_lists_df: DataFrame, organic_lists_df: DataFrame, keys=CONTEXT_KEY) -> DataFrame:
