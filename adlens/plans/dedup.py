@@ -92,15 +92,16 @@ def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
         affected = list(staged[batch_id])
     else:
         incoming = first_receipts(batch)
-        days = {r["d"] for r in incoming.select(utc_date("received_at").alias("d")).distinct().collect()}
-        table = _read_table(spark, root, None)
-        if table is not None:
+        existing, affected = None, []
+        if existing_partitions(spark, root, "first_day"):
+            table = _read_table(spark, root, None)
+            days = {r["d"] for r in incoming.select(utc_date("received_at").alias("d")).distinct().collect()}
             holding = table.select("impression_id", "first_day").join(
                 incoming.select("impression_id"), "impression_id", "left_semi"
             ).select("first_day").distinct().collect()
             days |= {r["first_day"] for r in holding}
-        affected = sorted(d for d in days if d is not None)
-        existing = _read_table(spark, root, affected)
+            affected = sorted(d for d in days if d is not None)
+            existing = _read_table(spark, root, affected)
         combined = incoming.select(*KEYED_COLUMNS)
         if existing is not None:
             combined = existing.select(*KEYED_COLUMNS).unionByName(combined)

@@ -12,6 +12,7 @@ from adlens.functions.columns import safe_ratio, utc_date
 from adlens.operators.experiments import distinct_exposures, sponsored_product
 from adlens.operators.joins import broadcast_if_small
 from adlens.plans.dedup import merge_views, read_keyed_views
+from adlens.sources.sinks import existing_partitions
 from adlens.sources.session import use_utc
 
 
@@ -139,17 +140,14 @@ def daily_impressions_stream(views: DataFrame, stores: DataFrame, exposures: Dat
 
 
 def latest_version(spark: SparkSession, result_dir: str) -> str | None:
-    """Folder of the newest committed version of a versioned result table, or None."""
-    try:
-        versions = spark.read.parquet(result_dir).select("version").distinct().collect()
-    except Exception as err:  # nothing committed yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    """Folder of the newest committed version of a versioned result table, or None.
+
+    Found from the file listing; no data is read.
+    """
+    versions = existing_partitions(spark, result_dir, "version")
     if not versions:
         return None
-    newest = max(int(r["version"]) for r in versions)
-    return f"{result_dir.rstrip('/')}/version={newest:012d}"
+    return f"{result_dir.rstrip('/')}/version={max(versions)}"
 
 
 def daily_impressions_result(spark: SparkSession, result_dir: str) -> DataFrame:
