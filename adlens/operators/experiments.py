@@ -41,15 +41,20 @@ def arm_sizes(distinct_exp: DataFrame) -> DataFrame:
     return distinct_exp.groupBy("arm").agg(F.count(F.lit(1)).alias("exposures"))
 
 
+def arm_exposures(exposures: DataFrame, arms=BLEND_ARMS) -> DataFrame:
+    """Exposure rows of the listed arms, bucket key as text."""
+    return exposures.where(F.col("arm").isin(list(arms))).select(
+        F.col("bucket_key").cast("string").alias("bucket_key"), "arm", "first_exposure_at"
+    )
+
+
 def exposed_auctions(auctions: DataFrame, exposures: DataFrame, arms=BLEND_ARMS) -> DataFrame:
     """Paid auctions paired with exposures of the listed arms strictly before the auction.
 
     The bucket key must equal the consumer id as exact text.  Repeated
     exposure or funnel rows multiply pairs.
     """
-    e = exposures.where(F.col("arm").isin(list(arms))).select(
-        F.col("bucket_key").alias("consumer_id"), "arm", "first_exposure_at"
-    )
+    e = arm_exposures(exposures, arms).withColumnRenamed("bucket_key", "consumer_id")
     return auctions.join(e, "consumer_id").where(
         F.col("auction_at") > F.col("first_exposure_at")
     ).select("arm", "auction_day", "auction_id")

@@ -39,18 +39,25 @@ def view_overview(views: DataFrame, day, feature: str = "category", currency: st
     )
 
 
+def day_row_count(df: DataFrame, time_col: str, day, label: str | None = None) -> DataFrame:
+    """Rows of one UTC day of ``time_col`` (a timestamp or a date column), one row even when 0."""
+    col = df.schema[time_col].dataType.simpleString()
+    cond = F.col(time_col) == F.lit(as_date(day)) if col == "date" else day_range_filter(time_col, day)
+    out = df.where(cond).agg(F.count(F.lit(1)).alias("rows"))
+    return out if label is None else out.select(F.lit(label).alias("source"), "rows")
+
+
 def day_row_counts(bids: DataFrame, funnel: DataFrame, views: DataFrame, predictions: DataFrame, day) -> DataFrame:
     """Rows of one day in each log (0 when none)."""
     parts = [
-        ("bid_events", bids.where(day_range_filter("occurred_at", day))),
-        ("ad_funnel", funnel.where(day_range_filter("auction_at", day))),
-        ("card_views", views.where(day_range_filter("received_at", day))),
-        ("ranker_logs", predictions.where(F.col("partition_date") == F.lit(as_date(day)))),
+        day_row_count(bids, "occurred_at", day, "bid_events"),
+        day_row_count(funnel, "auction_at", day, "ad_funnel"),
+        day_row_count(views, "received_at", day, "card_views"),
+        day_row_count(predictions, "partition_date", day, "ranker_logs"),
     ]
-    out = None
-    for name, df in parts:
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("source"), "rows")
-        out = one if out is None else out.unionByName(one)
+    out = parts[0]
+    for one in parts[1:]:
+        out = out.unionByName(one)
     return out
 
 

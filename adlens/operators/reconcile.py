@@ -183,21 +183,24 @@ def bid_ratio(bids: DataFrame, funnel: DataFrame, day) -> DataFrame:
     )
 
 
-def key_presence(bids: DataFrame, funnel: DataFrame, day, n: int = 100) -> DataFrame:
-    """The n smallest auction ids of the day's bids, 'Found' once per same-day candidate row, else 'Missing'.
+def probe_keys(left: DataFrame, right: DataFrame, key: str, n: int = 100) -> DataFrame:
+    """The n smallest distinct keys of ``left``, 'Found' once per ``right`` row with the key, else 'Missing'.
 
-    The probe keys are a top-n (bounded by ``n``), so they are broadcast.
+    The probe keys are a top-n (bounded by ``n``), so they are broadcast to
+    filter the right side before the final join.
     """
-    keys = (
-        _bids_on(bids, day).select("auction_id").where(F.col("auction_id").isNotNull())
-        .distinct().orderBy("auction_id").limit(n)
-    )
-    hits = _funnel_on(funnel, day).select("auction_id").join(F.broadcast(keys), "auction_id", "left_semi")
-    return keys.join(hits.select("auction_id", F.lit(True).alias("_hit")), "auction_id", "left").select(
-        "auction_id", F.when(F.col("_hit"), "Found").otherwise("Missing").alias("presence")
+    keys = left.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n)
+    hits = right.select(key).join(F.broadcast(keys), key, "left_semi")
+    return keys.join(hits.select(key, F.lit(True).alias("_hit")), key, "left").select(
+        key, F.when(F.col("_hit"), "Found").otherwise("Missing").alias("presence")
     )
 
 
+def key_presence(bids: DataFrame, funnel: DataFrame, day, n: int = 100) -> DataFrame:
+    """Probe the n smallest auction ids of the day's bids in the same day's funnel."""
+    return probe_keys(_bids_on(bids, day), _funnel_on(funnel, day), "auction_id", n)
+
+
 def _pair_count(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Number of (left, right) row pairs with equal non-NULL key, as one-row ``pairs``."""
     lc = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("l"))
@@ -284,25 +287,37 @@ def source_freshness(bids: DataFrame, funnel: DataFrame, as_of) -> DataFrame:
         f.select(F.lit("ad_funnel").alias("source"), "rows", "latest_date"))
 
 
-def auction_coverage(bids: DataFrame, funnel: DataFrame, day) -> DataFrame:
-    """Shared, bid-only and funnel-only auctions of the day and the coverage percent.
+def key_coverage(left: DataFrame, right: DataFrame, key: str, names=("left", "right")) -> DataFrame:
+    """Distinct keys of each side, shared, left-only and right-only keys, and coverage of the left side.
 
-    Both key sets are tagged, unioned and grouped once by auction id.
+    Both key sets are tagged, unioned and grouped once by key (map-side
+    partial aggregation first), so no join of raw rows is needed.
     """
-    b = _bids_on(bids, day).select("auction_id", F.lit(True).alias("in_b"), F.lit(False).alias("in_f"))
-    f = _funnel_on(funnel, day).select("auction_id", F.lit(False).alias("in_b"), F.lit(True).alias("in_f"))
-    keys = b.unionByName(f).where(F.col("auction_id").isNotNull()).groupBy("auction_id").agg(
-        F.bool_or("in_b").alias("b"), F.bool_or("in_f").alias("f"))
+    lname, rname = names
+    lk = left.select(F.col(key).alias("_k"), F.lit(True).alias("in_l"), F.lit(False).alias("in_r"))
+    rk = right.select(F.col(key).alias("_k"), F.lit(False).alias("in_l"), F.lit(True).alias("in_r"))
+    keys = lk.unionByName(rk).where(F.col("_k").isNotNull()).groupBy("_k").agg(
+        F.bool_or("in_l").alias("l"), F.bool_or("in_r").alias("r"))
     one = keys.agg(
-        F.count_if("b").alias("bid_auctions"),
-        F.count_if("f").alias("funnel_auctions"),
-        F.count_if(F.col("b") & F.col("f")).alias("shared"),
-        F.count_if(F.col("b") & ~F.col("f")).alias("bid_only"),
-        F.count_if(~F.col("b") & F.col("f")).alias("funnel_only"),
+        F.count_if("l").alias(lname),
+        F.count_if("r").alias(rname),
+        F.count_if(F.col("l") & F.col("r")).alias("shared"),
+        F.count_if(F.col("l") & ~F.col("r")).alias(f"{lname}_only"),
+        F.count_if(~F.col("l") & F.col("r")).alias(f"{rname}_only"),
     )
+    counts = (lname, rname, "shared", f"{lname}_only", f"{rname}_only")
     return one.select(
-        *[F.col(c).cast("bigint").alias(c) for c in ("bid_auctions", "funnel_auctions", "shared", "bid_only", "funnel_only")],
-        (F.lit(100.0) * safe_ratio(F.col("shared"), F.col("bid_auctions"))).alias("coverage_pct"),
+        *[F.col(c).cast("bigint").alias(c) for c in counts],
+        (F.lit(100.0) * safe_ratio(F.col("shared"), F.col(lname))).alias("coverage_pct"),
+    )
+
+
+def auction_coverage(bids: DataFrame, funnel: DataFrame, day) -> DataFrame:
+    """Shared, bid-only and funnel-only auctions of the day and the coverage percent."""
+    cov = key_coverage(_bids_on(bids, day), _funnel_on(funnel, day), "auction_id", ("bid", "funnel"))
+    return cov.select(
+        F.col("bid").alias("bid_auctions"), F.col("funnel").alias("funnel_auctions"),
+        "shared", "bid_only", "funnel_only", "coverage_pct",
     )
 
 
