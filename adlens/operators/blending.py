@@ -357,7 +357,8 @@ def blend_column(
     def step(acc: Column, _x: Column) -> Column:
         fold = _Fold(acc, ads, organic, settings, alpha_col, beta_col, max_slots)
         decide, apply = (_documented_step if settings.mode == "as_documented" else _coded_step)(fold)
-        return F.aggregate(F.array(decide), acc, lambda _s, act: apply(act))
+        # A finished merge skips the step entirely.
+        return F.when(acc["done"], acc).otherwise(F.aggregate(F.array(decide), acc, lambda _s, act: apply(act)))
 
     result = F.aggregate(
         F.sequence(F.lit(1), steps),
