@@ -436,3 +436,66 @@ FROM p LEFT JOIN s USING ({keys})
 
 
 FIXED_SLATE_SQL = fixed_slate_sql(PARSED_REQUESTS_SQL)
+
+
+def blended_slate_sql(alphas=(20.0,), beta: str = "20.0", max_ads: int = 3, min_organic: int = 2) -> str:
+    """DuckDB statement of the documented blend, one row per (alpha, request).
+
+    A recursive query carries each request's merge state (cursors, run
+    counters, placed keys, slate) one step per iteration.  NULL item keys
+    are compared as equal by mapping them to a character absent from keys.
+    ``beta`` is an SQL expression and may refer to ``alpha``.
+    """
+    alpha_rows = ", ".join(f"({float(a)})" for a in alphas)
+    owed_after_ads = max(min_organic - 1, 0)
+    entry_type = ("STRUCT(source VARCHAR, item_key VARCHAR, revenue DOUBLE, engagement DOUBLE, "
+                  '"index" INTEGER, position INTEGER)')
+    ad = "ads[i + 1]"
+    org = "organic[j + 1]"
+    return f"""
+WITH RECURSIVE p AS ({PARSED_REQUESTS_SQL}),
+w AS (SELECT CAST(alpha AS DOUBLE) AS alpha FROM (VALUES {alpha_rows}) AS v(alpha)),
+m AS (
+  SELECT w.alpha, p.ad_request_id, p.ads, p.organic, 0 AS i, 0 AS j, 0 AS run, 0 AS owed,
+         CAST([] AS VARCHAR[]) AS placed, CAST([] AS {entry_type}[]) AS out, false AS done, false AS bad
+  FROM p, w WHERE p.ads IS NOT NULL AND p.organic IS NOT NULL
+  UNION ALL
+  SELECT alpha, ad_request_id, ads, organic,
+    CASE WHEN act IN (2, 4) THEN i + 1 ELSE i END,
+    CASE WHEN act IN (3, 5) THEN j + 1 ELSE j END,
+    CASE WHEN act = 4 THEN run + 1 WHEN act = 5 THEN 0 ELSE run END,
+    CASE WHEN act = 5 THEN (CASE WHEN run > 0 THEN {owed_after_ads} ELSE greatest(owed - 1, 0) END) ELSE owed END,
+    CASE WHEN act = 4 THEN list_append(placed, coalesce({ad}.item_key, chr(0)))
+         WHEN act = 5 THEN list_append(placed, coalesce({org}.item_key, chr(0))) ELSE placed END,
+    CASE WHEN act = 4 THEN list_append(out, {{'source': 'ad', 'item_key': {ad}.item_key,
+                                              'revenue': {ad}.revenue, 'engagement': {ad}.engagement,
+                                              'index': i, 'position': {ad}.position}})
+         WHEN act = 5 THEN list_append(out, {{'source': 'organic', 'item_key': {org}.item_key, 'revenue': 0.0,
+                                              'engagement': {org}.engagement, 'index': j,
+                                              'position': {org}.position}})
+         ELSE out END,
+    act IN (1, 6),
+    act = 6
+  FROM (
+    SELECT *,
+      CASE
+        WHEN NOT (i < len(ads) OR j < len(organic)) THEN 1
+        WHEN i < len(ads) AND list_contains(placed, coalesce({ad}.item_key, chr(0))) THEN 2
+        WHEN j < len(organic) AND list_contains(placed, coalesce({org}.item_key, chr(0))) THEN 3
+        WHEN i >= len(ads) THEN 5
+        WHEN j >= len(organic) THEN CASE WHEN run >= {max_ads} THEN 1 ELSE 4 END
+        WHEN owed = 0 AND run < {max_ads} THEN
+          CASE WHEN ({ad}.revenue + alpha * {ad}.engagement > ({beta}) * {org}.engagement) IS NULL THEN 6
+               WHEN {ad}.revenue + alpha * {ad}.engagement > ({beta}) * {org}.engagement THEN 4
+               ELSE 5 END
+        ELSE 5
+      END AS act
+    FROM m WHERE NOT done)
+)
+SELECT alpha, ad_request_id, CASE WHEN bad THEN NULL ELSE out END AS slate FROM m WHERE done
+UNION ALL
+SELECT w.alpha, p.ad_request_id, NULL FROM p, w WHERE p.ads IS NULL OR p.organic IS NULL
+"""
+
+
+BLENDED_SLATE_SQL = f"SELECT ad_request_id, slate FROM ({blended_slate_sql()})"

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import TOP_K, BlendSettings
-from adlens.operators.blending import PARSED_REQUESTS_SQL, blend_column, fixed_slate_column
+from adlens.operators.blending import (
+    FIXED_SLATE_SQL,
+    PARSED_REQUESTS_SQL,
+    blend_column,
+    blended_slate_sql,
+    fixed_slate_column,
+)
 from adlens.operators.metrics import ad_load, slate_metrics_columns, slate_scores
 
 
@@ -161,3 +167,87 @@ SELECT ad_request_id,
     CAST(len(ads) - len(list_distinct(list_transform(ads, lambda x: x.item_key))) AS INTEGER) END AS repeated_ads
 FROM p
 """
+
+
+def _slate_metrics_sql(slate: str, prefix: str, k: int = TOP_K) -> str:
+    """DuckDB expressions of ad load and discounted engagement and revenue of one slate column."""
+    def discounted(field):
+        return (f"CASE WHEN len({slate}) >= {k} AND list_bool_and(list_transform({slate}[1:{k}], "
+                f"lambda x: x.{field} IS NOT NULL)) THEN list_sum(list_transform(range({k}), "
+                f"lambda i: {slate}[i + 1].{field} / log2(i + 2))) END")
+    return (f"CAST(CASE WHEN {slate} IS NOT NULL THEN len(list_filter({slate}[1:{k}], lambda x: x.revenue > 0)) END "
+            f"AS INTEGER) AS {prefix}ad_load, {discounted('engagement')} AS {prefix}engagement, "
+            f"{discounted('revenue')} AS {prefix}revenue")
+
+
+def _slates_sql() -> str:
+    return f"""
+WITH f AS ({FIXED_SLATE_SQL}),
+b AS ({blended_slate_sql()}),
+p AS ({PARSED_REQUESTS_SQL}),
+s AS (SELECT f.ad_request_id, p.day, f.slate AS fixed_slate, b.slate AS blended_slate
+      FROM f JOIN b USING (ad_request_id) JOIN p USING (ad_request_id))
+"""
+
+
+SLATE_METRICS_SQL = _slates_sql() + f"""
+SELECT ad_request_id, fixed_ad_load, blended_ad_load, fixed_engagement, blended_engagement, fixed_revenue,
+       blended_revenue
+FROM (SELECT ad_request_id, {_slate_metrics_sql('fixed_slate', 'fixed_')},
+             {_slate_metrics_sql('blended_slate', 'blended_')} FROM s)
+"""
+
+METRIC_SUMMARY_EXACT_SQL = f"""
+WITH m AS ({SLATE_METRICS_SQL}),
+u AS (
+  SELECT 'fixed_ad_load' AS metric, CAST(fixed_ad_load AS DOUBLE) AS v FROM m
+  UNION ALL SELECT 'blended_ad_load', CAST(blended_ad_load AS DOUBLE) FROM m
+  UNION ALL SELECT 'fixed_engagement', fixed_engagement FROM m
+  UNION ALL SELECT 'blended_engagement', blended_engagement FROM m
+  UNION ALL SELECT 'fixed_revenue', fixed_revenue FROM m
+  UNION ALL SELECT 'blended_revenue', blended_revenue FROM m)
+SELECT metric, avg(v) AS mean,
+       list_sort(list(v) FILTER (WHERE v IS NOT NULL))[CAST(ceil(0.25 * count(v)) AS BIGINT)] AS q1,
+       list_sort(list(v) FILTER (WHERE v IS NOT NULL))[CAST(ceil(0.5 * count(v)) AS BIGINT)] AS median,
+       list_sort(list(v) FILTER (WHERE v IS NOT NULL))[CAST(ceil(0.75 * count(v)) AS BIGINT)] AS q3,
+       count(v) AS non_null
+FROM u GROUP BY metric
+"""
+
+SLOT_HISTOGRAM_SQL = _slates_sql() + f"""
+, g AS (SELECT 'fixed' AS slate UNION ALL SELECT 'blended'),
+t AS (SELECT CAST(range AS INTEGER) AS slot FROM range({TOP_K}))
+SELECT g.slate, t.slot,
+       (SELECT count(*) FROM s
+        WHERE (CASE WHEN g.slate = 'fixed' THEN s.fixed_slate ELSE s.blended_slate END)[t.slot + 1].revenue <> 0)
+         AS ads
+FROM g, t
+"""
+
+DAILY_BLEND_METRICS_SQL = _slates_sql() + f"""
+SELECT day, count(*) AS requests, avg(fixed_ad_load) AS fixed_ad_load, avg(blended_ad_load) AS blended_ad_load,
+       avg(fixed_revenue) AS fixed_revenue, avg(blended_revenue) AS blended_revenue,
+       avg(fixed_engagement) AS fixed_engagement, avg(blended_engagement) AS blended_engagement
+FROM (SELECT day, {_slate_metrics_sql('fixed_slate', 'fixed_')}, {_slate_metrics_sql('blended_slate', 'blended_')}
+      FROM s)
+GROUP BY day
+"""
+
+BLEND_PARAMETER_SWEEP_SQL = f"""
+WITH b AS ({blended_slate_sql(alphas=SWEEP_ALPHAS, beta='alpha')})
+SELECT alpha, avg(blended_ad_load) AS mean_ad_load, avg(blended_revenue) AS mean_revenue,
+       avg(blended_engagement) AS mean_engagement, count(blended_ad_load) AS requests
+FROM (SELECT alpha, {_slate_metrics_sql('slate', 'blended_')} FROM b)
+GROUP BY alpha
+"""
+
+BLEND_ALPHA_CALIBRATION_SQL = f"""
+WITH b AS ({blended_slate_sql(alphas=CALIBRATION_ALPHAS, beta='20.0')}),
+f AS ({FIXED_SLATE_SQL}),
+fixed AS (SELECT avg(fixed_ad_load) AS fixed_mean FROM (SELECT {_slate_metrics_sql('slate', 'fixed_')} FROM f)),
+per AS (SELECT alpha, avg(blended_ad_load) AS blended_mean
+        FROM (SELECT alpha, {_slate_metrics_sql('slate', 'blended_')} FROM b) GROUP BY alpha),
+hit AS (SELECT min(alpha) AS alpha FROM per, fixed WHERE blended_mean >= fixed_mean)
+SELECT hit.alpha, (SELECT blended_mean FROM per WHERE per.alpha = hit.alpha) AS blended_mean, fixed.fixed_mean
+FROM hit, fixed
+"""

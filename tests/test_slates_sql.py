@@ -13,6 +13,13 @@ CASES = {
     "fixed_slate_report": B.FIXED_SLATE_SQL,
     "cross_list_duplicates": V.CROSS_LIST_DUPLICATES_SQL,
     "served_page_metrics": SP.SERVED_PAGE_METRICS_SQL,
+    "blended_slate_report": B.BLENDED_SLATE_SQL,
+    "slate_metrics_report": V.SLATE_METRICS_SQL,
+    "metric_summary_exact": V.METRIC_SUMMARY_EXACT_SQL,
+    "slot_histogram_report": V.SLOT_HISTOGRAM_SQL,
+    "daily_blend_metrics": V.DAILY_BLEND_METRICS_SQL,
+    "blend_parameter_sweep": V.BLEND_PARAMETER_SWEEP_SQL,
+    "blend_alpha_calibration": V.BLEND_ALPHA_CALIBRATION_SQL,
 }
 
 
