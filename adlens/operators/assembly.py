@@ -126,6 +126,28 @@ def model_score_extract(
     )
 
 
+FEATURE_COLUMNS = (
+    ("page_source", "page_source"),
+    ("ranking_id", "ranking_event_id"),
+    ("item_key", "item_key"),
+    ("session_id", "session_id"),
+    ("store_id", "store_id"),
+    ("l1_category_id", "l1_category_id"),
+    ("l2_category_id", "l2_category_id"),
+)
+
+
+def ranker_partition(predictions: DataFrame, day) -> DataFrame:
+    """One date partition of the ranker log, any model, with the feature map flattened into columns.
+
+    A key missing from the map gives NULL.  The date filter prunes partitions
+    of a date-partitioned log.
+    """
+    return predictions.where(F.col("partition_date") == F.lit(day).cast("date")).select(
+        "predictor", "model_id", "prediction", *[_feature(key).alias(name) for name, key in FEATURE_COLUMNS]
+    )
+
+
 VIEW_CONTEXT = ("view_minute", "card_position", *CONTEXT_TEXT)
 
 
@@ -440,3 +462,11 @@ SELECT day, ranking_id, session_id, store_id, l1_category_id, l2_category_id, vi
 PAGE_REQUESTS_DAILY_SQL = _requests_sql(_DAY, _DAY) + "SELECT * FROM pr\n"
 
 PAGE_REQUESTS_BACKFILL_SQL = _requests_sql(_START, _END) + "SELECT * FROM pr\n"
+
+RANKER_LOG_PARTITION_SCAN_SQL = """
+SELECT predictor, model_id, prediction, features['page_source'] AS page_source,
+       features['ranking_event_id'] AS ranking_id, features['item_key'] AS item_key,
+       features['session_id'] AS session_id, features['store_id'] AS store_id,
+       features['l1_category_id'] AS l1_category_id, features['l2_category_id'] AS l2_category_id
+FROM ranker_logs WHERE partition_date = DATE '2026-03-09'
+"""

@@ -253,3 +253,25 @@ ORDER BY received_at DESC, impression_id NULLS LAST, event_at NULLS LAST, store_
          session_id NULLS LAST, card_position NULLS LAST
 LIMIT 5
 """
+
+COLUMN_INVENTORY_SQL = """
+WITH c AS (
+  SELECT table_name, lower(column_name) AS column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
+         CASE
+           WHEN data_type = 'VARCHAR' THEN 'string'
+           WHEN data_type = 'BIGINT' THEN 'bigint'
+           WHEN data_type = 'INTEGER' THEN 'int'
+           WHEN data_type = 'DOUBLE' THEN 'double'
+           WHEN data_type = 'BOOLEAN' THEN 'boolean'
+           WHEN data_type = 'DATE' THEN 'date'
+           WHEN data_type IN ('TIMESTAMP WITH TIME ZONE', 'TIMESTAMP') THEN 'timestamp'
+           WHEN data_type = 'MAP(VARCHAR, VARCHAR)' THEN 'map<string,string>'
+           ELSE lower(replace(data_type, ' ', ''))
+         END AS data_type
+  FROM information_schema.columns
+  WHERE table_name IN ('bid_events', 'ad_funnel', 'card_views', 'ranker_logs', 'arm_exposures', 'store_tags',
+                       'request_lists'))
+SELECT table_name, column_name, data_type, ordinal,
+       CAST(count(*) OVER (PARTITION BY column_name) AS INTEGER) AS shared
+FROM c
+"""

@@ -127,3 +127,16 @@ def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
 def read_keyed_views(spark, table: str) -> DataFrame:
     """The keyed table's rows in their documented column order."""
     return spark.read.parquet(table).select(*KEYED_COLUMNS)
+
+
+# Reference statement (DuckDB SQL over the raw logs): the keyed table after all views are merged.
+# Rows sharing the earliest receipt of an impression are exact copies in the logs, so the fields
+# taken from "a first receipt" are well defined.
+KEYED_CARD_VIEWS_SQL = """
+SELECT impression_id, min(received_at) AS received_at, count(*) AS copies,
+       arg_min(event_at, received_at) AS event_at, arg_min(store_id, received_at) AS store_id,
+       arg_min(item_key, received_at) AS item_key, arg_min(card_position, received_at) AS card_position,
+       arg_min(is_sponsored, received_at) AS is_sponsored
+FROM card_views WHERE impression_id IS NOT NULL
+GROUP BY impression_id
+"""

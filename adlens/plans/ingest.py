@@ -62,3 +62,26 @@ def funnel_ingest(spark: SparkSession, source: str, target: str, fmt: str = "par
         "ad_rank": json_int("pricing_metadata", "adRank"),
     })
     return _store(out, target, "auction_day", out.columns)
+
+
+# Reference statements (DuckDB SQL over the raw logs): the rows each ingest stores.
+
+BID_EVENT_INGEST_SQL = """
+SELECT auction_id, store_id, CAST(bid_price AS DOUBLE) AS bid_price, bid_status, elimination_reason, occurred_at,
+       partition_date, (occurred_at AT TIME ZONE 'UTC')::DATE AS bid_day
+FROM bid_events
+"""
+
+CARD_VIEW_INGEST_SQL = """
+SELECT *, (received_at AT TIME ZONE 'UTC')::DATE AS view_date,
+       CASE WHEN json_valid(properties) THEN json_extract_string(properties, '$.ranking_event_id') END AS ranking_id
+FROM card_views
+"""
+
+FUNNEL_INGEST_SQL = """
+SELECT *, (auction_at AT TIME ZONE 'UTC')::DATE AS auction_day,
+       CASE WHEN json_valid(pricing_metadata)
+             AND regexp_full_match(json_extract_string(pricing_metadata, '$.adRank'), '\\s*-?[0-9]+\\s*')
+            THEN TRY_CAST(json_extract_string(pricing_metadata, '$.adRank') AS INTEGER) END AS ad_rank
+FROM ad_funnel
+"""

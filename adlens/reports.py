@@ -242,12 +242,7 @@ def funnel_ingest(spark, base):
 
 
 def ranker_log_partition_scan(spark, base):
-    p = _t(spark, base).predictions.where(F.col("partition_date") == F.lit(DAY))
-    keys = [("page_source", "page_source"), ("ranking_id", "ranking_event_id"), ("item_key", "item_key"),
-            ("session_id", "session_id"), ("store_id", "store_id"), ("l1_category_id", "l1_category_id"),
-            ("l2_category_id", "l2_category_id")]
-    return p.select("predictor", "model_id", "prediction",
-                    *[F.try_element_at("features", F.lit(k)).alias(name) for name, k in keys])
+    return A.ranker_partition(_t(spark, base).predictions, DAY)
 
 
 def card_view_dedup_merge(spark, base):

@@ -161,6 +161,17 @@ def daily_impressions_result(spark: SparkSession, result_dir: str) -> DataFrame:
         F.col("sponsored_impressions").cast("bigint").alias("sponsored_impressions"))
 
 
+# Reference statement (DuckDB SQL over the raw logs): the link counts once both streams have arrived.
+LINK_COUNTS_BY_DAY_SQL = """
+SELECT (f.auction_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS shown,
+       count(*) FILTER (WHERE f.impression_id IN (SELECT impression_id FROM card_views)) AS linked,
+       100.0 * count(*) FILTER (WHERE f.impression_id IN (SELECT impression_id FROM card_views)) / count(*)
+         AS link_pct
+FROM ad_funnel f WHERE f.impression_id IS NOT NULL
+GROUP BY 1
+"""
+
+
 __all__ = [
     "arriving",
     "daily_impressions_result",
