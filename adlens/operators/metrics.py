@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import TOP_K
-from adlens.operators.quantiles import approx_quantiles, exact_quantiles
+from adlens.operators.quantiles import ACCURACY, exact_quantiles
 
 METRIC_NAMES = (
     "fixed_ad_load",
@@ -149,18 +149,27 @@ def metric_summary(metrics: DataFrame, names=METRIC_NAMES, exact: bool = False,
                    probs=(0.25, 0.5, 0.75), labels=("q1", "median", "q3")) -> DataFrame:
     """One row per metric: mean, quartiles and the count of non-NULL values.
 
-    ``exact=False`` uses Spark's approximate percentile (rank error at most
-    ``n / 10000``); ``exact=True`` returns, for each p, the smallest value
-    with at least a fraction p of the values at or below it.
+    ``exact=False`` is one aggregation with Spark's approximate percentile
+    (rank error at most ``n / 10000``).  ``exact=True`` returns, for each p,
+    the smallest value with at least a fraction p of the values at or below
+    it; the long metric table is checkpointed once so the upstream work
+    (slate folds) runs a single time for the counts and all quantile passes.
     """
     long = _long_metrics(metrics, names).where(F.col("value").isNotNull())
-    base = long.groupBy("metric").agg(
-        F.avg("value").alias("mean"), F.count(F.lit(1)).alias("non_null")
-    )
-    q = exact_quantiles(long, "metric", "value", probs) if exact else approx_quantiles(long, "metric", "value", probs)
-    q = q.select("metric", *[F.col(f"p{i}").alias(lbl) for i, lbl in enumerate(labels)])
+    if exact:
+        long = long.checkpoint(eager=True)
+        base = long.groupBy("metric").agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("non_null"))
+        q = exact_quantiles(long, "metric", "value", probs, stored=True)
+        q = q.select("metric", *[F.col(f"p{i}").alias(lbl) for i, lbl in enumerate(labels)])
+        stats = base.join(q, "metric", "left")
+    else:
+        stats = long.groupBy("metric").agg(
+            F.avg("value").alias("mean"),
+            F.count(F.lit(1)).alias("non_null"),
+            F.percentile_approx("value", list(probs), ACCURACY).alias("_q"),
+        ).select("metric", "mean", "non_null", *[F.col("_q")[i].alias(lbl) for i, lbl in enumerate(labels)])
     all_metrics = metrics.sparkSession.createDataFrame([(n,) for n in names], "metric string")
-    out = all_metrics.join(F.broadcast(base), "metric", "left").join(F.broadcast(q), "metric", "left")
+    out = all_metrics.join(F.broadcast(stats), "metric", "left")
     return out.select(
         "metric",
         "mean",

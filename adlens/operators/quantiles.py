@@ -76,18 +76,22 @@ def _select_in_band(vals: DataFrame, per_p: DataFrame) -> DataFrame:
         "g", "pi", "q", (F.col("q").isNotNull() & (F.col("before") < F.col("rank"))).alias("ok"))
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs, accuracy: int = ACCURACY) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, probs, accuracy: int = ACCURACY,
+                    stored: bool = False) -> DataFrame:
     """``(group, p0, p1, ...)``: exact lower quantiles, one column per probability.
 
     Meant for a modest number of groups: the answers (one value per group
-    and probability) are gathered to build the result.
+    and probability) are gathered to build the result.  ``stored=True``
+    says ``df`` is already materialized (for example checkpointed), so it
+    is read as is.
     """
     probs = list(probs)
     spark = df.sparkSession
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     # Several passes may read the values: save them once to the shared
     # checkpoint folder so upstream work (such as slate folds) is not repeated.
-    vals = vals.checkpoint(eager=True)
+    if not stored:
+        vals = vals.checkpoint(eager=True)
     answers, todo = {}, None
     for margin in (3.0 / accuracy, 30.0 / accuracy, None):
         per_p = _bounds(vals, probs, margin, accuracy)

@@ -195,3 +195,22 @@ def test_cross_list_duplicates_counts(spark, parsed):
             if organic is not None:
                 assert row["shared_items"] == len(keys & {o["item_key"] for o in organic if o["item_key"] is not None})
 
+
+
+def test_approx_summary_rank_bound(spark, parsed):
+    base, _ = parsed
+    metrics = reports.slate_metrics_report(spark, base).collect()
+    approx = {r["metric"]: r for r in reports.metric_summary_approx(spark, base).collect()}
+    for name in M.METRIC_NAMES:
+        vals = sorted(r[name] for r in metrics if r[name] is not None)
+        row = approx[name]
+        assert row["non_null"] == len(vals)
+        if not vals:
+            continue
+        assert math.isclose(row["mean"], sum(vals) / len(vals), rel_tol=1e-9)
+        for label, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            target = math.ceil(p * len(vals))
+            ranks = [i + 1 for i, v in enumerate(vals) if v == row[label]]
+            assert ranks, (name, label)
+            tolerance = max(0.0001 * len(vals), 1)
+            assert min(abs(r - target) for r in ranks) <= tolerance, (name, label)
