@@ -96,22 +96,22 @@ def bid_view_proximity(bids: DataFrame, views: DataFrame, day, seconds: int = 60
     """Bid and sponsored category view pairs of one store at most ``seconds`` apart.
 
     A band join: both sides get a time bucket of width ``max(seconds, 1)``;
-    bids are repeated into the neighbouring buckets, so the join is an
-    equi-join on (store, bucket) followed by the exact gap test.  No store's
-    pairs are compared all-against-all, and a busy store is spread over its
-    time buckets.
+    views, far fewer than bids, are copied into the neighbouring buckets, so
+    the join is an equi-join on (store, bucket) followed by the exact gap
+    test.  No store's pairs are compared all-against-all, and a busy store
+    is spread over its time buckets.
     """
     width = max(int(seconds), 1)
     b = _bids_on(bids, day).select(
         "auction_id", "store_id", "occurred_at", epoch_seconds("occurred_at").alias("b_sec")
-    ).withColumn("bucket", F.explode(F.array(*[
-        F.floor(F.col("b_sec") / width) + d for d in (-1, 0, 1)
-    ])))
+    ).withColumn("bucket", F.floor(F.col("b_sec") / width))
     v = _views_on(views, day).where(
         F.col("is_sponsored") & (F.col("feature") == "category") & (F.col("currency") == "USD")
     ).select(
         "impression_id", "store_id", "received_at", epoch_seconds("received_at").alias("v_sec")
-    ).withColumn("bucket", F.floor(F.col("v_sec") / width))
+    ).withColumn("bucket", F.explode(F.array(*[
+        F.floor(F.col("v_sec") / width) + d for d in (-1, 0, 1)
+    ])))
     gap = F.col("v_sec") - F.col("b_sec")
     return b.join(v, ["store_id", "bucket"]).where(F.abs(gap) <= seconds).select(
         "auction_id", "impression_id", "store_id", "occurred_at", "received_at", gap.cast("bigint").alias("gap_seconds")
