@@ -121,7 +121,11 @@ class LogTables:
         return f"{self.base.rstrip('/')}/{table}.{self.fmt}"
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.path(table), table, self.fmt)
+        """The table under its declared schema; read (and checked) once per object."""
+        cache = self.__dict__.setdefault("_frames", {})
+        if table not in cache:
+            cache[table] = read_table(self.spark, self.path(table), table, self.fmt)
+        return cache[table]
 
     @property
     def bids(self) -> DataFrame:
