@@ -67,6 +67,32 @@ def _pair_outcomes(alpha, beta):
     ))
 
 
+def _monotone_signature(alpha, beta):
+    """Compact id of the comparison outcomes when only alpha varies.
+
+    With beta fixed, ``revenue + alpha * engagement`` never decreases in
+    alpha when engagement > 0 and never increases when engagement < 0 (also
+    in floating point), and other pairs do not depend on alpha.  So along the
+    grid the winning pairs of each sign only grow or only shrink, and the two
+    counts of wins identify the outcome pattern exactly.
+    """
+    up, down = F.lit(1 << 32).cast("long"), F.lit(1).cast("long")
+    return F.aggregate(
+        F.flatten(F.transform(
+            "ads",
+            lambda a: F.transform(
+                "organic",
+                lambda o: F.when(
+                    (a["revenue"] + alpha * a["engagement"]) > (beta * o["engagement"]),
+                    F.when(a["engagement"] > 0, up).when(a["engagement"] < 0, down).otherwise(F.lit(0).cast("long")),
+                ).otherwise(F.lit(0).cast("long")),
+            ),
+        )),
+        F.lit(0).cast("long"),
+        lambda acc, x: acc + x,
+    )
+
+
 def _grid_loads(parsed: DataFrame, alphas, beta, settings: BlendSettings, k: int) -> DataFrame:
     """One row per (request, alpha) with the blended metrics at that weight.
 
@@ -86,7 +112,10 @@ def _grid_loads(parsed: DataFrame, alphas, beta, settings: BlendSettings, k: int
             b = F.when(F.coalesce(b, F.lit(0.0)) == 0, a).otherwise(b)
         return b
 
-    patterns = F.transform(grid, lambda a: _pair_outcomes(a, beta_for(a)))
+    if beta is None:
+        patterns = F.transform(grid, lambda a: _pair_outcomes(a, beta_for(a)))
+    else:
+        patterns = F.transform(grid, lambda a: _monotone_signature(a, beta_for(a)))
     g = parsed.where(F.col("ads").isNotNull() & F.col("organic").isNotNull()).select(
         "ads", "organic",
         ad_load(fixed_slate_column(), k).alias("fixed_ad_load"),
