@@ -96,28 +96,24 @@ def link_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
                           (F.lit(100.0) * safe_ratio(F.col("linked"), F.col("shown"))).alias("link_pct"))
 
 
-# Views may arrive this late (plus client clock lag) and still count.
-LATENESS = "3 days"
-
-
 def daily_impressions_stream(views: DataFrame, stores: DataFrame, exposures: DataFrame, result_dir: str,
                              checkpoint: str, store_kind: str = "Retail", until_done: bool = True) -> StreamingQuery:
     """Maintain per-arm daily exposed impression counts as card views arrive.
 
     The stream joins the static store tags (broadcast after a size check)
-    and distinct exposures, then aggregates with a three-day event-time
-    watermark: state for a day is kept while its late views can still
-    arrive.  Each micro-batch's updated (arm, day) totals replace those rows
-    in a small result table, written as a new version per batch.
+    and distinct exposures, then keeps running counts per (arm, event date)
+    in the state store.  That state holds one row per arm and day, so it
+    stays small without a watermark, and a view counts in its event date
+    however late it arrives.  Each micro-batch's updated (arm, day) totals
+    replace those rows in a small result table, written as a new version
+    per batch.
     """
     kind = broadcast_if_small(stores.where(F.col("store_kind") == store_kind).select("store_id"))
     exp = distinct_exposures(exposures).where(F.col("consumer_id").isNotNull()).select(
         F.col("consumer_id").alias("exposed_id"), "arm", "first_exposure_at")
-    v = views.where(F.col("consumer_id").isNotNull()).withWatermark("event_at", LATENESS)
+    v = views.where(F.col("consumer_id").isNotNull())
     joined = v.join(kind, "store_id").join(exp, F.col("consumer_id").cast("decimal(38,0)") == F.col("exposed_id"))
-    counts = joined.where(F.col("event_at") >= F.col("first_exposure_at")).groupBy(
-        F.window("event_at", "1 day"), "arm", "event_date"
-    ).agg(
+    counts = joined.where(F.col("event_at") >= F.col("first_exposure_at")).groupBy("arm", "event_date").agg(
         F.count(F.lit(1)).alias("impressions"),
         F.count_if(F.coalesce(sponsored_product(), F.lit(False))).alias("sponsored_impressions"),
     ).select("arm", "event_date", "impressions", "sponsored_impressions")

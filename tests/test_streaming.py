@@ -46,9 +46,13 @@ def test_view_dedup_stream_restarts(spark, logs, scratch_dir):
                 want.select("impression_id", "received_at", "copies").collect())
 
 
-def test_daily_impressions_stream_restarts(spark, logs, scratch_dir):
+@pytest.mark.parametrize("late_first", [False, True])
+def test_daily_impressions_stream_restarts(spark, logs, scratch_dir, late_first):
     views = logs.views
     grouped, first, second = _waves(views, "received_at")
+    if late_first:
+        # Older views arrive after newer ones and must still count in their day.
+        first, second = second, first
     src = os.path.join(scratch_dir, "views")
     result, cp = os.path.join(scratch_dir, "result"), os.path.join(scratch_dir, "cp")
     _arrive(grouped, src, "_g", first)
