@@ -499,3 +499,74 @@ SELECT w.alpha, p.ad_request_id, NULL FROM p, w WHERE p.ads IS NULL OR p.organic
 
 
 BLENDED_SLATE_SQL = f"SELECT ad_request_id, slate FROM ({blended_slate_sql()})"
+
+
+def blended_slate_as_coded_sql(alpha: float = 20.0, beta: float = 20.0, max_ads: int = 3,
+                               min_organic: int = 2) -> str:
+    """DuckDB statement of the legacy-mode blend, one row per request.
+
+    The recursive state adds the forced-block flag, its organic counter and
+    a phase: 0 at the top of the loop, 2 inside a forced block, 1 right
+    after one (no key check before acting).  A beta of 0 means alpha.
+    """
+    beta = beta or alpha
+    entry_type = ("STRUCT(source VARCHAR, item_key VARCHAR, revenue DOUBLE, engagement DOUBLE, "
+                  '"index" INTEGER, position INTEGER)')
+    ad, org = "ads[i + 1]", "organic[j + 1]"
+    ad_entry = (f"{{'source': 'ad', 'item_key': {ad}.item_key, 'revenue': {ad}.revenue, "
+                f"'engagement': {ad}.engagement, 'index': i, 'position': {ad}.position}}")
+    org_entry = (f"{{'source': 'organic', 'item_key': {org}.item_key, 'revenue': 0.0, "
+                 f"'engagement': {org}.engagement, 'index': j, 'position': {org}.position}}")
+    wins = f"({ad}.revenue + {float(alpha)} * {ad}.engagement > {float(beta)} * {org}.engagement)"
+    act_on_heads = f"""CASE
+          WHEN i < len(ads) AND j < len(organic) THEN
+            CASE WHEN run >= {max_ads} THEN 9 WHEN {wins} IS NULL THEN 6 WHEN {wins} THEN 4 ELSE 5 END
+          WHEN i < len(ads) THEN CASE WHEN run >= {max_ads} THEN 1 ELSE 4 END
+          WHEN j < len(organic) THEN 10
+          ELSE 11 END"""
+    return f"""
+WITH RECURSIVE p AS ({PARSED_REQUESTS_SQL}),
+m AS (
+  SELECT ad_request_id, ads, organic, 0 AS i, 0 AS j, 0 AS run, 0 AS cnt, false AS forcing, 0 AS phase,
+         CAST([] AS VARCHAR[]) AS placed, CAST([] AS {entry_type}[]) AS out, false AS done, false AS bad
+  FROM p WHERE ads IS NOT NULL AND organic IS NOT NULL
+  UNION ALL
+  SELECT ad_request_id, ads, organic,
+    CASE WHEN act IN (2, 4) THEN i + 1 ELSE i END,
+    CASE WHEN act IN (3, 5, 7, 10) THEN j + 1 ELSE j END,
+    CASE WHEN act = 4 THEN run + 1 WHEN act = 5 AND run > 0 THEN 0 WHEN act = 9 THEN 0 ELSE run END,
+    CASE WHEN act = 5 THEN cnt + 1
+         WHEN act = 7 THEN CASE WHEN cnt + 1 >= {min_organic} THEN 0 ELSE cnt + 1 END
+         WHEN act = 8 THEN 0 ELSE cnt END,
+    CASE WHEN act = 5 THEN forcing OR run > 0
+         WHEN act = 7 THEN cnt + 1 < {min_organic}
+         WHEN act = 8 THEN false WHEN act = 9 THEN true ELSE forcing END,
+    CASE WHEN act IN (4, 5, 9, 10, 11) THEN 0
+         WHEN act = 7 THEN CASE WHEN cnt + 1 >= {min_organic} THEN 1 ELSE 2 END
+         WHEN act = 8 THEN 1 ELSE phase END,
+    CASE WHEN act = 4 THEN list_append(placed, coalesce({ad}.item_key, chr(0)))
+         WHEN act IN (5, 7) THEN list_append(placed, coalesce({org}.item_key, chr(0))) ELSE placed END,
+    CASE WHEN act = 4 THEN list_append(out, {ad_entry})
+         WHEN act IN (5, 7) THEN list_append(out, {org_entry}) ELSE out END,
+    act IN (1, 6),
+    act = 6
+  FROM (
+    SELECT *,
+      CASE
+        WHEN phase = 2 THEN CASE WHEN j < len(organic) THEN 7 ELSE 8 END
+        WHEN phase = 1 THEN {act_on_heads}
+        WHEN NOT (i < len(ads) OR j < len(organic)) THEN 1
+        WHEN i < len(ads) AND list_contains(placed, coalesce({ad}.item_key, chr(0))) THEN 2
+        WHEN j < len(organic) AND list_contains(placed, coalesce({org}.item_key, chr(0))) THEN 3
+        WHEN forcing THEN CASE WHEN j < len(organic) THEN 7 ELSE 8 END
+        ELSE {act_on_heads}
+      END AS act
+    FROM m WHERE NOT done)
+)
+SELECT ad_request_id, CASE WHEN bad THEN NULL ELSE out END AS slate FROM m WHERE done
+UNION ALL
+SELECT ad_request_id, NULL FROM p WHERE ads IS NULL OR organic IS NULL
+"""
+
+
+BLENDED_SLATE_AS_CODED_SQL = blended_slate_as_coded_sql()

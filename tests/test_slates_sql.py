@@ -14,6 +14,7 @@ CASES = {
     "cross_list_duplicates": V.CROSS_LIST_DUPLICATES_SQL,
     "served_page_metrics": SP.SERVED_PAGE_METRICS_SQL,
     "blended_slate_report": B.BLENDED_SLATE_SQL,
+    "blended_slate_as_coded": B.BLENDED_SLATE_AS_CODED_SQL,
     "slate_metrics_report": V.SLATE_METRICS_SQL,
     "metric_summary_exact": V.METRIC_SUMMARY_EXACT_SQL,
     "slot_histogram_report": V.SLOT_HISTOGRAM_SQL,
