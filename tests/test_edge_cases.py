@@ -184,3 +184,11 @@ def test_funnel_columns_are_pruned(spark, sf001):
     t = LogTables(spark, sf001)
     plan = _formatted_plan(R.placement_summary(t.funnel, DAY))
     assert "ReadSchema: struct<auction_id:string,placement:string,auction_at:timestamp>" in plan
+
+
+def test_approx_auction_count_close_to_exact(spark, sf001):
+    from adlens import reports
+
+    got = reports.approx_auction_count(spark, sf001).first()["approx_auctions"]
+    exact = reports.paid_auctions(spark, sf001).select("auction_id").where("auction_id IS NOT NULL").distinct().count()
+    assert abs(got - exact) <= 0.05 * exact
