@@ -4,7 +4,7 @@ import contextlib
 import datetime as dt
 import io
 
-from adlens import schemas
+from adlens import reports, schemas
 from adlens.config import BlendSettings
 from adlens.operators import experiments as X
 from adlens.operators import reconcile as R
@@ -187,8 +187,6 @@ def test_funnel_columns_are_pruned(spark, sf001):
 
 
 def test_approx_auction_count_close_to_exact(spark, sf001):
-    from adlens import reports
-
     got = reports.approx_auction_count(spark, sf001).first()["approx_auctions"]
     exact = reports.paid_auctions(spark, sf001).select("auction_id").where("auction_id IS NOT NULL").distinct().count()
     assert abs(got - exact) <= 0.05 * exact
