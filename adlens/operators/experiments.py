@@ -105,6 +105,30 @@ def exposed_impressions(views: DataFrame, stores: DataFrame, distinct_exp: DataF
     )
 
 
+def store_kind_impressions(views: DataFrame, stores: DataFrame, distinct_exp: DataFrame) -> DataFrame:
+    """Per arm and store kind: exposed card views and sponsored-product views.
+
+    A store counts once per distinct kind it is tagged with (repeated tag
+    rows collapse); views of stores without a kind are left out.  The store
+    dimension is broadcast after a size check, so a store holding a large
+    share of views causes no skewed shuffle.
+    """
+    kinds = stores.where(F.col("store_kind").isNotNull()).select("store_id", "store_kind").distinct()
+    exp = distinct_exp.where(F.col("consumer_id").isNotNull()).select(
+        F.col("consumer_id").alias("exposed_id"), "arm", "first_exposure_at"
+    )
+    v = views.where(F.col("consumer_id").isNotNull()).select(
+        "consumer_id", "store_id", "is_sponsored", "collection_type", "event_at"
+    )
+    joined = v.join(broadcast_if_small(kinds), "store_id").join(
+        exp, F.col("consumer_id").cast("decimal(38,0)") == F.col("exposed_id")
+    ).where(F.col("event_at") >= F.col("first_exposure_at"))
+    return joined.groupBy("arm", "store_kind").agg(
+        F.count(F.lit(1)).alias("impressions"),
+        F.count_if(F.coalesce(sponsored_product(), F.lit(False))).alias("sponsored_impressions"),
+    )
+
+
 def sponsored_product(is_sponsored="is_sponsored", collection_type="collection_type"):
     """Sponsored card that is not a sponsored-brand unit."""
     ct = F.col(collection_type)
@@ -363,3 +387,14 @@ SELECT metric, value,
        CASE WHEN value > 0 THEN 'Higher in Treatment' WHEN value <= 0 THEN 'Lower in Treatment' END AS direction
 FROM v
 """
+
+STORE_KIND_IMPRESSIONS_SQL = """
+SELECT e.arm, s.store_kind, count(*) AS impressions,
+       count(*) FILTER (WHERE v.is_sponsored AND (v.collection_type IS NULL OR v.collection_type <> 'sponsored_brand'))
+         AS sponsored_impressions
+FROM card_views v
+JOIN (SELECT DISTINCT store_id, store_kind FROM store_tags WHERE store_kind IS NOT NULL) s ON s.store_id = v.store_id
+JOIN (""" + DISTINCT_EXPOSURES_SQL + """) e ON e.consumer_id = CAST(v.consumer_id AS DECIMAL(38,0))
+WHERE v.event_at >= e.first_exposure_at
+GROUP BY e.arm, s.store_kind
+"""

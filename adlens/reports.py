@@ -260,6 +260,12 @@ def mean_daily_lift(spark, base):
     return X.mean_daily_lift(daily_lift(spark, base))
 
 
+def store_kind_impressions(spark, base):
+    """Per arm and store kind: exposed card views and sponsored-product views."""
+    t = _t(spark, base)
+    return X.store_kind_impressions(t.views, t.stores, X.distinct_exposures(t.exposures))
+
+
 def experiment_impression_readout(spark, base):
     """Treatment-versus-control change in impressions and sponsored share."""
     return XP.experiment_impression_readout(_t(spark, base), run_dir(spark, "impression_readout_csv"))

@@ -32,6 +32,7 @@ CASES = {
     "daily_lift": X.DAILY_LIFT_SQL,
     "mean_daily_lift": X.MEAN_DAILY_LIFT_SQL,
     "experiment_impression_readout": X.EXPERIMENT_IMPRESSION_READOUT_SQL,
+    "store_kind_impressions": X.STORE_KIND_IMPRESSIONS_SQL,
 }
 
 
