@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from adlens.llm.labelled import fold, labelled_texts
 from adlens.llm.words import groups
 
-SAMPLE = 20_000  # labelled documents to learn from, at most
-STEMS = (4, 5, 6)  # lengths of the word beginnings that a lexicon entry may have
+SAMPLE = 15_000  # labelled documents to learn from, at most
+STEMS = range(4, 9)  # lengths of word beginnings that may be entries
 MOST_ENTRIES = 20_000
 DOUBT = math.log(1000)  # evidence needed beyond what chance gives the best of all stems
 
@@ -35,6 +35,13 @@ REPORTS = {"said", "says", "wrote", "writes", "called", "quoted", "sagte", "schr
 
 WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_ENDS = re.compile(r"[.!?;\n]+")
+
+
+def entries(word: str) -> list[str]:
+    """The lexicon entries that fit a word: itself, and its beginnings, marked with a hyphen."""
+    return [word, *[word[:k] + "-" for k in STEMS if k < len(word)]]
+
+
 OPEN, TARGETED, NEGATED, REPORTED = range(4)
 KINDS = [f"{part} {state}" for part in ("insult", "threat") for state in ("open", "targeted", "negated", "reported")]
 
@@ -42,17 +49,17 @@ KINDS = [f"{part} {state}" for part in ("insult", "threat") for state in ("open"
 class Grammar:
     """The composed transducers with their weights.
 
-    ``lexicon`` maps word beginnings to the log-odds that a text with such a
-    word is toxic; ``kinds`` holds a constant and a weight for each of ``KINDS``.
+    ``lexicon`` maps words and word beginnings to the log-odds that a text with
+    such a word is toxic; ``kinds`` holds a constant and a weight for each of ``KINDS``.
     """
 
     def __init__(self, lexicon: dict[str, float], kinds: np.ndarray | None = None):
         self.lexicon, self.kinds = lexicon, kinds
-        self.openers = {s[:4] for s in lexicon} | {t[:4] for t in THREATS}
+        self.openers = {s.rstrip("-")[:4] for s in lexicon} | {t[:4] for t in THREATS}
 
     def part(self, word: str) -> tuple[str, float]:
         """First transducer: the part of a word in a clause, and its weight."""
-        weight = max([self.lexicon.get(word[:k], 0.0) for k in STEMS])
+        weight = max([self.lexicon.get(e, 0.0) for e in entries(word)]) if word[:4] in self.openers else 0.0
         if weight:
             return "insult", weight
         if word in THREATS:
@@ -78,23 +85,24 @@ class Grammar:
                 found[4 * (part == "threat") + state] += weight
 
     def read(self, text: str | None) -> np.ndarray:
-        """Damped weight of the matches of each kind in a whole text."""
+        """Weight of the matches of each kind in a whole text for every hundred words, damped."""
         found = np.zeros(len(KINDS))
         text = (text or "").lower()
-        if not self.openers.isdisjoint([w[:4] for w in WORDS.findall(text)]):
+        words = WORDS.findall(text)
+        if not self.openers.isdisjoint([w[:4] for w in words]):
             for clause in CLAUSE_ENDS.split(text):
                 self.matches(clause, found)
-        return np.log1p(found)
+        return np.log1p(100 * found / (len(words) + 20))
 
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.kinds[0] + float(self.kinds[1:] @ self.read(text))))))
 
 
 def learn_lexicon(texts: DataFrame) -> dict[str, float]:
-    """Word beginnings that mark toxic texts, from rows (``text``, ``label``).
+    """Words and word beginnings that mark toxic texts, from rows (``text``, ``label``).
 
     An entry's share of toxic texts must exceed the overall share by more than
-    chance explains, given how many beginnings are tried.
+    chance explains, given how many entries are tried.
     """
 
     def count(batches):
@@ -102,7 +110,7 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = set(WORDS.findall((text or "").lower()))
-                seen[label].update({w[:k] for w in words for k in STEMS} | {""})
+                seen[label].update({e for w in words for e in entries(w)} | {""})
         stems = list(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array([seen[1][s] for s in stems], pa.int64()), pa.array([seen[0][s] for s in stems], pa.int64())], ["stem", "toxic", "clean"])
 
@@ -116,10 +124,10 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     n, share = F.col("toxic") + F.col("clean"), (F.col("toxic") - 0.25) / (F.col("toxic") + F.col("clean"))
     evidence = n * (share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base)))
     weight = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)) - math.log(base / (1 - base))
-    entries = counts.where((F.col("stem") != "") & (share > 0.5) & (evidence > math.log(tried + 1) + DOUBT)).select("stem", weight.alias("weight"))
-    entries = {r.stem: r.weight for r in entries.orderBy(F.desc("weight"), "stem").limit(MOST_ENTRIES).collect()}
+    chosen = counts.where((F.col("stem") != "") & (share > 0.6) & (evidence > math.log(tried + 1) + DOUBT)).select("stem", weight.alias("weight"))
+    found = {r.stem: r.weight for r in chosen.orderBy(F.desc("weight"), "stem").limit(MOST_ENTRIES).collect()}
     counts.unpersist()
-    return entries
+    return found
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> np.ndarray:
