@@ -26,7 +26,9 @@ SHUFFLE_ROUNDS = 16
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents of one source are ordered within groups of about this many, so that
 # no task has to see a whole source.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 5_000
+# Block draws that one task makes.
+TASK_DRAWS = 200_000
 
 
 def word_count(text: Column) -> Column:
@@ -88,8 +90,9 @@ def draw_blocks(targets: DataFrame, block: int = BLOCK_WORDS, seed: int = 7, sha
     draws = F.least(F.col("blocks"), F.ceil(F.col("wanted") / block) + 1)
     chunk = 1 << 14
     draws = passes.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((draws - 1) / chunk).cast("long")))).withColumn("draws", draws)
-    # Spread the chunks of large sources before they unfold.
-    draws = draws.repartition("source_key", "pass", "chunk")
+    # A few rows unfold to very many, so they are spread first, by the number of draws to come.
+    words = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
+    draws = draws.repartition(int(words / block / TASK_DRAWS) + 1, "source_key", "pass", "chunk")
     draws = draws.withColumn("draw", F.explode(F.sequence(F.col("chunk") * chunk, F.least(F.col("draws"), (F.col("chunk") + 1) * chunk) - 1)))
     start = F.col("draw") * block - F.when(F.col("draw") > F.col("short_at"), F.col("gap")).otherwise(0)
     length = block - F.when(F.col("draw") == F.col("short_at"), F.col("gap")).otherwise(0)
@@ -131,7 +134,7 @@ def mix_documents(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = 7, weig
     placed = saved(placed, "mix-places")
 
     spans = placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))))
-    spans = spans.join(draw_blocks(targets, block, seed), ["source_key", "block"])
+    spans = spans.join(draw_blocks(targets, block, seed).hint("merge"), ["source_key", "block"])
     first = F.greatest(F.col("start"), F.col("block") * block)
     last = F.least(F.col("start") + F.col("size"), F.col("block") * block + F.col("words"))
     spans = spans.select("row_key", "copy", "pass", (first - F.col("start")).alias("first"), (last - first).alias("words"), "shard").where("words > 0")
