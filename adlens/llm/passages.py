@@ -5,7 +5,7 @@ hashing every run of every document, only short runs (anchors) that begin at
 certain places are compared: places whose number modulo 31 is in a difference
 cover.  Whatever the places of a shared window in its two documents, some offset
 puts both at covered places, so the documents share an anchor inside it.  Shared
-anchors are then extended: every window around one is hashed whole, with 128
+anchors are then extended: every window around one is hashed whole, with 96
 bits, and given up by all documents but the one with the smallest id.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,10 +54,10 @@ def _pack_anchors(batches):
 
 
 def _open_anchors(batches):
-    """Rows (anchor, text, known to be shared).
+    """Rows (meeting place, document, anchor if it is known to be shared).
 
     Texts of one batch are compared at once; only one of those that share an
-    anchor goes on under the anchor's own key, so a passage that very many
+    anchor goes on under the anchor's own value, so a passage that very many
     documents hold makes no large group.
     """
     for batch in batches:
@@ -68,16 +69,18 @@ def _open_anchors(batches):
         again = np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)]
         shared = again | np.concatenate([again[1:], [False]])[: len(hashes)]
         meet = np.where(again, mix(hashes + owner.view(np.uint64)), hashes)
-        yield pa.RecordBatch.from_arrays([_signed(meet), _signed(hashes), pa.array(owner), pa.array(shared)], ["meet", "anchor", "text_id", "shared"])
+        yield pa.RecordBatch.from_arrays([_signed(meet), pa.array(owner), pa.array(hashes.view(np.int64), mask=~shared)], ["meet", "first", "shared"])
 
 
 def _open_windows(batches):
     """Rows (window, document, start, given up) of all windows around shared anchors, compared within the batch like anchors."""
     for batch in batches:
-        for a, b in groups(batch.column(2)):
+        # Copies of the text under other ids are left out here, not by a join condition that would deal the texts anew.
+        batch = batch.filter(pc.equal(batch.column(1), batch.column(5)))
+        for a, b in groups(batch.column(3)):
             part = batch.slice(a, b - a)
-            words, at, places, hashes = _anchors(part.column(2))
-            wanted = np.unique(part.column(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+            words, at, places, hashes = _anchors(part.column(3))
+            wanted = np.unique(part.column(4).flatten().to_numpy(zero_copy_only=False).view(np.uint64))
             places = places[np.isin(hashes, wanted)]
             # A window holds an anchor if it starts at most PERIOD - 1 words before it.
             near = np.zeros(len(words) + 1, np.int64)
@@ -99,13 +102,13 @@ def _open_windows(batches):
             yield pa.RecordBatch.from_arrays(
                 [
                     _signed(np.where(given_up, mix(one + starts.astype(np.uint64) + mix(rank.view(np.uint64))), one)),
-                    _signed(two),
-                    part.column(0).take(pa.array(owner)),
+                    pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                     pa.array(rank),
+                    part.column(2).take(pa.array(owner)),
                     pa.array((starts - at[owner]).astype(np.int32)),
                     pa.array(given_up),
                 ],
-                ["one", "two", "text_id", "rank", "start", "given_up"],
+                ["one", "two", "rank", "nth", "start", "given_up"],
             )
 
 
@@ -143,20 +146,23 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     # Equal texts are one; the smallest id stands for them.
     packed = keyed.select("text_key", "rank", "text").mapInArrow(_pack_anchors, "text_key binary, rank long, anchors binary")
-    texts = saved(packed.groupBy("text_key").agg(F.min("rank").alias("first"), F.first("anchors").alias("anchors")).withColumn("text_id", F.xxhash64("text_key")), "anchors")
+    texts = saved(packed.groupBy("text_key").agg(F.min("rank").alias("first"), F.first("anchors").alias("anchors")), "anchors")
 
     met = Window.partitionBy("meet")
-    anchors = texts.select("text_id", "anchors").where(F.length("anchors") > 0).mapInArrow(_open_anchors, "meet long, anchor long, text_id long, shared boolean")
-    anchors = anchors.withColumn("others", F.min("text_id").over(met) != F.max("text_id").over(met)).where("shared or others")
-    anchors = anchors.groupBy("text_id").agg(F.collect_set("anchor").alias("wanted"))
-    wanted = texts.join(anchors, "text_id").select("text_key", "text_id", "first", "wanted")
-
-    around = keyed.join(wanted, "text_key").where("rank = first").select("text_id", "rank", "text", "wanted")
-    windows = around.mapInArrow(_open_windows, "one long, two long, text_id long, rank long, start int, given_up boolean")
+    anchors = texts.select("first", "anchors").where(F.length("anchors") > 0).mapInArrow(_open_anchors, "meet long, first long, shared long")
+    anchors = anchors.withColumn("others", F.min("first").over(met) != F.max("first").over(met)).where("shared is not null or others")
+    anchors = anchors.groupBy("first").agg(F.collect_set(F.coalesce("shared", "meet")).alias("wanted"))
+    # Rows may share an id and yet differ in their texts, which are then numbered.
+    names = texts.select("text_key", "first").withColumn("nth", F.row_number().over(Window.partitionBy("first").orderBy("text_key")))
+    wanted = names.join(anchors, "first")
+
+    # Both joins take the same columns of the texts, so that these are shuffled once.
+    around = keyed.join(wanted, "text_key").select("document", "rank", "nth", "text", "wanted", "first")
+    windows = around.mapInArrow(_open_windows, "one long, two int, rank long, nth int, start int, given_up boolean")
     windows = windows.withColumn("smallest", F.min("rank").over(Window.partitionBy("one", "two"))).where("given_up or rank > smallest")
-    starts = windows.groupBy("text_id", F.col("rank").alias("first")).agg(F.collect_set("start").alias("starts"))
+    starts = windows.groupBy(F.col("rank").alias("first"), "nth").agg(F.collect_set("start").alias("starts"))
 
-    decided = texts.select("text_key", "text_id", "first").join(starts, ["text_id", "first"], "left").select("text_key", "first", "starts")
+    decided = names.join(starts, ["first", "nth"], "left").select("text_key", "first", "starts")
     judged = keyed.join(decided, "text_key").select("document", "text", (F.col("rank") == F.col("first")).alias("is_first"), "starts")
     schema = judged.schema["document"].dataType.simpleString()
     return judged.mapInArrow(_cut, f"document {schema}, n_words long, n_removed long, kept_words string")
