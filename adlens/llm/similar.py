@@ -25,7 +25,8 @@ from adlens.llm.components import components
 from adlens.llm.tables import saved
 from adlens.llm.words import groups, sequence_hashes, word_hashes
 
-SHARED = 4  # rare shingles that alike documents must share before they are looked at
+SHARED = 4  # rare shingles that alike documents must share before they are looked at, at least
+SHARED_PART = 20  # and at least one in so many of all
 SAMPLED_DOCS = 2000
 COMMON_DOCS = 8  # shingles in so many of the sampled documents are looked up last
 
@@ -48,6 +49,13 @@ def _needed(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100)
 
 
+def _shared(n, percent: int):
+    """Rare shingles that a set of ``n`` is indexed with beyond those that it needn't share; works on columns and numbers."""
+    least, greatest, up = (F.least, F.greatest, lambda x: _needed(x, percent)) if isinstance(n, Column) else (min, max, lambda x: -(-x * percent // 100))
+    part = F.floor(n / SHARED_PART) if isinstance(n, Column) else n // SHARED_PART
+    return least(up(n), greatest(F.lit(SHARED) if isinstance(n, Column) else SHARED, part))
+
+
 def _common_shingles(docs: DataFrame, words_each: int) -> np.ndarray:
     """Shingles of a fixed number of documents that recur in many of them.
 
@@ -86,15 +94,21 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
         for batch in batches:
             for a, b in groups(batch.column(1)):
                 part, sizes, keys, rare = batch.slice(a, b - a), [], [], []
-                for found in shingle_sets(part.column(1), words_each):
+                sets = shingle_sets(part.column(1), words_each)
+                every = np.concatenate([np.zeros(0, np.uint64), *sets])
+                place = np.minimum(np.searchsorted(common.value, every), max(len(common.value) - 1, 0))
+                is_common = common.value[place] == every if len(common.value) else np.zeros(len(every), bool)
+                at = 0
+                for found in sets:
                     n = len(found)
+                    often = is_common[at : at + n]
+                    at += n
                     sizes.append(n)
                     keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
                     needed = -(-n * percent // 100)
-                    often = np.isin(found, common.value)
                     ordered = np.concatenate([found[~often], found[often]])
                     # The smallest set that can have a partner other than its equal: n / (n + 1) is enough.
-                    rare.append(ordered[: n - needed + min(SHARED, needed)].view(np.int64) if 100 * n >= percent * (n + 1) else np.zeros(0, np.int64))
+                    rare.append(ordered[: n - needed + _shared(n, percent)].view(np.int64) if 100 * n >= percent * (n + 1) else np.zeros(0, np.int64))
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists], ["doc_id", "row_key", "n", "set_key", "rare"])
 
@@ -103,16 +117,21 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     # Equal sets are one node.
     nodes = rows.where("n > 0").groupBy("node", "set_key").agg(F.min(last).alias("first"), F.first("n").alias("n"), F.first("rare").alias("rare"))
 
-    # The index of rare shingles, without those that only one node has.
+    # The index of rare shingles, without those that only one node has, and
+    # without nodes that then have fewer than any partner would share.
     token = Window.partitionBy("token")
-    index = nodes.select("node", "n", F.explode("rare").alias("token")).withColumns({"holders": F.count("*").over(token), "lead": F.min("node").over(token)})
+    index = nodes.select("node", F.explode("rare").alias("token")).withColumns({"holders": F.count("*").over(token), "lead": F.min("node").over(token)})
     index = saved(index.where("holders > 1").drop("holders"), "shared-shingles")
+    # The smallest partner is the one that must share the fewest.
+    fewest = _shared(_needed(F.col("n"), percent), percent)
+    sizes = nodes.select("node", "n")
     # A node's group is named by the node that leads most of its rare shingles.
-    leads = index.groupBy("node", "lead").count().groupBy("node").agg(F.max_by("lead", F.struct("count", "lead")).alias("own"))
+    leads = index.groupBy("node", "lead").count().groupBy("node").agg(F.max_by("lead", F.struct("count", "lead")).alias("own"), F.sum("count").alias("all"))
+    leads = leads.join(sizes, "node").where(F.col("all") >= fewest).drop("all")
     index = saved(index.drop("lead").join(leads, "node"), "grouped-shingles")
     matrix = index.groupBy("token", F.col("own").alias("other")).agg(F.count("*").alias("members"))
     seen = index.join(matrix, "token").where("other != own or members > 1").groupBy("node", "n", "own", "other").agg(F.count("*").alias("shared"))
-    visits = saved(seen.where(F.col("shared") >= F.least(F.lit(SHARED), _needed(F.col("n"), percent))).drop("shared"), "group-visits")
+    visits = saved(seen.where(F.col("shared") >= fewest).drop("shared"), "group-visits")
 
     # Whole sets of the nodes that are left, and the matrix over them.
     left = visits.select("node", "own").distinct().join(nodes.select("node", "first"), "node").select("node", "own", F.col("first").alias("doc_id"))
