@@ -18,6 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from adlens.llm.words import groups, sequence_hashes, word_hashes
 SHARED = 4  # rare shingles that alike documents must share before they are looked at, at least
 SHARED_PART = 20  # and at least one in so many of all
 SAMPLED_DOCS = 2000
+BLOCK_SETS = 64  # sets that are compared with as many others at once
 COMMON_DOCS = 8  # shingles in so many of the sampled documents are looked up last
 
 
@@ -168,15 +170,28 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     lone = opened.join(typical.select("other"), "other", "left_anti").select("other").distinct().join(sets.groupBy(F.col("own").alias("other")).agg(F.max_by("node", F.struct("n", "node")).alias("b")), "other")
     first_links = saved(linked(opened.select(F.col("node").alias("a"), "other").join(typical.union(lone.select("other", "b")), "other").where("a != b")), "first-links")
 
+    # What is left are links between members of different components.  The two
+    # sides of every pair of groups are cut into blocks, each of one large
+    # component or of several small ones, and blocks are compared as wholes.
     labels = components(first_links)
-    label = lambda df: df.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    asking = label(opened.select("node", "n", "own", "other")).withColumnsRenamed({"component": "from", "node": "a", "n": "size_a"})
-    # A partner must find the asking node's group worth opening, too.
-    members = saved(label(opened.select("node", "n", F.col("own").alias("other"), F.col("other").alias("back"))), "group-members")
-    parts = members.select("other", "back", "component").distinct()
-    pairs = asking.join(parts, (asking["other"] == parts["other"]) & (asking["own"] == parts["back"]) & (asking["from"] != parts["component"])).select("a", "size_a", parts["other"], "back", "component")
-    pairs = pairs.join(members, ["other", "back", "component"]).where((F.col("a") < F.col("node")) & (F.col("size_a") * 100 >= percent * F.col("n")) & (F.col("n") * 100 >= percent * F.col("size_a")))
-    links = first_links.union(linked(pairs.select("a", F.col("node").alias("b"))))
+    sides = opened.select("node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side"))
+    sides = saved(sides.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "group-members")
+    pair = ["low", "high"]
+    mixed = sides.groupBy(pair).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select(pair)
+    sides = sides.join(mixed, pair, "left_semi")
+    parts = sides.groupBy(*pair, "side", "component").agg(F.count("*").alias("members"))
+    small = parts.groupBy(*pair, "side").agg(F.sum(F.when(F.col("members") <= BLOCK_SETS, F.col("members")).otherwise(0)).alias("rest"))
+    parts = parts.join(small, [*pair, "side"])
+    large = F.col("members") > BLOCK_SETS
+    key = F.when(large, F.xxhash64("node")).otherwise(F.xxhash64("component"))
+    block = F.pmod(key, F.ceil(F.when(large, F.col("members")).otherwise(F.col("rest")) / BLOCK_SETS))
+    blocks = sides.join(parts, [*pair, "side", "component"]).withColumns({"whole": F.when(large, F.col("component")), "block": block})
+    blocks = blocks.join(sets.select("node", "shingles"), "node").groupBy(*pair, "side", "whole", "block").agg(F.collect_list(F.struct("node", "component", "shingles")).alias("sets"))
+    blocks = saved(blocks.withColumn("name", F.xxhash64("side", "whole", "block")), "set-blocks")
+    other = blocks.select(*pair, F.col("side").alias("side_b"), F.col("whole").alias("whole_b"), F.col("name").alias("name_b"), F.col("sets").alias("sets_b"))
+    facing = F.when(F.col("low") == F.col("high"), F.col("name") <= F.col("name_b")).otherwise(~F.col("side") & F.col("side_b"))
+    compared = blocks.join(other, pair).where(facing & ~F.coalesce(F.col("whole") == F.col("whole_b"), F.lit(False))).select("sets", "sets_b")
+    links = first_links.union(compared.mapInArrow(lambda batches: _compare_blocks(batches, percent), "a long, b long"))
 
     labels = components(links)
     named = nodes.select("node", "first").join(labels, "node")
@@ -187,6 +202,32 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     return result.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("component_id") < (1 << 63) - 1, F.col("component_id")).alias("component_id"), "row_key", "group_key")
 
 
+def _compare_blocks(batches, percent: int):
+    """One link for every two components of a pair of blocks that have any."""
+    for batch in batches:
+        for one, two in zip(batch.column(0), batch.column(1)):
+            (nodes, parts, tokens, at), (nodes_b, parts_b, tokens_b, at_b) = _unpacked(one.values), _unpacked(two.values)
+            every, place = np.unique(np.concatenate([tokens, tokens_b]), return_inverse=True)
+            place, place_b = place[: len(tokens)], place[len(tokens) :]
+            found = {}
+            for i in range(len(nodes)):
+                held = np.zeros(len(every), np.int64)
+                held[place[at[i] : at[i + 1]]] = 1
+                common = np.add.reduceat(held[place_b], at_b[:-1])
+                alike = common * 100 >= percent * (at[i + 1] - at[i] + np.diff(at_b) - common)
+                for j in np.flatnonzero(alike & (parts_b != parts[i])):
+                    found.setdefault((parts[i], parts_b[j]), (nodes[i], nodes_b[j]))
+            a, b = zip(*found.values()) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _unpacked(sets: pa.StructArray):
+    """Nodes, components, all shingles and the offsets of the sets in a block."""
+    nodes, parts, shingles = sets.flatten()
+    sizes = pa.compute.list_value_length(shingles).to_numpy(zero_copy_only=False)
+    return nodes.to_numpy(zero_copy_only=False), parts.to_numpy(zero_copy_only=False), shingles.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
 def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
