@@ -51,7 +51,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, sampled: int = SAMPLED_
     keyed = saved(keyed, "shard-keys")
     total = keyed.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     ranges = shards * per_shard
-    edges = [float("-inf"), *_splitters(keyed, total, ranges, sampled), float("inf")]
+    edges = [float("-inf"), *(_splitters(keyed, total, ranges, sampled) or [0.0]), float("inf")]
     share = max(total / ranges, 1)
 
     placed = Bucketizer(splits=edges, inputCol="key", outputCol="range").transform(keyed).withColumn("range", F.col("range").cast("int"))

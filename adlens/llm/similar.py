@@ -130,6 +130,9 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     # A node's group is named by the node that leads most of its rare shingles.
     leads = index.groupBy("node", "lead").count().groupBy("node").agg(F.max_by("lead", F.struct("count", "lead")).alias("own"), F.sum("count").alias("all"))
     leads = leads.join(sizes, "node").where(F.col("all") >= fewest).drop("all")
+    # Groups whose leader belongs to another group join that one.
+    leads = saved(leads, "group-leads")
+    leads = leads.join(leads.select(F.col("node").alias("own"), F.col("own").alias("above")), "own", "left").select("node", "n", F.coalesce("above", "own").alias("own"))
     index = saved(index.drop("lead").join(leads, "node"), "grouped-shingles")
     matrix = index.groupBy("token", F.col("own").alias("other")).agg(F.count("*").alias("members"))
     seen = index.join(matrix, "token").where("other != own or members > 1").groupBy("node", "n", "own", "other").agg(F.count("*").alias("shared"))

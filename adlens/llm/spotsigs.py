@@ -120,7 +120,7 @@ def _in_order(docs: DataFrame) -> DataFrame:
     buckets = min(MOST_BUCKETS, ids.count() // BUCKET_ROWS + 1)
     edges = sorted(set(ids.approxQuantile("place", [i / buckets for i in range(1, buckets)], 0.2 / buckets))) if buckets > 1 else []
     docs = docs.withColumn("place", (-F.col("doc_id")).cast("double"))
-    docs = Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="place", outputCol="bucket", handleInvalid="keep").transform(docs).drop("place")
+    docs = Bucketizer(splits=[float("-inf"), *(edges or [0.0]), float("inf")], inputCol="place", outputCol="bucket", handleInvalid="keep").transform(docs).drop("place").withColumn("bucket", F.coalesce("bucket", F.lit(float(buckets + 1))))
     first = docs.groupBy("bucket").agg(F.min(F.struct((-F.col("doc_id")).alias("place"), "tie")).alias("first")).orderBy("bucket").collect()
     before = [(r.bucket, None if r["first"].place is None else -r["first"].place, r["first"].tie, first[i - 1].bucket) for i, r in enumerate(first)]
     before = docs.sparkSession.createDataFrame(before, "bucket double, first_id long, tie long, also double").withColumnRenamed("tie", "first_tie")
