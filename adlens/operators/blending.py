@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
 
 from adlens.config import BlendSettings
-from adlens.operators.joins import spread
 from adlens.schemas import ORGANIC_ENTRY, SLATE, SLATE_ENTRY, STORED_AD_ENTRY
 
 AD, ORGANIC = "ad", "organic"
@@ -62,10 +61,8 @@ def parse_request_lists(df: DataFrame) -> DataFrame:
     """Typed ad and organic lists from the JSON-text columns of stored requests.
 
     White space between elements is ignored; item-key text is kept exactly.
-    Requests are spread over the cluster's cores first when the input has
-    fewer splits, because the slate folds downstream are CPU-bound per row.
     """
-    return spread(df).select(
+    return df.select(
         "ad_request_id",
         "day",
         "ranking_id",

@@ -16,11 +16,11 @@ from adlens.operators.blending import (
 from adlens.operators.metrics import ad_load, slate_metrics_columns, slate_scores
 
 
-def with_slates(parsed: DataFrame, settings: BlendSettings = BlendSettings(), k: int | None = None) -> DataFrame:
-    """Add ``fixed_slate`` and ``blended_slate``; with ``k`` the blend stops after k entries."""
+def with_slates(parsed: DataFrame, settings: BlendSettings = BlendSettings()) -> DataFrame:
+    """Add ``fixed_slate`` and ``blended_slate``."""
     return parsed.withColumns({
         "fixed_slate": fixed_slate_column(),
-        "blended_slate": blend_column(settings=settings, max_slots=k),
+        "blended_slate": blend_column(settings=settings),
     })
 
 
@@ -28,9 +28,10 @@ def request_slate_metrics(parsed: DataFrame, settings: BlendSettings = BlendSett
                           keep=("ad_request_id",)) -> DataFrame:
     """Per request: ad load, engagement and revenue of the served and the blended slate.
 
-    The blend only needs its first k entries here, so it stops there.
+    The whole blend is made, because a missing score voids the slate wherever
+    it has to be compared.
     """
-    return with_slates(parsed, settings, k).select(*keep, *slate_metrics_columns("fixed_slate", "blended_slate", k))
+    return with_slates(parsed, settings).select(*keep, *slate_metrics_columns("fixed_slate", "blended_slate", k))
 
 
 def cross_list_duplicates(parsed: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def _grid_loads(parsed: DataFrame, alphas, beta, settings: BlendSettings, k: int
     ))
 
     def metrics_at(a):
-        slate = blend_column(settings=settings, max_slots=k, alpha=a, beta=beta_for(a))
+        slate = blend_column(settings=settings, alpha=a, beta=beta_for(a))
         return slate_scores(slate, k, prefix="blended_")
 
     g = g.withColumn("per_pattern", F.transform("reps", metrics_at))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from adlens.config import BLEND_ARMS
 from adlens.functions.columns import day_range_filter, safe_ratio, utc_date
-from adlens.operators.joins import broadcast_if_small
 
 
 def paid_auctions(funnel: DataFrame, start, end) -> DataFrame:
@@ -97,7 +96,7 @@ def exposed_impressions(views: DataFrame, stores: DataFrame, distinct_exp: DataF
     v = views.where(F.col("consumer_id").isNotNull()).select(
         "impression_id", "consumer_id", "store_id", "is_sponsored", "collection_type", "event_at", "event_date"
     )
-    joined = v.join(broadcast_if_small(kind), "store_id").join(
+    joined = v.join(kind, "store_id").join(
         exp, F.col("consumer_id").cast("decimal(38,0)") == F.col("exposed_id")
     )
     return joined.where(F.col("event_at") >= F.col("first_exposure_at")).select(
@@ -120,7 +119,7 @@ def store_kind_impressions(views: DataFrame, stores: DataFrame, distinct_exp: Da
     v = views.where(F.col("consumer_id").isNotNull()).select(
         "consumer_id", "store_id", "is_sponsored", "collection_type", "event_at"
     )
-    joined = v.join(broadcast_if_small(kinds), "store_id").join(
+    joined = v.join(kinds, "store_id").join(
         exp, F.col("consumer_id").cast("decimal(38,0)") == F.col("exposed_id")
     ).where(F.col("event_at") >= F.col("first_exposure_at"))
     return joined.groupBy("arm", "store_kind").agg(

@@ -97,6 +97,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs, accuracy: int
         per_p = _bounds(vals, probs, margin, accuracy)
         if todo is not None:
             per_p = per_p.join(F.broadcast(todo), ["g", "pi"], "left_semi")
+        # The bounds are taken once: a sketch merged anew may give others.
+        per_p = spark.createDataFrame(per_p.collect(), per_p.schema)
         rows = _select_in_band(vals, per_p).collect()
         for r in rows:
             if r["ok"] or margin is None:

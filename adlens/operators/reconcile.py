@@ -53,7 +53,7 @@ def priced_bid_summary(bids: DataFrame, day) -> DataFrame:
     """Per status, priced bids only: rows, unrounded mean price, distinct stores."""
     return _bids_on(bids, day).where(F.col("bid_price").isNotNull()).groupBy("bid_status").agg(
         F.count(F.lit(1)).alias("bids"),
-        F.avg("bid_price").cast("double").alias("avg_price"),
+        (F.sum("bid_price").cast("double") / F.count("bid_price")).alias("avg_price"),
         F.count_distinct("store_id").alias("stores"),
     )
 

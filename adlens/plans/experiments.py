@@ -17,7 +17,8 @@ def exposed_auction_pairs(tables: LogTables, start, end, arms=BLEND_ARMS) -> Dat
 
 def experiment_request_readout(tables: LogTables, start, end, csv_path: str, arms=BLEND_ARMS) -> DataFrame:
     """Distinct exposed paid auctions per arm and day, exported as CSV ordered by day and arm."""
-    daily = X.daily_requests(exposed_auction_pairs(tables, start, end, arms))
+    # The daily table is small; saving it lets the export and the result share it.
+    daily = X.daily_requests(exposed_auction_pairs(tables, start, end, arms)).checkpoint(eager=True)
     export_csv(daily, csv_path, order_by=("day", "arm"))
     return daily
 

@@ -59,7 +59,7 @@ def blend_evaluation(request_lists: DataFrame, out_dir: str, settings: BlendSett
     """
     spark = request_lists.sparkSession
     base = out_dir.rstrip("/")
-    slates = with_slates(parse_request_lists(request_lists), settings, k)
+    slates = with_slates(parse_request_lists(request_lists), settings)
     metrics = slates.select(
         "day", "ad_request_id", *slate_metrics_columns("fixed_slate", "blended_slate", k),
         ad_slot_flags("fixed_slate", k).alias("fixed_ad_slots"),

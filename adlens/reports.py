@@ -156,7 +156,7 @@ def metric_summary_approx(spark, base):
 
 def slot_histogram_report(spark, base):
     """Requests with an ad at each of the first k slots, served and blended."""
-    slates = V.with_slates(_parsed(spark, base), BlendSettings(), TOP_K)
+    slates = V.with_slates(_parsed(spark, base), BlendSettings())
     return M.slot_histogram(slates, {"fixed": "fixed_slate", "blended": "blended_slate"}, TOP_K)
 
 
@@ -300,10 +300,15 @@ def card_view_dedup_merge(spark, base):
     return dedup.read_keyed_views(spark, table)
 
 
+def _arriving(spark, base, table):
+    """Stream of a log that is one file or a folder of part files (a pattern stands for either)."""
+    return ST.arriving(spark, f"{base}/{table}.parque[t]", table)
+
+
 def streaming_view_dedup(spark, base):
     """The same keyed table kept up to date by a stream of arriving views."""
     run = run_dir(spark, "view_dedup_stream")
-    views = ST.arriving(spark, base, "card_views", "card_views.parquet")
+    views = _arriving(spark, base, "card_views")
     ST.view_dedup_stream(views, f"{run}/table", f"{run}/checkpoint")
     return dedup.read_keyed_views(spark, f"{run}/table")
 
@@ -311,8 +316,8 @@ def streaming_view_dedup(spark, base):
 def streaming_link_counts(spark, base):
     """Shown candidates per day and how many link to a view, kept by two streams."""
     run = run_dir(spark, "link_count_streams")
-    ST.link_count_streams(ST.arriving(spark, base, "ad_funnel", "ad_funnel.parquet"),
-                          ST.arriving(spark, base, "card_views", "card_views.parquet"), run)
+    ST.link_count_streams(_arriving(spark, base, "ad_funnel"),
+                          _arriving(spark, base, "card_views"), run)
     return ST.link_counts_result(spark, run)
 
 
@@ -320,7 +325,7 @@ def streaming_daily_impressions(spark, base):
     """Per-arm daily exposed impression counts kept by a stream of views."""
     run = run_dir(spark, "daily_impressions_stream")
     t = _t(spark, base)
-    ST.daily_impressions_stream(ST.arriving(spark, base, "card_views", "card_views.parquet"),
+    ST.daily_impressions_stream(_arriving(spark, base, "card_views"),
                                 t.stores, t.exposures, f"{run}/result", f"{run}/checkpoint")
     return ST.daily_impressions_result(spark, f"{run}/result")
 

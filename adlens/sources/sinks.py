@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,28 +23,35 @@ def existing_partitions(spark: SparkSession, target: str, part_col: str) -> set:
     return {m.group(1) for f in files for m in [pattern.search(f)] if m}
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has just made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_days(df: DataFrame, target: str, days, day_col: str = "day") -> None:
     """Replace the listed day partitions of ``target`` with the rows of ``df``.
 
-    All rows are written in one job with dynamic partition overwrite, which
-    replaces every listed day that has rows.  A listed day that already has
-    files is first reset to empty, so a day without new rows does not keep
-    rows of an earlier run.  Days outside the list are never touched.
+    The rows are computed into a staging folder first, so a run that fails
+    leaves the stored days as they were.  Then dynamic partition overwrite
+    replaces every listed day that has rows, and a listed day that has files
+    but no new rows becomes empty.  Days outside the list are never touched.
     """
     spark = df.sparkSession
-    body = [c for c in df.columns if c != day_col]
-    empty = spark.createDataFrame([], df.select(*body).schema)
-    present = existing_partitions(spark, target, day_col)
-    for day in days:
-        if as_date(day).isoformat() not in present:
-            continue
-        empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{day_col}={as_date(day).isoformat()}")
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(target)
-    )
+    root = target.rstrip("/")
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    df.write.partitionBy(day_col).parquet(staging)
+    fresh = existing_partitions(spark, staging, day_col)
+    stale = (existing_partitions(spark, root, day_col) & {as_date(d).isoformat() for d in days}) - fresh
+    if fresh:
+        staged = spark.read.schema(df.schema).parquet(staging).select(df.columns)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(root)
+    empty = spark.createDataFrame([], df.drop(day_col).schema)
+    for day in stale:
+        empty.write.mode("overwrite").parquet(f"{root}/{day_col}={day}")
+    if not fresh and not existing_partitions(spark, root, day_col):
+        df.limit(0).drop(day_col).write.mode("overwrite").parquet(f"{root}/{day_col}={as_date(list(days)[0]).isoformat()}")
+    _remove(spark, staging)
 
 
 def read_stage(spark: SparkSession, target: str, columns, start=None, end=None, day_col: str = "day") -> DataFrame:

@@ -10,20 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from adlens import schemas
 from adlens.functions.columns import safe_ratio, utc_date
 from adlens.operators.experiments import distinct_exposures, sponsored_product
-from adlens.operators.joins import broadcast_if_small
 from adlens.plans.dedup import merge_views, read_keyed_views
 from adlens.sources.sinks import existing_partitions
 from adlens.sources.session import use_utc
 
 
-def arriving(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
+def arriving(spark: SparkSession, folder: str, table: str,
              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the files arriving in ``folder`` (optionally only names matching ``file_glob``),
-    read under the table's declared schema."""
+    """Stream of the files arriving in ``folder``, or of one file, read under the table's declared schema."""
     use_utc(spark)
     reader = spark.readStream.schema(schemas.TABLES[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -100,7 +96,7 @@ def daily_impressions_stream(views: DataFrame, stores: DataFrame, exposures: Dat
                              checkpoint: str, store_kind: str = "Retail", until_done: bool = True) -> StreamingQuery:
     """Maintain per-arm daily exposed impression counts as card views arrive.
 
-    The stream joins the static store tags (broadcast after a size check)
+    The stream joins the static store tags
     and distinct exposures, then keeps running counts per (arm, event date)
     in the state store.  That state holds one row per arm and day, so it
     stays small without a watermark, and a view counts in its event date
@@ -108,7 +104,7 @@ def daily_impressions_stream(views: DataFrame, stores: DataFrame, exposures: Dat
     replace those rows in a small result table, written as a new version
     per batch.
     """
-    kind = broadcast_if_small(stores.where(F.col("store_kind") == store_kind).select("store_id"))
+    kind = (stores.where(F.col("store_kind") == store_kind).select("store_id"))
     exp = distinct_exposures(exposures).where(F.col("consumer_id").isNotNull()).select(
         F.col("consumer_id").alias("exposed_id"), "arm", "first_exposure_at")
     v = views.where(F.col("consumer_id").isNotNull())
@@ -121,7 +117,7 @@ def daily_impressions_stream(views: DataFrame, stores: DataFrame, exposures: Dat
 
     def upsert(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        current = latest_version(spark, base)
+        current = latest_version(spark, base, before=batch_id)
         updates = df.groupBy("arm", "event_date").agg(
             F.sum("impressions").alias("impressions"), F.sum("sponsored_impressions").alias("sponsored_impressions"))
         if current is not None:
@@ -135,12 +131,15 @@ def daily_impressions_stream(views: DataFrame, stores: DataFrame, exposures: Dat
     return _run(writer.start(), until_done)
 
 
-def latest_version(spark: SparkSession, result_dir: str) -> str | None:
-    """Folder of the newest committed version of a versioned result table, or None.
+def latest_version(spark: SparkSession, result_dir: str, before: int | None = None) -> str | None:
+    """Folder of the newest version of a versioned result table, or None.
+
+    With ``before``, later versions are passed over, so a batch that runs again
+    starts from what it started from the first time.
 
     Found from the file listing; no data is read.
     """
-    versions = existing_partitions(spark, result_dir, "version")
+    versions = {v for v in existing_partitions(spark, result_dir, "version") if before is None or int(v) < before}
     if not versions:
         return None
     return f"{result_dir.rstrip('/')}/version={max(versions)}"
