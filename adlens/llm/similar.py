@@ -1,15 +1,15 @@
 """Find all documents whose sets of word shingles are alike, through a token-group matrix.
 
-Documents that share rare shingles are put into groups.  For each group the
-matrix holds how many of its members have a shingle.  It bounds what a document
-can have in common with any member, so only groups that can hold a partner are
-opened.  The bound also covers a document's own group, where shingles that it
-alone has don't count.
-
-Within an opened group, documents are first compared with its most typical
-member.  Only those that this doesn't connect are compared with the members of
-other components.  No link between components can be missed, yet a large group
-of near copies never meets pair by pair.
+Documents that share rare shingles are first compared with the most typical one
+of them, which connects nearly all near copies.  A group is a component that
+arises so, with the documents around it.  For each group the matrix holds the
+union of its members' shingles, and whose they are.  It bounds what a document
+can have in common with any member of another component, so only groups that can
+hold such a partner are opened.
+
+Members of opened groups are then compared in blocks, unless they are connected
+already.  No link between components can be missed, yet a large group of near
+copies never meets pair by pair.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ SHARED = 4  # rare shingles that alike documents must share before they are look
 SHARED_PART = 20  # and at least one in so many of all
 SAMPLED_DOCS = 2000
 BLOCK_SETS = 64  # sets that are compared with as many others at once
+LEADS = 2  # groups whose typical member a document is compared with at first
 COMMON_DOCS = 8  # shingles in so many of the sampled documents are looked up last
 
 
@@ -123,62 +124,79 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     # without nodes that then have fewer than any partner would share.
     token = Window.partitionBy("token")
     index = nodes.select("node", F.explode("rare").alias("token")).withColumns({"holders": F.count("*").over(token), "lead": F.min("node").over(token)})
-    index = saved(index.where("holders > 1").drop("holders"), "shared-shingles")
+    index = saved(index.where("holders > 1"), "shared-shingles")
     # The smallest partner is the one that must share the fewest.
     fewest = _shared(_needed(F.col("n"), percent), percent)
-    sizes = nodes.select("node", "n")
-    # A node's group is named by the node that leads most of its rare shingles.
-    leads = index.groupBy("node", "lead").count().groupBy("node").agg(F.max_by("lead", F.struct("count", "lead")).alias("own"), F.sum("count").alias("all"))
-    leads = leads.join(sizes, "node").where(F.col("all") >= fewest).drop("all")
-    # Groups whose leader belongs to another group join that one.
-    leads = saved(leads, "group-leads")
-    leads = leads.join(leads.select(F.col("node").alias("own"), F.col("own").alias("above")), "own", "left").select("node", "n", F.coalesce("above", "own").alias("own"))
-    index = saved(index.drop("lead").join(leads, "node"), "grouped-shingles")
-    matrix = index.groupBy("token", F.col("own").alias("other")).agg(F.count("*").alias("members"))
-    seen = index.join(matrix, "token").where("other != own or members > 1").groupBy("node", "n", "own", "other").agg(F.count("*").alias("shared"))
-    visits = saved(seen.where(F.col("shared") >= fewest).drop("shared"), "group-visits")
-
-    # Whole sets of the nodes that are left, and the matrix over them.
-    left = visits.select("node", "own").distinct().join(nodes.select("node", "first"), "node").select("node", "own", F.col("first").alias("doc_id"))
+    leads = index.groupBy("node", "lead").agg(F.count("*").alias("led"), F.sum("holders").alias("holders"))
+    own = Window.partitionBy("node")
+    leads = leads.withColumns({"all": F.sum("led").over(own), "typical": F.sum("holders").over(own), "place": F.row_number().over(own.orderBy(F.desc("led"), "lead"))})
+    leads = leads.where(F.col("place") <= LEADS).join(nodes.select("node", "n", "first"), "node").where(F.col("all") >= fewest)
+    leads = saved(leads.select("node", "n", "first", "lead", "place", "typical"), "group-leads")
 
     def whole_sets(batches):
         for batch in batches:
-            for a, b in groups(batch.column(2)):
+            for a, b in groups(batch.column(1)):
                 part = batch.slice(a, b - a)
-                found = shingle_sets(part.column(2), words_each)
+                found = shingle_sets(part.column(1), words_each)
                 keys = [hashlib.blake2b(f.tobytes(), digest_size=16).digest() for f in found]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(keys, pa.binary()), lists], ["node", "own", "set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(keys, pa.binary()), lists], ["node", "set_key", "shingles"])
 
-    known = docs.withColumn("doc_id", last).join(left, "doc_id").select("node", "own", "text")
-    sets = known.mapInArrow(whole_sets, "node long, own long, set_key binary, shingles array<long>")
+    left = leads.where("place = 1").select("node", F.col("first").alias("doc_id"))
+    sets = docs.withColumn("doc_id", last).join(left, "doc_id").select("node", "text").mapInArrow(whole_sets, "node long, set_key binary, shingles array<long>")
     # Another text under the same id is another node.
-    sets = saved(sets.where(F.xxhash64("set_key") == F.col("node")).dropDuplicates(["node"]).select("node", "own", F.size("shingles").alias("n"), "shingles"), "whole-sets")
-
-    unfolded = sets.select("node", "own", F.explode("shingles").alias("token"))
-    matrix = unfolded.groupBy(F.col("own").alias("other"), "token").agg(F.count("*").alias("members"))
-    smallest = sets.groupBy(F.col("own").alias("other")).agg(F.min("n").alias("least"))
-    bound = visits.select("node", "n", "other").join(unfolded, "node").join(matrix, ["other", "token"]).where("other != own or members > 1")
-    bound = bound.groupBy("node", "n", "own", "other").agg(F.count("*").alias("most")).join(smallest, "other")
-    partner = F.greatest(F.col("least"), _needed(F.col("n"), percent))
-    opened = saved(bound.where(F.col("most") * (100 + percent) >= percent * (F.col("n") + partner)), "opened-groups")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        one, two = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-        both = pairs.select("a", "b").distinct().join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
-        return both.where(F.col("common") * 100 >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
-
-    # The most typical member of a group is the one with the smallest share of shingles of its own.
-    typical = opened.where("own = other").groupBy("other").agg(F.max_by("node", F.struct(F.col("most") / F.col("n"), "n", "node")).alias("b"))
-    lone = opened.join(typical.select("other"), "other", "left_anti").select("other").distinct().join(sets.groupBy(F.col("own").alias("other")).agg(F.max_by("node", F.struct("n", "node")).alias("b")), "other")
-    first_links = saved(linked(opened.select(F.col("node").alias("a"), "other").join(typical.union(lone.select("other", "b")), "other").where("a != b")), "first-links")
+    sets = saved(sets.where(F.xxhash64("set_key") == F.col("node")).dropDuplicates(["node"]).select("node", "shingles"), "whole-sets")
+
+    # Nodes with the same lead are first compared with the most typical of them,
+    # whose rare shingles have the most holders.
+    typical = leads.where("place = 1").groupBy("lead").agg(F.max_by("node", F.struct("typical", "node")).alias("b"))
+    met = saved(leads.join(typical, "lead").select(F.col("node").alias("a"), "b", "n", "place"), "typical-members")
+    one, two = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    both = met.where("a != b").select("a", "b").distinct().join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
+    first_links = saved(both.where(F.col("common") * 100 >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"), "first-links")
+    labels = components(first_links)
+
+    # A group is a component with the single nodes whose typical member is in it.
+    grouped = met.where("place = 1").join(labels.select(F.col("node").alias("a"), F.col("component").alias("mine")), "a", "left")
+    grouped = grouped.join(labels.select(F.col("node").alias("b"), F.col("component").alias("near")), "b", "left")
+    grouped = saved(grouped.select(F.col("a").alias("node"), "n", F.coalesce("mine", "a").alias("component"), F.coalesce("mine", "near", "b").alias("own")), "groups")
+
+    # The matrix: which components of a group have a shingle.  What only its own
+    # component has tells a node nothing.
+    def matrix(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("token").alias("held"), F.col("own").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+
+    foreign = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
+    index = saved(index.select("node", "token").join(grouped, "node"), "grouped-shingles")
+    seen = index.join(matrix(index), (F.col("token") == F.col("held")) & foreign).groupBy("node", "n", "component", "own", "other").agg(F.count("*").alias("shared"))
+    visits = saved(seen.where(F.col("shared") >= fewest).drop("shared"), "group-visits")
+
+    # The same over the whole sets of the nodes that are left.
+    visitors = saved(visits.select("node", "n", "component", "own").distinct(), "visitors")
+
+    def qualifying(visits: DataFrame) -> DataFrame:
+        asked = visitors.join(visits.select(F.col("other").alias("own")).distinct(), "own", "left_semi")
+        smallest = asked.groupBy(F.col("own").alias("other")).agg(F.min("n").alias("least"))
+        held = matrix(asked.join(sets, "node").select("component", "own", F.explode("shingles").alias("token"))).withColumnRenamed("other", "holder")
+        shingles = visits.join(sets, "node").select("node", "n", "component", "own", "other", F.explode("shingles").alias("token"))
+        bound = shingles.join(held, (F.col("token") == F.col("held")) & (F.col("other") == F.col("holder")) & foreign)
+        bound = bound.groupBy("node", "n", "component", "own", "other").agg(F.count("*").alias("most")).join(smallest, "other")
+        partner = F.greatest(F.col("least"), _needed(F.col("n"), percent))
+        return bound.where(F.col("most") * (100 + percent) >= percent * (F.col("n") + partner)).select("node", "component", "own", "other")
+
+    # Both ends of a link open each other's group.  Of two groups the smaller
+    # asks first, and the larger only if a member of the smaller can have a partner in it.
+    sizes = visitors.groupBy("own").agg(F.count("*").alias("members"))
+    ranked = visits.join(sizes, "own").join(sizes.select(F.col("own").alias("other"), F.col("members").alias("others")), "other")
+    ranked = saved(ranked.withColumn("asks_first", F.struct("members", "own") <= F.struct(F.col("others").alias("members"), F.col("other").alias("own"))), "ranked-visits")
+    opened = saved(qualifying(ranked.where("asks_first")), "opened-by-smaller")
+    answers = ranked.where("not asks_first").join(opened.select(F.col("own").alias("other"), F.col("other").alias("own")).distinct(), ["own", "other"], "left_semi")
+    opened = saved(opened.unionByName(qualifying(saved(answers, "answers"))), "opened-groups")
 
     # What is left are links between members of different components.  The two
     # sides of every pair of groups are cut into blocks, each of one large
     # component or of several small ones, and blocks are compared as wholes.
-    labels = components(first_links)
-    sides = opened.select("node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side"))
-    sides = saved(sides.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "group-members")
+    sides = opened.select("node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side"))
     pair = ["low", "high"]
     mixed = sides.groupBy(pair).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select(pair)
     sides = sides.join(mixed, pair, "left_semi")
