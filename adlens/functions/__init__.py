@@ -5,6 +5,7 @@ expressions, so they stay inside whole-stage code generation."""
 from adlens.functions.columns import (
     day_range_filter,
     epoch_seconds,
+    is_json,
     json_int,
     json_text,
     minute_text,
@@ -16,6 +17,7 @@ from adlens.functions.columns import (
 __all__ = [
     "day_range_filter",
     "epoch_seconds",
+    "is_json",
     "json_int",
     "json_text",
     "minute_text",

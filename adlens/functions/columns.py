@@ -63,10 +63,23 @@ def null_text(c: str | Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit(NULL_TEXT))
 
 
+def is_json(c: str | Column) -> Column:
+    """Whether the whole text is one JSON value in standard notation.
+
+    Spark's readers stop after the first value.  Only text that is a single value
+    can stand both in an array and behind a key, so what follows it shows up.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_array = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), col, F.lit("}")), "value string", strict)
+    return F.coalesce((F.size(in_array) == 1) & in_object["value"].isNotNull(), F.lit(False))
+
+
 def json_text(c: str | Column, key: str) -> Column:
     """Value at a top-level JSON key as text; NULL for bad JSON or a missing key."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.get_json_object(col, f"$.{key}")
+    return F.when(is_json(col), F.get_json_object(col, f"$.{key}"))
 
 
 def json_int(c: str | Column, key: str) -> Column:

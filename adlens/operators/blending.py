@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
 
 from adlens.config import BlendSettings
+from adlens.functions.columns import is_json
 from adlens.schemas import ORGANIC_ENTRY, SLATE, SLATE_ENTRY, STORED_AD_ENTRY
 
 AD, ORGANIC = "ad", "organic"
@@ -39,12 +40,27 @@ ORGANIC_JSON_COLUMNS = {
 }
 
 
+# Element types that Spark finds in a JSON array, for each type that a column can state.
+JSON_ELEMENTS = {
+    StringType(): "VOID|STRING",
+    IntegerType(): "VOID|BIGINT",
+    DoubleType(): r"VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)",
+}
+
+
+def _json_array(column: str, dtype) -> Column:
+    """A JSON-text array with elements of ``dtype`` or null; NULL for any other text."""
+    found = F.schema_of_variant(F.try_parse_json(column))
+    typed = found.rlike(f"^ARRAY<({JSON_ELEMENTS[dtype]})>$")
+    return F.when(is_json(column) & typed, F.from_json(column, ArrayType(dtype)))
+
+
 def _zip_json(spec: dict, entry_type) -> Column:
     """Parse parallel JSON-text arrays and zip them into one struct array.
 
-    NULL when any column is NULL or malformed, or the lengths differ.
+    NULL when any column is NULL, malformed or of another type, or the lengths differ.
     """
-    arrays = {name: F.from_json(F.col(col), ArrayType(dtype)) for name, (col, dtype) in spec.items()}
+    arrays = {name: _json_array(col, dtype) for name, (col, dtype) in spec.items()}
     first = next(iter(arrays.values()))
     same_size = None
     for arr in arrays.values():

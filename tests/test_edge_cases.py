@@ -2,14 +2,19 @@
 
 import contextlib
 import datetime as dt
+import decimal
 import io
 
+from pyspark.sql import functions as F
+
 from adlens import reports, schemas
 from adlens.config import BlendSettings
+from adlens.functions.columns import json_int
 from adlens.operators import experiments as X
 from adlens.operators import reconcile as R
 from adlens.operators.assembly import ad_candidates_with_views, ad_lists, ad_view_extract, keep_unique_context
 from adlens.operators.blending import blend_column, parse_request_lists
+from adlens.operators.keyfilter import rows_sharing_keys
 from adlens.sources.tables import LogTables
 
 UTC = dt.timezone.utc
@@ -190,3 +195,46 @@ def test_approx_auction_count_close_to_exact(spark, sf001):
     got = reports.approx_auction_count(spark, sf001).first()["approx_auctions"]
     exact = reports.paid_auctions(spark, sf001).select("auction_id").where("auction_id IS NOT NULL").distinct().count()
     assert abs(got - exact) <= 0.05 * exact
+
+
+def test_json_counts_only_as_one_whole_value(spark):
+    # Deliberately damaged JSON texts, made up for this test.
+    rows = [('{"adRank":3}', 3), ('{"adRank":3} xx', None), ('{"adRank":3}} xx', None), ('{"adRank":3},{}', None),
+            ("{'adRank':3}", None), ('{"adRank":3', None), ('{"adRank":2.5}', None), ("{}", None), (None, None)]
+    df = spark.createDataFrame(rows, "text string, expected int")
+    assert all(r["got"] == r["expected"] for r in df.withColumn("got", json_int("text", "adRank")).collect())
+
+
+def test_list_columns_accept_only_arrays_of_their_type(spark):
+    # Deliberately damaged JSON texts, made up for this test.
+    def parsed(keys, positions, scores):
+        row = dict(ad_request_id="r", day=DAY, ad_item_keys=keys, ad_positions=positions, ad_quality_scores=scores,
+                   ad_expected_values=scores, organic_item_keys="[]", organic_positions="[]", organic_pctrs="[]")
+        got = parse_request_lists(frame(spark, "request_lists", [row])).first()
+        assert got["organic"] == []
+        return got["ads"] and [tuple(a)[:3] for a in got["ads"]]
+
+    assert parsed('["a", null]', "[1,\n2]", "[0.5, 1]") == [("a", 1, 0.5), (None, 2, 1.0)]
+    assert parsed("[1]", "[1]", "[0.5]") is None
+    assert parsed('["a"]', '["1"]', "[0.5]") is None
+    assert parsed('["a"]', "[1]", '["NaN"]') is None
+    assert parsed('["a"]', "[1] x", "[0.5]") is None
+    assert parsed("['a']", "[1]", "[0.5]") is None
+
+
+def test_mean_price_keeps_every_decimal(spark):
+    prices = ["0.01", "0.01", "0.02"]
+    bids = frame(spark, "bid_events", [dict(auction_id="a", bid_status="won", bid_price=decimal.Decimal(p), store_id=1,
+                                            occurred_at=ts(1, 0, 0)) for p in prices])
+    assert R.priced_bid_summary(bids, DAY).first()["avg_price"] == 0.04 / 3
+    assert R.missing_auction_report(bids.withColumn("elimination_reason", F.lit("x"))).first()["avg_price"] == 0.04 / 3
+
+
+def test_key_filter_keeps_shared_keys_and_drops_most_others(spark):
+    rows = spark.range(20000).selectExpr("cast(id as string) as k", "id as n").unionByName(
+        spark.createDataFrame([(None, 1)], "k string, n long"))
+    keys = rows.where("n % 100 = 0 or k is null")
+    kept = {r["k"] for r in rows_sharing_keys(rows, keys, "k").collect()}
+    assert {str(n) for n in range(0, 20000, 100)} <= kept and None not in kept and len(kept) < 250
+    crowded = rows_sharing_keys(rows, keys, "k", slots=64).count()
+    assert crowded >= 200
