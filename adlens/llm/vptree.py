@@ -20,6 +20,7 @@ from adlens.llm.tables import saved
 NEIGHBOURS = 20
 SHARD_ROWS = 8192
 QUERY_ROWS = 1024
+RUN_BLOCKS = 16  # blocks of queries that meet a shard in one task
 LEAF_ROWS = 256
 REACH = 0.6  # share of the exact search radius that is searched
 
@@ -88,8 +89,8 @@ def search(tree: Tree, ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray
     return found, best
 
 
-def _packed(rows: DataFrame, key, size: int, name: str) -> DataFrame:
-    """Groups of about ``size`` rows as one row each: ``<name>``, its ``ids`` and ``vectors`` as bytes."""
+def _packed(rows: DataFrame, key, size: int, name: str) -> tuple[DataFrame, int]:
+    """Groups of about ``size`` rows as one row each (``<name>``, its ``ids`` and ``vectors`` as bytes), and their number."""
     count = rows.count()
     groups = max(1, -(-count // size))
     numbered = rows.withColumn(name, F.pmod(F.xxhash64(key, F.lit(name)), F.lit(groups)).cast("int"))
@@ -98,7 +99,7 @@ def _packed(rows: DataFrame, key, size: int, name: str) -> DataFrame:
         part = part.sort_values("vec_id")
         return pd.DataFrame({name: part[name].iloc[:1].to_numpy(), "ids": [part["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [np.stack(part["vector"].to_numpy()).astype(np.float64).tobytes()]})
 
-    return numbered.groupBy(name).applyInPandas(pack, f"{name} int, ids binary, vectors binary")
+    return numbered.groupBy(name).applyInPandas(pack, f"{name} int, ids binary, vectors binary"), groups
 
 
 def nearest(vectors: DataFrame, is_query, k: int = NEIGHBOURS, reach: float = REACH, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -118,15 +119,18 @@ def nearest(vectors: DataFrame, is_query, k: int = NEIGHBOURS, reach: float = RE
     width = usual.width if usual else 1
     rows = rows.where(F.size("vector") == width)
 
-    shards = _packed(rows, "vec_id", shard_rows, "shard")
-    blocks = _packed(rows.where(is_query), "vec_id", QUERY_ROWS, "block").withColumnsRenamed({"ids": "query_ids", "vectors": "queries"})
-    # Every block of queries visits every shard; both are packed rows.
-    count = max(1, -(-rows.count() // shard_rows))
-    visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).groupBy("shard")
+    shards, n_shards = _packed(rows, "vec_id", shard_rows, "shard")
+    blocks, n_blocks = _packed(rows.where(is_query), "vec_id", QUERY_ROWS, "block")
+    blocks = blocks.withColumnsRenamed({"ids": "query_ids", "vectors": "queries"})
+    # Every run of blocks meets every shard in a group of its own, so that a task's
+    # share of queries and results stays the same however many queries there are.
+    n_runs = -(-n_blocks // RUN_BLOCKS)
+    visits = blocks.withColumn("run", F.floor(F.col("block") / RUN_BLOCKS).cast("int")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    visited = shards.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(n_runs - 1))))
 
     def run(key, blocks: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         out = []
-        if len(shard):
+        if len(shard) and len(blocks):
             ids = np.frombuffer(shard["ids"].iloc[0], np.int64)
             own = np.frombuffer(shard["vectors"].iloc[0]).reshape(-1, width)
             lengths = (own**2).sum(1)
@@ -139,6 +143,6 @@ def nearest(vectors: DataFrame, is_query, k: int = NEIGHBOURS, reach: float = RE
                 out.append(pd.DataFrame({"query_id": np.repeat(query_ids, real.sum(1)), "vec_id": found[real], "score": best[real]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    found = visits.cogroup(shards.groupBy("shard")).applyInPandas(run, "query_id long, vec_id long, score double")
+    found = visits.groupBy("shard", "run").cogroup(visited.groupBy("shard", "run")).applyInPandas(run, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,5 +1,7 @@
 import hashlib
+import pathlib
 import random
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +123,30 @@ def test_exact_search_equals_brute_force(spark):
     assert vptree.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_search_holds_few_queries_at_a_time(spark, monkeypatch, scratch_dir):
+    plain = vptree.search
+
+    def noted(tree, ids, vectors, queries, *rest):
+        # One tree is built for each group of a shard and queries.
+        tree.name = getattr(tree, "name", None) or uuid.uuid4().hex
+        with open(f"{scratch_dir}/{tree.name}", "a") as file:
+            file.write(f"{len(queries)}\n")
+        return plain(tree, ids, vectors, queries, *rest)
+
+    monkeypatch.setattr(vptree, "search", noted)
+    monkeypatch.setattr(vptree, "QUERY_ROWS", 10)
+    monkeypatch.setattr(vptree, "RUN_BLOCKS", 2, raising=False)
+    vectors = np.random.default_rng(3).normal(size=(600, 3))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vptree.nearest(table, F.col("vec_id") % 4 == 0, k=5, reach=1.0, shard_rows=200).collect()
+    held = [[int(n) for n in path.read_text().split()] for path in pathlib.Path(scratch_dir).iterdir()]
+    assert max(map(len, held)) <= 2 and sum(map(sum, held)) == 3 * 150
+    scores = vectors[::4] @ vectors.T
+    scores[np.arange(150), np.arange(0, 600, 4)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :5]
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(4 * q, k + 1, best[q, k]) for q in range(150) for k in range(5)]
+
+
 def test_relaxed_search_finds_most(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(30, 16))
