@@ -55,6 +55,20 @@ def test_shards_are_even_and_gapless(spark):
     assert len(homes[copies[0]]) <= 4
 
 
+def test_copies_share_a_shard(spark):
+    # Twelve texts whose copies fill about a third of a shard each, and one that exceeds a shard.
+    copies = [prose(5000 + i, 50) for i in range(12) for _ in range(80)] + [prose(7, 60)] * 400
+    docs = documents(spark, [prose(i, 5 + i % 90) for i in range(900)] + [prose(9000 + i // 3, 40) for i in range(300)] + copies)
+    for per_shard in (2, 64):
+        sizes, homes = Counter(), defaultdict(set)
+        texts = {r.doc_id: r.text for r in docs.collect()}
+        for r in assign_shards(docs, shards=8, per_shard=per_shard).collect():
+            sizes[r.shard] += r.size
+            homes[texts[r.doc_id]].add(r.shard)
+        assert [len(h) for t, h in homes.items() if len(h) > 1 and t != copies[-1]] == []
+        assert per_shard == 2 or max(sizes.values()) < 1.05 * min(sizes.values())
+
+
 def test_shards_of_odd_rows(spark):
     docs = odd_documents(spark)
     rows = assign_shards(docs, shards=3).collect()
