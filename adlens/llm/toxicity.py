@@ -2,9 +2,9 @@
 
 Small transducers read the words of a clause one after the other.  The first
 gives each word a part: insult, threat, target, negation, reported speech, or
-none.  The second follows what has been read (was a target named, is the clause
-negated, does it report what others say) and turns every insult or threat into
-a match of a kind.  Weights of words and of kinds of match are learnt from
+none.  The second reads the clause to its end (is a target named, is the clause
+negated, does it report what others say) and then turns every insult or threat
+into a match of a kind.  Weights of words and of kinds of match are learnt from
 labelled documents; words that occur only in harmless clauses never count.
 """
 
@@ -72,7 +72,7 @@ class Grammar:
 
     def matches(self, clause: str, found: np.ndarray) -> None:
         """Second transducer: add the weights of a clause's matches by kind."""
-        state = OPEN
+        state, held = OPEN, []
         for word in WORDS.findall(clause):
             part, weight = self.part(word)
             if part == "target":
@@ -82,7 +82,10 @@ class Grammar:
             elif part == "report":
                 state = REPORTED
             elif part:
-                found[4 * (part == "threat") + state] += weight
+                held.append((part, weight))
+        # Words after an insult tell its kind as well as those before it.
+        for part, weight in held:
+            found[4 * (part == "threat") + state] += weight
 
     def read(self, text: str | None) -> np.ndarray:
         """Weight of the matches of each kind in a whole text for every hundred words, damped."""

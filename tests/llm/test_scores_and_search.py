@@ -60,8 +60,11 @@ def test_scores_of_odd_rows(spark):
 def test_grammar_follows_the_clause():
     grammar = toxicity.Grammar({"nitwit": 2.0, "dunder-": 3.0})
     kinds = dict(zip(toxicity.KINDS, grammar.read("What a nitwit. You nitwit! He is not a nitwit. She said dunderri. I will hurt you")))
-    assert all(kinds[k] > 0 for k in ("insult open", "insult targeted", "insult negated", "insult reported", "threat open"))
+    assert all(kinds[k] > 0 for k in ("insult open", "insult targeted", "insult negated", "insult reported", "threat targeted"))
     assert not grammar.read("dunder is no word of the list, nor is nitwits").any()
+    for text, kind in (("Nitwit, she said", "insult reported"), ("A nitwit is what you are", "insult targeted"), ("Nitwit is not the word", "insult negated"), ("Kill? Hurt them", "threat targeted")):
+        found = {k for k, v in zip(toxicity.KINDS, grammar.read(text)) if v}
+        assert found == {kind} | ({"threat open"} if "?" in text else set())
 
 
 def test_word_hashes_follow_the_rule():
