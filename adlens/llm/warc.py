@@ -78,26 +78,28 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Columns: ``page_id``, ``record_type``, ``refers_to``, ``payload_bytes``,
     ``payload_digest`` (SHA-1 in hex), ``payload`` and ``record``, the exact
     bytes of the WARC record.  Reading fails if a payload no longer has the
-    digest under which it is stored.  What is not selected is not shipped:
-    sizes and digests are taken where the payload is read.
+    digest under which it is stored.  Sizes and digests are those of the payload
+    in the rebuilt record, or of the joined payload for a `revisit`.
     """
     payloads = spark.read.schema("digest string, payload binary").parquet(f"{path}/payloads")
     payloads = payloads.select(
         F.when(F.sha2("payload", 256) == F.col("digest"), F.col("digest")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest")))).alias("digest"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"),
         "payload",
     )
     records = spark.read.schema("page_id long, digest string, header string").parquet(f"{path}/records")
     field = lambda name: F.regexp_extract("header", rf"\r\n{name}: ([^\r]*)\r\n", 1)
     records = records.withColumns({"record_type": field("WARC-Type"), "refers_to": F.expr("try_cast(" + r"regexp_extract(header, '\\r\\nX-Refers-To-Page: ([0-9-]+)\\r\\n', 1)" + " as long)")})
-    body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return records.join(payloads, "digest").select(
+    response, end = F.col("record_type") == "response", (CRLF * 2).encode()
+    body = F.when(response, F.col("payload")).otherwise(F.lit(b""))
+    rebuilt = records.join(payloads, "digest").withColumn("record", F.concat(F.col("header").cast("binary"), body, F.lit(end)))
+    head = F.octet_length("header")
+    held = F.when(response, F.substr("record", head + 1, F.octet_length("record") - head - len(end))).otherwise(F.col("payload"))
+    return rebuilt.withColumn("held", held).select(
         "page_id",
-        "payload_bytes",
-        "payload_digest",
+        F.octet_length("held").cast("long").alias("payload_bytes"),
+        F.sha1("held").alias("payload_digest"),
         "record_type",
         "refers_to",
         "payload",
-        F.concat(F.col("header").cast("binary"), body, F.lit((CRLF * 2).encode())).alias("record"),
+        "record",
     )

@@ -31,6 +31,15 @@ def test_archive_round_trip(spark, scratch_dir):
     assert {re.search(rb"WARC-Refers-To: <(.*?)>", bytes(r.record))[1] for r in records if r.record_type == "revisit"} <= ids
 
 
+def test_sizes_and_digests_come_from_rebuilt_records(spark, scratch_dir):
+    write_archive(spark.createDataFrame([(1, "u", "short")], "page_id long, url string, html string"), f"{scratch_dir}/archive")
+    sums = read_archive(spark, f"{scratch_dir}/archive").select("payload_bytes", "payload_digest")
+    assert tuple(sums.first()) == (5, hashlib.sha1(b"short").hexdigest())
+    # What stands before the join in the plan works on its result.
+    after_join = sums._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "sha1(" in after_join and "concat(cast(header" in after_join
+
+
 def test_empty_archive(spark, scratch_dir):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch_dir}/empty")
     assert read_archive(spark, f"{scratch_dir}/empty").count() == 0
