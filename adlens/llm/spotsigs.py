@@ -3,8 +3,10 @@
 Common words (anchors) occur in running text whatever its topic.  The next
 content words after each anchor form a signature, and a document's fingerprint
 is its set of signatures.  Fingerprints whose sizes differ too much can't be
-alike, so they are partitioned by size, and a comparison stops at the size
-bound before it looks at any signature.
+alike, so each carries its size partition, and a comparison that asks for a
+least likeness stops at the size bound before it looks at any signature.
+``compare_with_edits`` returns exact likenesses, however small, which leaves
+nothing to prune.
 """
 
 from __future__ import annotations

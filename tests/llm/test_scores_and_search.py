@@ -98,6 +98,17 @@ def test_fingerprints(spark):
     assert spotsigs.jaccard(np.arange(10), np.arange(100), 0.5) == 0
 
 
+def test_size_bound_spares_comparisons(monkeypatch):
+    sets = [np.arange(a, a + n, dtype="<u4") for a in (0, 3) for n in (1, 4, 5, 9, 10, 12, 40)]
+    for a in sets:
+        for b in sets:
+            exact = spotsigs.jaccard(a, b)
+            assert spotsigs.jaccard(a, b, 0.8) == (exact if exact >= 0.8 else 0)
+            assert exact < 0.8 or abs(spotsigs.partition(a) - spotsigs.partition(b)) <= 1
+    monkeypatch.setattr(np, "intersect1d", lambda *a, **k: pytest.fail("signatures were compared"))
+    assert spotsigs.jaccard(np.arange(7), np.arange(10), 0.8) == 0
+
+
 def test_fingerprints_over_many_ranges(spark, monkeypatch):
     monkeypatch.setattr(spotsigs, "BUCKET_ROWS", 7)
     test_fingerprints(spark)
