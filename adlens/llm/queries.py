@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, mixing, passages, quality, sharding, similar, spotsigs, toxicity, vptree, warc
+from adlens.llm import bpe, licenses, mixing, passages, quality, resampling, sharding, similar, spotsigs, toxicity, vptree, warc
 from adlens.llm.labelled import fold
 from adlens.llm.tables import read, run_folder
 
@@ -75,3 +75,28 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document an earlier one already holds, and a digest of the rest."""
     cut = passages.cut_repeats(read(spark, base, "documents").select("doc_id", "text"))
     return cut.select("document.doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))
+
+
+def license_scans(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document names a license, and which licenses' wording it holds."""
+    found = licenses.find_licenses(read(spark, base, "documents"))
+    named = F.filter("places", lambda p: p["kind"] == "mention")
+
+    def labels(places):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda p: p["first"])).alias("first_word"),
+        F.array_max(F.transform(named, lambda p: p["first"])).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        "score",
+    )
+
+
+def target_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(read(spark, base, "documents"), read(spark, base, "benchmark"))
