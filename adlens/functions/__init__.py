@@ -10,6 +10,7 @@ from adlens.functions.columns import (
     json_text,
     minute_text,
     null_text,
+    rounded_mean,
     safe_ratio,
     utc_date,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "json_text",
     "minute_text",
     "null_text",
+    "rounded_mean",
     "safe_ratio",
     "utc_date",
 ]

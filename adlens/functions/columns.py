@@ -83,9 +83,22 @@ def json_text(c: str | Column, key: str) -> Column:
 
 
 def json_int(c: str | Column, key: str) -> Column:
-    """Integer at a top-level JSON key; NULL when absent, malformed or not a whole number."""
-    text = json_text(c, key)
-    return F.when(text.rlike(r"^\s*-?[0-9]+\s*$"), text.try_cast("int"))
+    """Integer at a top-level JSON key; NULL when absent, malformed or no whole number (text such as ``"7"`` is none)."""
+    col = F.col(c) if isinstance(c, str) else c
+    found = F.try_variant_get(F.try_parse_json(col), f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(found) == "BIGINT", json_text(col, key).try_cast("int"))
+
+
+def rounded_mean(c: str | Column, places: int, scale: int = 4) -> Column:
+    """Mean of a decimal column with ``scale`` digits, rounded once, half away from zero; NULL without values.
+
+    The exact sum and the count meet in whole numbers, because a decimal division
+    would round before the rounding asked for.
+    """
+    total = F.sum((F.col(c) if isinstance(c, str) else c) * F.lit(10**scale).cast("decimal(5,0)")).cast("decimal(38,0)")
+    unit = F.lit(10 ** (scale - places)).cast("decimal(5,0)") * F.count(c).cast("decimal(20,0)")
+    steps = F.call_function("div", 2 * F.abs(total) + unit, 2 * unit)
+    return F.when(F.count(c) > 0, (F.signum(total.cast("double")) * steps.cast("double")) / 10**places)
 
 
 def epoch_seconds(ts: str | Column) -> Column:

@@ -343,7 +343,7 @@ def _candidates_sql(start: str, end: str) -> str:
     return f"""
 SELECT ad_request_id, impression_id, quality_score, expected_value, true_bid, item_key,
        CASE WHEN json_valid(pricing_metadata)
-             AND regexp_full_match(json_extract_string(pricing_metadata, '$.adRank'), '\\s*-?[0-9]+\\s*')
+             AND json_type(pricing_metadata, '$.adRank') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(json_extract_string(pricing_metadata, '$.adRank') AS INTEGER) END AS ad_rank,
        (auction_at AT TIME ZONE 'UTC')::DATE AS auction_day
 FROM ad_funnel

@@ -55,22 +55,20 @@ def _json_array(column: str, dtype) -> Column:
     return F.when(is_json(column) & typed, F.from_json(column, ArrayType(dtype)))
 
 
-def _zip_json(spec: dict, entry_type) -> Column:
-    """Parse parallel JSON-text arrays and zip them into one struct array.
+def _zipped(spec: dict, entry_type) -> Column:
+    """Zip parsed parallel arrays, held in columns ``_<name>``, into one struct array.
 
-    NULL when any column is NULL, malformed or of another type, or the lengths differ.
+    NULL when any of them is NULL or the lengths differ.
     """
-    arrays = {name: _json_array(col, dtype) for name, (col, dtype) in spec.items()}
-    first = next(iter(arrays.values()))
-    same_size = None
-    for arr in arrays.values():
-        cond = arr.isNotNull() & (F.size(arr) == F.size(first))
-        same_size = cond if same_size is None else same_size & cond
-    zipped = F.transform(
-        first,
-        lambda _, i: F.struct(*[F.get(arr, i).alias(name) for name, arr in arrays.items()]),
-    )
-    return F.when(same_size, zipped.cast(ArrayType(entry_type)))
+    arrays = {name: F.col(f"_{column}") for name, (column, _) in spec.items()}
+    sizes = [F.size(a) for a in arrays.values()]
+    same_size = F.array_min(F.array(*sizes)) == F.array_max(F.array(*sizes))
+    entry = lambda z: F.struct(*[z[f"_{column}"].alias(name) for name, (column, _) in spec.items()])
+    zipped = F.transform(F.arrays_zip(*arrays.values()), entry)
+    complete = same_size
+    for a in arrays.values():
+        complete = complete & a.isNotNull()
+    return F.when(complete, zipped.cast(ArrayType(entry_type)))
 
 
 def parse_request_lists(df: DataFrame) -> DataFrame:
@@ -78,16 +76,14 @@ def parse_request_lists(df: DataFrame) -> DataFrame:
 
     White space between elements is ignored; item-key text is kept exactly.
     """
-    return df.select(
-        "ad_request_id",
-        "day",
-        "ranking_id",
-        "session_id",
-        "store_id",
-        "l1_category_id",
-        "l2_category_id",
-        _zip_json(AD_JSON_COLUMNS, STORED_AD_ENTRY).alias("ads"),
-        _zip_json(ORGANIC_JSON_COLUMNS, ORGANIC_ENTRY).alias("organic"),
+    keys = ["ad_request_id", "day", "ranking_id", "session_id", "store_id", "l1_category_id", "l2_category_id"]
+    # Each array is parsed in a step of its own, or every use of it would parse it again.
+    texts = {**{c: t for c, t in AD_JSON_COLUMNS.values()}, **{c: t for c, t in ORGANIC_JSON_COLUMNS.values()}}
+    parsed = df.select(*keys, *[_json_array(column, dtype).alias(f"_{column}") for column, dtype in texts.items()])
+    return parsed.select(
+        *keys,
+        _zipped(AD_JSON_COLUMNS, STORED_AD_ENTRY).alias("ads"),
+        _zipped(ORGANIC_JSON_COLUMNS, ORGANIC_ENTRY).alias("organic"),
     )
 
 
@@ -152,12 +148,15 @@ def fixed_slate(requests: DataFrame) -> DataFrame:
 
 
 def _state(**fields) -> Column:
-    order = ("i", "j", "run", "cnt", "forcing", "phase", "done", "bad", "placed", "out")
+    order = ("i", "j", "run", "cnt", "forcing", "phase", "done", "bad", "limit", "placed", "out")
     return F.struct(*[fields[k].alias(k) for k in order])
 
 
-def _initial_state() -> Column:
+def _initial_state(max_slots: int | Column | None) -> Column:
+    limit = max_slots if isinstance(max_slots, Column) else F.lit(max_slots)
     return _state(
+        # Kept in the state, so that a computed limit is computed once and not at every step.
+        limit=F.coalesce(limit, F.lit((1 << 31) - 1)).cast("int"),
         i=F.lit(0),
         j=F.lit(0),
         run=F.lit(0),
@@ -182,10 +181,9 @@ class _Fold:
     """Column expressions over one fold state ``s`` and the request's lists."""
 
     def __init__(self, s: Column, ads: Column, organic: Column, settings: BlendSettings, alpha: Column,
-                 beta: Column, max_slots: int | None):
+                 beta: Column):
         self.s, self.ads, self.organic, self.cfg = s, ads, organic, settings
         self.alpha, self.beta = alpha, beta
-        self.max_slots = max_slots
         self.n, self.m = F.size(ads), F.size(organic)
         self.ad = F.get(ads, s["i"])
         self.org = F.get(organic, s["j"])
@@ -202,9 +200,7 @@ class _Fold:
         )
 
     def full(self) -> Column:
-        if self.max_slots is None:
-            return F.lit(False)
-        return F.size(self.s["out"]) >= F.lit(self.max_slots)
+        return F.size(self.s["out"]) >= self.s["limit"]
 
     def with_ad(self) -> dict:
         s = self.s
@@ -227,7 +223,7 @@ class _Fold:
 def _apply(s: Column, act: Column, changes: dict) -> Column:
     """New state: each field takes the value of the first matching action, else stays."""
     fields = {}
-    for name in ("i", "j", "run", "cnt", "forcing", "phase", "done", "bad", "placed", "out"):
+    for name in ("i", "j", "run", "cnt", "forcing", "phase", "done", "bad", "limit", "placed", "out"):
         expr = None
         for code, values in changes.items():
             if name in values:
@@ -333,7 +329,7 @@ def blend_column(
     ads: str | Column = "ads",
     organic: str | Column = "organic",
     settings: BlendSettings = BlendSettings(),
-    max_slots: int | None = None,
+    max_slots: int | Column | None = None,
     alpha: Column | None = None,
     beta: Column | None = None,
 ) -> Column:
@@ -348,7 +344,8 @@ def blend_column(
 
     A NULL list, or a NULL score that has to be compared, gives a NULL slate.
     ``max_slots`` stops the merge once that many entries are placed; the
-    first ``max_slots`` entries are unchanged, which is all slot metrics need.
+    first ``max_slots`` entries are unchanged, which is all slot metrics need
+    (see :func:`slots_needed`).  NULL sets no limit.
     ``alpha`` and ``beta`` may be columns (for a grid of weights); they
     override the settings' values.
     """
@@ -368,20 +365,30 @@ def blend_column(
         steps = (n + m) * 4 + 4
 
     def step(acc: Column, _x: Column) -> Column:
-        fold = _Fold(acc, ads, organic, settings, alpha_col, beta_col, max_slots)
+        fold = _Fold(acc, ads, organic, settings, alpha_col, beta_col)
         decide, apply = (_documented_step if settings.mode == "as_documented" else _coded_step)(fold)
         # A finished merge skips the step entirely.
         return F.when(acc["done"], acc).otherwise(F.aggregate(F.array(decide), acc, lambda _s, act: apply(act)))
 
     result = F.aggregate(
         F.sequence(F.lit(1), steps),
-        _initial_state(),
+        _initial_state(max_slots),
         step,
         lambda acc: F.when(~acc["bad"], acc["out"]),
     )
     return F.when(ads.isNotNull() & organic.isNotNull(), result).cast(SLATE)
 
 
+def slots_needed(k: int, ads: str = "ads", organic: str = "organic") -> Column:
+    """The slots after which a merge may stop if only the first ``k`` count: ``k``, or NULL if a score is missing.
+
+    A missing score voids the slate wherever it has to be compared, so such
+    requests are merged to their end.
+    """
+    complete = F.forall(ads, lambda a: a["revenue"].isNotNull() & a["engagement"].isNotNull()) & F.forall(organic, lambda o: o["engagement"].isNotNull())
+    return F.when(complete, F.lit(k))
+
+
 def blended_slate(requests: DataFrame, settings: BlendSettings = BlendSettings()) -> DataFrame:
     """``(ad_request_id, slate)`` of every request, merged by utility."""
     return requests.select("ad_request_id", blend_column(settings=settings).alias("slate"))
@@ -394,6 +401,7 @@ __all__ = [
     "fixed_slate",
     "fixed_slate_column",
     "parse_request_lists",
+    "slots_needed",
 ]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import TOP_K, BlendSettings
@@ -12,26 +12,23 @@ from adlens.operators.blending import (
     blend_column,
     blended_slate_sql,
     fixed_slate_column,
+    slots_needed,
 )
 from adlens.operators.metrics import ad_load, slate_metrics_columns, slate_scores
 
 
-def with_slates(parsed: DataFrame, settings: BlendSettings = BlendSettings()) -> DataFrame:
-    """Add ``fixed_slate`` and ``blended_slate``."""
-    return parsed.withColumns({
+def with_slates(parsed: DataFrame, settings: BlendSettings = BlendSettings(), k: int = TOP_K) -> DataFrame:
+    """Add ``fixed_slate`` and ``blended_slate``, the latter complete for its first ``k`` slots at least."""
+    return parsed.withColumn("slots", slots_needed(k)).withColumns({
         "fixed_slate": fixed_slate_column(),
-        "blended_slate": blend_column(settings=settings),
-    })
+        "blended_slate": blend_column(settings=settings, max_slots=F.col("slots")),
+    }).drop("slots")
 
 
 def request_slate_metrics(parsed: DataFrame, settings: BlendSettings = BlendSettings(), k: int = TOP_K,
                           keep=("ad_request_id",)) -> DataFrame:
-    """Per request: ad load, engagement and revenue of the served and the blended slate.
-
-    The whole blend is made, because a missing score voids the slate wherever
-    it has to be compared.
-    """
-    return with_slates(parsed, settings).select(*keep, *slate_metrics_columns("fixed_slate", "blended_slate", k))
+    """Per request: ad load, engagement and revenue of the served and the blended slate."""
+    return with_slates(parsed, settings, k).select(*keep, *slate_metrics_columns("fixed_slate", "blended_slate", k))
 
 
 def cross_list_duplicates(parsed: DataFrame) -> DataFrame:
@@ -58,94 +55,59 @@ def daily_blend_metrics(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _pair_outcomes(alpha, beta):
-    """Whether each ad beats each organic item at these weights (the blend's only use of them)."""
-    return F.flatten(F.transform(
-        "ads",
-        lambda a: F.transform(
-            "organic", lambda o: (a["revenue"] + alpha * a["engagement"]) > (beta * o["engagement"])
-        ),
-    ))
+def _turning_points(alphas, beta: float) -> Column:
+    """Grid places from which on the blend can differ from the place before, first place included.
 
+    A blend depends on the weights only through which ads beat which organic
+    items.  With ``beta`` fixed, ``revenue + alpha * engagement`` only rises or
+    only falls along the grid (also in floating point), so each of these
+    outcomes changes once at most, and bisection finds where.
+    """
+    grid, n = F.array(*[F.lit(float(a)) for a in alphas]), len(alphas)
 
-def _monotone_signature(alpha, beta):
-    """Compact id of the comparison outcomes when only alpha varies.
+    def turns(ad, item):
+        wins = lambda at: (ad["revenue"] + F.get(grid, at) * ad["engagement"]) > F.lit(beta) * item["engagement"]
 
-    With beta fixed, ``revenue + alpha * engagement`` never decreases in
-    alpha when engagement > 0 and never increases when engagement < 0 (also
-    in floating point), and other pairs do not depend on alpha.  So along the
-    grid the winning pairs of each sign only grow or only shrink, and the two
-    counts of wins identify the outcome pattern exactly.
-    """
-    up, down = F.lit(1 << 32).cast("long"), F.lit(1).cast("long")
-    return F.aggregate(
-        F.flatten(F.transform(
-            "ads",
-            lambda a: F.transform(
-                "organic",
-                lambda o: F.when(
-                    (a["revenue"] + alpha * a["engagement"]) > (beta * o["engagement"]),
-                    F.when(a["engagement"] > 0, up).when(a["engagement"] < 0, down).otherwise(F.lit(0).cast("long")),
-                ).otherwise(F.lit(0).cast("long")),
-            ),
-        )),
-        F.lit(0).cast("long"),
-        lambda acc, x: acc + x,
-    )
+        def halve(found, _):
+            middle = F.shiftright(found["low"] + found["high"], 1)
+            turned = wins(middle) != wins(F.lit(0))
+            # A missing score never turns anything.
+            return F.when(found["low"] >= found["high"], found).when(turned, F.struct(found["low"].alias("low"), middle.alias("high"))).otherwise(
+                F.struct((middle + 1).alias("low"), found["high"].alias("high")))
 
+        steps = F.sequence(F.lit(1), F.lit(n.bit_length()))
+        # Where the last place is like the first, so are all others.
+        return F.when(wins(F.lit(n - 1)) != wins(F.lit(0)), F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.lit(n).alias("high")), halve, lambda s: s["low"]))
 
-def _grid_loads(parsed: DataFrame, alphas, beta, settings: BlendSettings, k: int) -> DataFrame:
-    """One row per (request, alpha) with the blended metrics at that weight.
+    points = F.flatten(F.transform("ads", lambda a: F.transform("organic", lambda o: turns(a, o))))
+    return F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0)), F.filter(points, lambda p: p.isNotNull()))))
 
-    The blend depends on the weights only through the ad-versus-organic
-    comparisons, so grid points with the same comparison outcomes give the
-    same slate.  Per request, the fold runs once per distinct outcome
-    pattern (at most pairs + 1 of them, as each comparison is linear in
-    alpha) and the result is shared by the grid points with that pattern.
-    All of this is per-row array work: no join and no shuffle before the
-    per-alpha aggregation.
+
+def _grid_loads(parsed: DataFrame, alphas, beta: float | None, settings: BlendSettings, k: int) -> DataFrame:
+    """One row per (request, alpha) with the metrics of the served page and of the blend at that weight.
+
+    With a fixed ``beta``, a request is blended once for each stretch of the
+    grid on which its blend can't change; otherwise ``beta`` follows ``alpha``
+    and each weight gets a blend.  It is all array work within a row, so nothing
+    is shuffled before the aggregation by weight.
     """
-    grid = F.array(*[F.lit(float(a)) for a in alphas])
-
-    def beta_for(a):
-        b = a if beta is None else F.lit(float(beta))
-        if settings.mode == "as_coded":
-            b = F.when(F.coalesce(b, F.lit(0.0)) == 0, a).otherwise(b)
-        return b
-
-    if beta is None:
-        patterns = F.transform(grid, lambda a: _pair_outcomes(a, beta_for(a)))
-    else:
-        patterns = F.transform(grid, lambda a: _monotone_signature(a, beta_for(a)))
-    g = parsed.where(F.col("ads").isNotNull() & F.col("organic").isNotNull()).select(
-        "ads", "organic",
-        ad_load(fixed_slate_column(), k).alias("fixed_ad_load"),
-        patterns.alias("patterns"),
-    ).withColumn("distinct_patterns", F.array_distinct("patterns"))
-
-    # One representative weight per outcome pattern: the first grid point showing it.
-    g = g.withColumn("reps", F.transform(
-        "distinct_patterns",
-        lambda p: F.element_at(grid, F.array_position(F.col("patterns"), p).cast("int")),
-    ))
-
-    def metrics_at(a):
-        slate = blend_column(settings=settings, alpha=a, beta=beta_for(a))
-        return slate_scores(slate, k, prefix="blended_")
-
-    g = g.withColumn("per_pattern", F.transform("reps", metrics_at))
-    per_alpha = F.transform(
-        "patterns",
-        lambda p: F.element_at(F.col("per_pattern"), F.array_position(F.col("distinct_patterns"), p).cast("int")),
-    )
-    exploded = g.select("fixed_ad_load", F.posexplode(per_alpha).alias("i", "m"))
-    return exploded.select(
-        F.element_at(grid, F.col("i") + 1).alias("alpha"),
-        "fixed_ad_load",
-        "m.blended_ad_load",
-        "m.blended_revenue",
-        "m.blended_engagement",
-    )
+    grid, n = F.array(*[F.lit(float(a)) for a in alphas]), len(alphas)
+    if beta is not None and settings.mode == "as_coded" and beta == 0:
+        beta = None  # this mode takes a beta of 0 for alpha
+    starts = F.sequence(F.lit(0), F.lit(n - 1)) if beta is None else _turning_points(alphas, float(beta))
+    # Requests without lists get no stretches, and thus no rows; a filter would parse all lists twice.
+    starts = F.when(F.col("ads").isNotNull() & F.col("organic").isNotNull(), starts)
+    pages = parsed.select("ads", "organic", slots_needed(k).alias("slots"), ad_load(fixed_slate_column(), k).alias("fixed_ad_load"), starts.alias("starts"))
+
+    def metrics_from(start, i):
+        alpha = F.get(grid, start)
+        slate = blend_column(settings=settings, alpha=alpha, beta=alpha if beta is None else F.lit(float(beta)), max_slots=F.col("slots"))
+        until = F.coalesce(F.get("starts", i + 1), F.lit(n)) - 1
+        return F.struct(F.sequence(start, until).alias("places"), slate_scores(slate, k, prefix="blended_").alias("scores"))
+
+    stretches = pages.select("fixed_ad_load", F.explode(F.transform("starts", metrics_from)).alias("m"))
+    placed = stretches.select("fixed_ad_load", "m.scores.*", F.explode("m.places").alias("place"))
+    return placed.select(F.get(grid, F.col("place")).alias("alpha"), "fixed_ad_load", "blended_ad_load", "blended_revenue", "blended_engagement")
 
 
 SWEEP_ALPHAS = (5, 10, 20, 40, 80)

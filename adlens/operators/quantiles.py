@@ -2,25 +2,23 @@
 
 ``approx_quantiles`` is Spark's ``percentile_approx`` (a mergeable sketch).
 ``exact_quantiles`` finds, per group and probability p, the smallest value v
-with at least ``ceil(p * n)`` values <= v, in two distributed passes:
-
-1. per group: n and approximate bounds around each target rank (the sketch's
-   rank error is at most n / accuracy, so the bounds bracket the answer);
-2. per group and p: the number of values below the lower bound, and the
-   counts of the distinct values inside the bounds.  Only this narrow band is
-   ordered, by a window over (group, p).
-
-The values are checkpointed once (reliable checkpoint in the shared
-folder), so every pass reads stored values.  If a band ever fails to contain the target rank it is widened and the second
-pass repeats, ending at the whole value range, so the result is always exact.
+with at least ``ceil(p * n)`` values <= v, by repeated bucket counts.  A sketch
+names some values that cut a group into buckets of similar size; each of these
+values gets a bucket of its own.  Rows are counted by bucket, and only the bucket
+with the wanted rank is looked at again, until it holds a single value.  Every
+round leaves a small share of the rows, whatever their distribution, and no task
+ever orders them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 10000
+CUTS = 100  # values that cut a group in each round
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probs, accuracy: int = ACCURACY) -> DataFrame:
@@ -29,86 +27,54 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs, accuracy: int
     return q.select(group, *[F.col("_q")[i].alias(f"p{i}") for i in range(len(probs))])
 
 
-def _bounds(vals: DataFrame, probs, margin, accuracy: int) -> DataFrame:
-    """One row per (group, probability): target rank and a value band that should contain it."""
-    if margin is None:
-        agg = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-        band = [(F.lit(None).cast("double"), F.lit(None).cast("double")) for _ in probs]
-    else:
-        qs = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)})
-        agg = vals.groupBy("g").agg(
-            F.count(F.lit(1)).alias("n"), F.percentile_approx("v", qs, accuracy).alias("_b"))
-        band = [
-            (F.col("_b")[qs.index(min(max(p - margin, 0.0), 1.0))],
-             F.col("_b")[qs.index(min(max(p + margin, 0.0), 1.0))])
-            for p in probs
-        ]
-    return agg.select(
-        "g",
-        F.inline(F.array(*[
-            F.struct(
-                F.lit(i).alias("pi"),
-                F.greatest(F.ceil(F.lit(p) * F.col("n")).cast("long"), F.lit(1)).alias("rank"),
-                lo.alias("lo"),
-                hi.alias("hi"),
-            )
-            for i, (p, (lo, hi)) in enumerate(zip(probs, band))
-        ])),
-    )
-
-
-def _select_in_band(vals: DataFrame, per_p: DataFrame) -> DataFrame:
-    """Per (group, probability): the value at the target rank if the band holds it, and whether it did."""
-    joined = vals.join(F.broadcast(per_p), "g")
-    in_band = (F.col("lo").isNull() | (F.col("v") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("v") <= F.col("hi")))
-    below = joined.groupBy("g", "pi").agg(
-        F.count_if(F.col("lo").isNotNull() & (F.col("v") < F.col("lo"))).alias("below"))
-    band = joined.where(in_band).groupBy("g", "pi", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("g", "pi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        band.join(below, ["g", "pi"])
-        .join(per_p.select("g", "pi", "rank"), ["g", "pi"])
-        .withColumn("cum", F.col("below") + F.sum("c").over(w))
-    )
-    found = ranked.where(F.col("cum") >= F.col("rank")).groupBy("g", "pi").agg(
-        F.min("v").alias("q"), F.min(F.col("cum") - F.col("c")).alias("before"), F.first("rank").alias("rank"))
-    return per_p.select("g", "pi").join(found, ["g", "pi"], "left").select(
-        "g", "pi", "q", (F.col("q").isNotNull() & (F.col("before") < F.col("rank"))).alias("ok"))
+def _buckets(vals: DataFrame, bands: DataFrame, cuts: int) -> list:
+    """Number, smallest and greatest value of each bucket within the bands, in order per group and probability."""
+    above, under = F.col("low").isNull() | (F.col("v") > F.col("low")), F.col("high").isNull() | (F.col("v") < F.col("high"))
+    inside = vals.join(F.broadcast(bands), "g").where(above & under).select("g", "pi", "v")
+    edges = inside.groupBy("g", "pi").agg(F.array_distinct(F.percentile_approx("v", [i / cuts for i in range(1, cuts)], 10 * cuts)).alias("edges"))
+    # The edges are taken once: a sketch merged anew may give others.
+    edges = vals.sparkSession.createDataFrame(edges.collect(), edges.schema)
+    below = F.size(F.filter("edges", lambda e: e < F.col("v")))
+    bucket = 2 * below + F.array_contains("edges", F.col("v")).cast("int")
+    counts = inside.join(F.broadcast(edges), ["g", "pi"]).groupBy("g", "pi", bucket.alias("bucket"))
+    return counts.agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).orderBy("g", "pi", "bucket").collect()
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs, accuracy: int = ACCURACY,
-                    stored: bool = False) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, probs, cuts: int = CUTS, stored: bool = False) -> DataFrame:
     """``(group, p0, p1, ...)``: exact lower quantiles, one column per probability.
 
-    Meant for a modest number of groups: the answers (one value per group
-    and probability) are gathered to build the result.  ``stored=True``
+    Meant for a modest number of groups: each round gathers ``2 * cuts`` counts
+    per group and probability, however many values there are.  ``stored=True``
     says ``df`` is already materialized (for example checkpointed), so it
     is read as is.
     """
     probs = list(probs)
     spark = df.sparkSession
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    # Several passes may read the values: save them once to the shared
-    # checkpoint folder so upstream work (such as slate folds) is not repeated.
+    # Several passes read the values: save them once to the shared checkpoint
+    # folder so upstream work (such as slate folds) is not repeated.
     if not stored:
         vals = vals.checkpoint(eager=True)
-    answers, todo = {}, None
-    for margin in (3.0 / accuracy, 30.0 / accuracy, None):
-        per_p = _bounds(vals, probs, margin, accuracy)
-        if todo is not None:
-            per_p = per_p.join(F.broadcast(todo), ["g", "pi"], "left_semi")
-        # The bounds are taken once: a sketch merged anew may give others.
-        per_p = spark.createDataFrame(per_p.collect(), per_p.schema)
-        rows = _select_in_band(vals, per_p).collect()
-        for r in rows:
-            if r["ok"] or margin is None:
-                answers[(r["g"], r["pi"])] = r["q"]
-        failed = [(r["g"], r["pi"]) for r in rows if not r["ok"]]
-        if not failed or margin is None:
-            break
-        todo = spark.createDataFrame(failed, vals.select("g").schema.add("pi", "int"))
-    groups = sorted({g for g, _ in answers}, key=lambda x: (x is None, x))
-    out = [(g, *[answers.get((g, i)) for i in range(len(probs))]) for g in groups]
+    sizes = {r.g: r["count"] for r in vals.where(F.col("g").isNotNull()).groupBy("g").count().collect()}
+    schema = vals.select("g").schema.add("pi", "integer").add("low", "double").add("high", "double")
+    ranks = {(g, i): max(math.ceil(p * n), 1) for g, n in sizes.items() for i, p in enumerate(probs)}
+    bands, answers = {key: (None, None) for key in ranks}, {}
+    while bands:
+        found: dict = {}
+        for r in _buckets(vals, spark.createDataFrame([(*key, *band) for key, band in bands.items()], schema), cuts):
+            found.setdefault((r.g, r.pi), []).append(r)
+        for key, buckets in found.items():
+            at = 0
+            while ranks[key] > buckets[at].n:
+                ranks[key] -= buckets[at].n
+                at += 1
+            hit = buckets[at]
+            low, high = bands.pop(key)
+            if hit.low == hit.high or math.isnan(hit.low):
+                answers[key] = hit.low
+            else:
+                bands[key] = (buckets[at - 1].high if at else low, buckets[at + 1].low if at + 1 < len(buckets) else high)
+    out = [(g, *[answers.get((g, i)) for i in range(len(probs))]) for g in sorted(sizes)]
     schema = vals.select(F.col("g").alias(group)).schema
     for i in range(len(probs)):
         schema = schema.add(f"p{i}", "double")

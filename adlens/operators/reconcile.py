@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import CATEGORY_PLACEMENTS
-from adlens.functions.columns import day_range_filter, epoch_seconds, safe_ratio, utc_date
+from adlens.functions.columns import day_range_filter, epoch_seconds, rounded_mean, safe_ratio, utc_date
 from adlens.operators.keyfilter import rows_sharing_keys
 
 
@@ -48,7 +48,7 @@ def bid_status_summary(bids: DataFrame, day) -> DataFrame:
     return _bids_on(bids, day).groupBy("bid_status").agg(
         F.count(F.lit(1)).alias("bids"),
         F.count_distinct("auction_id").alias("auctions"),
-        F.round(F.avg("bid_price"), 2).cast("double").alias("avg_price"),
+        rounded_mean("bid_price", 2).alias("avg_price"),
     )
 
 

@@ -30,6 +30,10 @@ from adlens.sources.sinks import existing_partitions
 KEYED_COLUMNS = (
     "impression_id", "received_at", "copies", "event_at", "store_id", "item_key", "card_position", "is_sponsored",
 )
+_SCHEMA = (
+    "impression_id string, received_at timestamp, copies long, event_at timestamp, store_id long, item_key string, "
+    "card_position int, is_sponsored boolean"
+)
 _CARRIED = ("event_at", "store_id", "item_key", "card_position", "is_sponsored")
 
 
@@ -109,7 +113,7 @@ def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
         merged.write.mode("overwrite").partitionBy("first_day").parquet(staging)
         spark.createDataFrame([(batch_id, affected)], "batch_id long, days array<date>").write.mode(
             "append").parquet(f"{root}/_staged")
-    body = spark.createDataFrame([], spark.read.parquet(staging).drop("first_day").schema)
+    body = spark.createDataFrame([], _SCHEMA)
     # Only a partition that holds rows now and gets none from this batch needs
     # an explicit reset; the dynamic overwrite below replaces all others.
     stale = existing_partitions(spark, root, "first_day") - existing_partitions(spark, staging, "first_day")
@@ -118,7 +122,7 @@ def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
             continue
         body.write.mode("overwrite").parquet(f"{root}/first_day={d.isoformat()}")
     (
-        spark.read.parquet(staging).withColumn("first_day", F.col("first_day").cast("date")).write.mode("overwrite")
+        spark.read.schema(f"{_SCHEMA}, first_day date").parquet(staging).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("first_day").parquet(root)
     )
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/_applied")
@@ -126,7 +130,7 @@ def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
 
 def read_keyed_views(spark, table: str) -> DataFrame:
     """The keyed table's rows in their documented column order."""
-    return spark.read.parquet(table).select(*KEYED_COLUMNS)
+    return spark.read.schema(_SCHEMA).parquet(table).select(*KEYED_COLUMNS)
 
 
 # Reference statement (DuckDB SQL over the raw logs): the keyed table after all views are merged.

@@ -30,8 +30,7 @@ def _checked_raw(spark: SparkSession, path: str, table: str, fmt: str) -> DataFr
 
 def _store(df: DataFrame, target: str, part: str, columns) -> DataFrame:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(target)
-    back = df.sparkSession.read.parquet(target).withColumn(part, F.col(part).cast("date"))
-    return back.select(*columns)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*columns)
 
 
 def bid_event_ingest(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
@@ -81,7 +80,7 @@ FROM card_views
 FUNNEL_INGEST_SQL = """
 SELECT *, (auction_at AT TIME ZONE 'UTC')::DATE AS auction_day,
        CASE WHEN json_valid(pricing_metadata)
-             AND regexp_full_match(json_extract_string(pricing_metadata, '$.adRank'), '\\s*-?[0-9]+\\s*')
+             AND json_type(pricing_metadata, '$.adRank') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(json_extract_string(pricing_metadata, '$.adRank') AS INTEGER) END AS ad_rank
 FROM ad_funnel
 """

@@ -59,14 +59,14 @@ def blend_evaluation(request_lists: DataFrame, out_dir: str, settings: BlendSett
     """
     spark = request_lists.sparkSession
     base = out_dir.rstrip("/")
-    slates = with_slates(parse_request_lists(request_lists), settings)
+    slates = with_slates(parse_request_lists(request_lists), settings, k)
     metrics = slates.select(
         "day", "ad_request_id", *slate_metrics_columns("fixed_slate", "blended_slate", k),
         ad_slot_flags("fixed_slate", k).alias("fixed_ad_slots"),
         ad_slot_flags("blended_slate", k).alias("blended_ad_slots"),
     )
     metrics.write.mode("overwrite").partitionBy("day").parquet(f"{base}/slate_metrics")
-    stored = spark.read.parquet(f"{base}/slate_metrics")
+    stored = spark.read.schema(metrics.schema).parquet(f"{base}/slate_metrics")
     hist = slot_histogram_from_flags(stored, {"fixed": "fixed_ad_slots", "blended": "blended_ad_slots"}, k)
     hist.write.mode("overwrite").parquet(f"{base}/slot_histogram")
     return metric_summary(stored, METRIC_NAMES, exact=False)

@@ -17,19 +17,24 @@ from pyspark.sql import SparkSession
 
 from adlens.config import BLEND_ARMS, TOP_K, BlendSettings
 from adlens.operators import assembly as A
+from adlens.operators import auctions as AU
 from adlens.operators import evaluation as V
 from adlens.operators import experiments as X
 from adlens.operators import metrics as M
 from adlens.operators import profiling as P
 from adlens.operators import reconcile as R
+from adlens.operators import sessions as SE
+from adlens.operators import significance as SG
+from adlens.operators.audit import blend_rule_audit as audit_blends
 from adlens.operators.blending import blended_slate, fixed_slate, parse_request_lists
 from adlens.plans import dedup, ingest
 from adlens.plans import experiments as XP
+from adlens.plans import performance as PF
 from adlens.plans import reconcile as RP
 from adlens.plans import requests as RQ
 from adlens.plans import slates as SP
 from adlens.sources.session import shared_dir
-from adlens.sources.tables import LogTables, read_source
+from adlens.sources.tables import LogTables, read_source, spread
 from adlens.streaming import jobs as ST
 
 # Default report parameters.
@@ -116,7 +121,7 @@ def served_page_metrics(spark, base):
 # ----------------------------------------------------------- slates and blending
 
 def _parsed(spark, base):
-    return parse_request_lists(_t(spark, base).request_lists)
+    return parse_request_lists(spread(_t(spark, base).request_lists, "ad_request_id"))
 
 
 def parse_request_lists_report(spark, base):
@@ -162,7 +167,12 @@ def slot_histogram_report(spark, base):
 
 def blend_evaluation(spark, base):
     """Whole blend evaluation job with stored metrics and slot histograms."""
-    return SP.blend_evaluation(_t(spark, base).request_lists, run_dir(spark, "blend_evaluation"))
+    return SP.blend_evaluation(spread(_t(spark, base).request_lists, "ad_request_id"), run_dir(spark, "blend_evaluation"))
+
+
+def blend_rule_audit(spark, base):
+    """How often served pages and both blends break the page rules."""
+    return audit_blends(_parsed(spark, base))
 
 
 def cross_list_duplicates(spark, base):
@@ -271,6 +281,53 @@ def experiment_impression_readout(spark, base):
     return XP.experiment_impression_readout(_t(spark, base), run_dir(spark, "impression_readout_csv"))
 
 
+def experiment_significance(spark, base):
+    """Difference between the arms per consumer, with a 95 % interval, for three metrics."""
+    t = _t(spark, base)
+    consumers = SG.assigned_consumers(X.distinct_exposures(t.exposures))
+    metrics = SG.consumer_metrics(consumers, X.paid_auctions(t.funnel, START, END), t.views, t.stores)
+    return SG.arm_differences(metrics)
+
+
+# ----------------------------------------------------------- auction performance and forecasts
+
+def auction_kpis_daily(spark, base):
+    """Per day and placement: win rate, revenue per auction and ad quality."""
+    t = _t(spark, base)
+    return AU.auction_kpis_daily(t.bids, t.funnel)
+
+
+def auction_replay(spark, base):
+    """Per day and placement: revenue of the best ads by expected value against the ads shown."""
+    return AU.auction_replay(_t(spark, base).funnel)
+
+
+def auction_history_features(spark, base):
+    """Every ad candidate with its competition and past performance, stored by day."""
+    return PF.history_features_job(_t(spark, base), run_dir(spark, "auction_features"))
+
+
+def session_kpis(spark, base):
+    """Per session: what it saw, and the revenue and clicks expected from it."""
+    t = _t(spark, base)
+    return SE.session_kpis(t.views, t.funnel, t.predictions)
+
+
+def rolling_distinct_keys(spark, base):
+    """Approximate distinct keys per log over rolling weeks and to date."""
+    return PF.rolling_keys_job(_t(spark, base), run_dir(spark, "key_summaries"))
+
+
+def win_rate_model(spark, base):
+    """The chance of winning of every bid of the last three days."""
+    return PF.win_rate_job(_t(spark, base), run_dir(spark, "win_rate"))
+
+
+def kpi_forecast_model(spark, base):
+    """Revenue and engagement of the last three days' blended pages, forecast from their requests."""
+    return PF.kpi_forecast_job(spread(_t(spark, base).request_lists, "ad_request_id"), run_dir(spark, "kpi_forecast"))
+
+
 # ----------------------------------------------------------- ingest, dedup, streams
 
 def bid_event_ingest(spark, base):

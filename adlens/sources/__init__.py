@@ -7,8 +7,7 @@ from adlens.sources.tables import (
     normalize_decimals,
     read_source,
     read_table,
-    scan_date_range,
-    scan_partition,
+    spread,
 )
 
 __all__ = [
@@ -18,8 +17,7 @@ __all__ = [
     "read_source",
     "read_stage",
     "read_table",
-    "scan_date_range",
-    "scan_partition",
+    "spread",
     "shared_dir",
     "use_utc",
     "write_days",

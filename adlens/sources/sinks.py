@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,47 +10,47 @@ from pyspark.sql import functions as F
 from adlens.functions.columns import as_date
 
 
-def existing_partitions(spark: SparkSession, target: str, part_col: str) -> set:
-    """Values of ``part_col`` that have files under ``target`` (from the file listing only)."""
+def partition_files(spark: SparkSession, target: str, part_col: str) -> dict[str, set[str]]:
+    """The files under ``target`` for each value of ``part_col``, from the file listing only."""
     try:
         files = spark.read.parquet(target).inputFiles()
     except Exception as err:  # nothing written yet
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return set()
+            return {}
         raise
-    pattern = re.compile(rf"/{re.escape(part_col)}=([^/]+)/")
-    return {m.group(1) for f in files for m in [pattern.search(f)] if m}
+    pattern, found = re.compile(rf"/{re.escape(part_col)}=([^/]+)/"), {}
+    for file in files:
+        if value := pattern.search(file):
+            found.setdefault(value.group(1), set()).add(file)
+    return found
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job has just made."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+def existing_partitions(spark: SparkSession, target: str, part_col: str) -> set:
+    """Values of ``part_col`` that have files under ``target``."""
+    return set(partition_files(spark, target, part_col))
 
 
 def write_days(df: DataFrame, target: str, days, day_col: str = "day") -> None:
     """Replace the listed day partitions of ``target`` with the rows of ``df``.
 
-    The rows are computed into a staging folder first, so a run that fails
-    leaves the stored days as they were.  Then dynamic partition overwrite
-    replaces every listed day that has rows, and a listed day that has files
-    but no new rows becomes empty.  Days outside the list are never touched.
+    Dynamic partition overwrite replaces the days that have rows when the job
+    commits, so a run that fails leaves the stored days as they were.  A listed
+    day that still has its old files afterwards got no rows and becomes empty.
+    Days outside the list are never touched.
     """
     spark = df.sparkSession
     root = target.rstrip("/")
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    df.write.partitionBy(day_col).parquet(staging)
-    fresh = existing_partitions(spark, staging, day_col)
-    stale = (existing_partitions(spark, root, day_col) & {as_date(d).isoformat() for d in days}) - fresh
-    if fresh:
-        staged = spark.read.schema(df.schema).parquet(staging).select(df.columns)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(root)
+    before = partition_files(spark, root, day_col)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(root)
+    after = partition_files(spark, root, day_col)
+    listed = {as_date(d).isoformat() for d in days}
+    stale = {d for d in listed & set(after) if after[d] == before.get(d)}
+    if not after:
+        # An empty stage still needs a file that holds its columns.
+        stale = {min(listed, default="1970-01-01")}
     empty = spark.createDataFrame([], df.drop(day_col).schema)
     for day in stale:
         empty.write.mode("overwrite").parquet(f"{root}/{day_col}={day}")
-    if not fresh and not existing_partitions(spark, root, day_col):
-        df.limit(0).drop(day_col).write.mode("overwrite").parquet(f"{root}/{day_col}={as_date(list(days)[0]).isoformat()}")
-    _remove(spark, staging)
 
 
 def read_stage(spark: SparkSession, target: str, columns, start=None, end=None, day_col: str = "day") -> DataFrame:

@@ -29,7 +29,6 @@ from pyspark.sql.types import (
 )
 
 from adlens import schemas
-from adlens.functions.columns import day_range_filter, utc_date
 from adlens.sources.session import use_utc
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
@@ -156,18 +155,13 @@ class LogTables:
         return self.read("request_lists")
 
 
-def scan_partition(df: DataFrame, day, date_col: str = "partition_date") -> DataFrame:
-    """Rows of one date partition; prunes partitions of a date-partitioned table."""
-    return df.where(F.col(date_col) == F.lit(day).cast("date"))
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal a table that has fewer parts than the cluster has cores over all of them, by ``key``.
 
-
-def scan_date_range(df: DataFrame, time_col: str, start, end, day_col: str = "day") -> DataFrame:
-    """Rows whose UTC date of ``time_col`` lies in ``[start, end]``, tagged with that date.
-
-    One range scan replaces a union of per-day queries; the range predicate is
-    pushed to the source.
+    Meant for costly work on each row of a small table; a large one stays as it is.
     """
-    return df.where(day_range_filter(time_col, start, end)).withColumn(day_col, utc_date(time_col))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
 
 def normalize_decimals(df: DataFrame) -> DataFrame:

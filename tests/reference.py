@@ -57,8 +57,9 @@ def rounded(row, digits=6):
 
 
 def assert_same(spark_rows, duck_rows, rel=1e-9):
-    left = sorted((rounded(_norm(tuple(r))) for r in spark_rows), key=_key)
-    right = sorted((rounded(_norm(tuple(r))) for r in duck_rows), key=_key)
+    # Rounding only lines the rows up; values are compared in full.
+    left = sorted((_norm(tuple(r)) for r in spark_rows), key=lambda r: _key(rounded(r)))
+    right = sorted((_norm(tuple(r)) for r in duck_rows), key=lambda r: _key(rounded(r)))
     assert len(left) == len(right), f"row counts differ: spark {len(left)} duckdb {len(right)}"
     for a, b in zip(left, right):
         assert _close(a, b, rel), f"rows differ:\n spark  {a}\n duckdb {b}"

@@ -200,7 +200,7 @@ def test_approx_auction_count_close_to_exact(spark, sf001):
 def test_json_counts_only_as_one_whole_value(spark):
     # Deliberately damaged JSON texts, made up for this test.
     rows = [('{"adRank":3}', 3), ('{"adRank":3} xx', None), ('{"adRank":3}} xx', None), ('{"adRank":3},{}', None),
-            ("{'adRank':3}", None), ('{"adRank":3', None), ('{"adRank":2.5}', None), ("{}", None), (None, None)]
+            ("{'adRank':3}", None), ('{"adRank":3', None), ('{"adRank":2.5}', None), ("{}", None), (None, None), ('{"adRank":"7"}', None), ('{"adRank":-7 }', -7)]
     df = spark.createDataFrame(rows, "text string, expected int")
     assert all(r["got"] == r["expected"] for r in df.withColumn("got", json_int("text", "adRank")).collect())
 
