@@ -15,6 +15,7 @@ copies never meets pair by pair.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -149,10 +150,11 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
 
     # Nodes with the same lead are first compared with the most typical of them,
     # whose rare shingles have the most holders.
-    typical = leads.where("place = 1").groupBy("lead").agg(F.max_by("node", F.struct("typical", "node")).alias("b"))
-    met = saved(leads.join(typical, "lead").select(F.col("node").alias("a"), "b", "n", "place"), "typical-members")
+    typical = leads.where("place = 1").groupBy("lead").agg(F.max_by(F.struct("node", "n"), F.struct("typical", "node")).alias("b"))
+    met = saved(leads.join(typical, "lead").select(F.col("node").alias("a"), "b.node", "n", "place", F.col("b.n").alias("n_b")).withColumnRenamed("node", "b"), "typical-members")
     one, two = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    both = met.where("a != b").select("a", "b").distinct().join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
+    fitting = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
+    both = met.where((F.col("a") != F.col("b")) & fitting).select("a", "b").distinct().join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
     first_links = saved(both.where(F.col("common") * 100 >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"), "first-links")
     labels = components(first_links)
 
@@ -169,7 +171,7 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     foreign = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
     index = saved(index.select("node", "token").join(grouped, "node"), "grouped-shingles")
     seen = index.join(matrix(index), (F.col("token") == F.col("held")) & foreign).groupBy("node", "n", "component", "own", "other").agg(F.count("*").alias("shared"))
-    visits = saved(seen.where(F.col("shared") >= fewest).drop("shared"), "group-visits")
+    visits = saved(_fitting_visits(seen.where(F.col("shared") >= fewest).drop("shared"), grouped, percent), "group-visits")
 
     # The same over the whole sets of the nodes that are left.
     visitors = saved(visits.select("node", "n", "component", "own").distinct(), "visitors")
@@ -223,6 +225,24 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     return result.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("component_id") < (1 << 63) - 1, F.col("component_id")).alias("component_id"), "row_key", "group_key")
 
 
+def _fitting_visits(visits: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """The visits to groups that hold a member of another component of a size that the visitor can be alike to.
+
+    Sizes fall into bands whose ends are ``percent`` apart, so partners are in
+    the visitor's band or next to it.
+    """
+
+    def band(n: str) -> Column:
+        return F.floor(F.log(F.col(n).cast("double")) / math.log(100 / percent)) if percent < 100 else F.col(n)
+
+    sizes = grouped.groupBy(F.col("own").alias("other"), band("n").alias("band")).agg(
+        F.min("n").alias("least"), F.max("n").alias("greatest"), F.min("component").alias("low"), F.max("component").alias("high"))
+    near = F.explode(F.array(band("n") - 1, band("n"), band("n") + 1)).alias("band")
+    fits = (100 * F.col("greatest") >= percent * F.col("n")) & (percent * F.col("least") <= 100 * F.col("n"))
+    foreign = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
+    return visits.select("*", near).join(sizes, ["other", "band"]).where(fits & foreign).select(visits.columns).distinct()
+
+
 def _compare_blocks(batches, percent: int):
     """One link for every two components of a pair of blocks that have any."""
     for batch in batches:
