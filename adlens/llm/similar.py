@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from adlens.llm.components import components
 from adlens.llm.tables import saved
 from adlens.llm.words import groups, sequence_hashes, word_hashes
+from adlens.operators.keyfilter import rows_sharing_keys
 
 SHARED = 4  # rare shingles that alike documents must share before they are looked at, at least
 SHARED_PART = 20  # and at least one in so many of all
@@ -119,7 +120,8 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     rows = saved(docs.mapInArrow(summed_up, "doc_id long, row_key long, n long, set_key binary, rare array<long>").withColumn("node", F.xxhash64("set_key")), "shingle-sets")
     last = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1))
     # Equal sets are one node.
-    nodes = rows.where("n > 0").groupBy("node", "set_key").agg(F.min(last).alias("first"), F.first("n").alias("n"), F.first("rare").alias("rare"))
+    nodes = rows.where("n > 0").groupBy("node", "set_key").agg(F.min(F.struct(last.alias("id"), "row_key")).alias("first"), F.first("n").alias("n"), F.first("rare").alias("rare"))
+    nodes = nodes.select("node", F.col("first.id").alias("first"), F.col("first.row_key").alias("row_key"), "n", "rare")
 
     # The index of rare shingles, without those that only one node has, and
     # without nodes that then have fewer than any partner would share.
@@ -131,30 +133,33 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     leads = index.groupBy("node", "lead").agg(F.count("*").alias("led"), F.sum("holders").alias("holders"))
     own = Window.partitionBy("node")
     leads = leads.withColumns({"all": F.sum("led").over(own), "typical": F.sum("holders").over(own), "place": F.row_number().over(own.orderBy(F.desc("led"), "lead"))})
-    leads = leads.where(F.col("place") <= LEADS).join(nodes.select("node", "n", "first"), "node").where(F.col("all") >= fewest)
-    leads = saved(leads.select("node", "n", "first", "lead", "place", "typical"), "group-leads")
+    leads = leads.where(F.col("place") <= LEADS).join(nodes.select("node", "n", "row_key"), "node").where(F.col("all") >= fewest)
+    leads = saved(leads.select("node", "n", "row_key", "lead", "place", "typical"), "group-leads")
 
     def whole_sets(batches):
         for batch in batches:
             for a, b in groups(batch.column(1)):
                 part = batch.slice(a, b - a)
                 found = shingle_sets(part.column(1), words_each)
-                keys = [hashlib.blake2b(f.tobytes(), digest_size=16).digest() for f in found]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(keys, pa.binary()), lists], ["node", "set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["node", "shingles"])
 
-    left = leads.where("place = 1").select("node", F.col("first").alias("doc_id"))
-    sets = docs.withColumn("doc_id", last).join(left, "doc_id").select("node", "text").mapInArrow(whole_sets, "node long, set_key binary, shingles array<long>")
-    # Another text under the same id is another node.
-    sets = saved(sets.where(F.xxhash64("set_key") == F.col("node")).dropDuplicates(["node"]).select("node", "shingles"), "whole-sets")
+    # Only texts that may be needed are shuffled, and of repeated rows one is
+    # enough.  Both sides of this join and of those with whole sets grow with the
+    # documents, so they are merged at every size and never broadcast.
+    left = leads.where("place = 1").select("row_key", "node")
+    needed = rows_sharing_keys(docs.select("row_key", "text"), left, "row_key")
+    texts = needed.join(left.hint("merge"), "row_key").dropDuplicates(["row_key"])
+    sets = saved(texts.select("node", "text").mapInArrow(whole_sets, "node long, shingles array<long>"), "whole-sets")
+    by_node = sets.hint("merge")
 
     # Nodes with the same lead are first compared with the most typical of them,
     # whose rare shingles have the most holders.
     typical = leads.where("place = 1").groupBy("lead").agg(F.max_by(F.struct("node", "n"), F.struct("typical", "node")).alias("b"))
     met = saved(leads.join(typical, "lead").select(F.col("node").alias("a"), "b.node", "n", "place", F.col("b.n").alias("n_b")).withColumnRenamed("node", "b"), "typical-members")
-    one, two = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    one, two = by_node.select(F.col("node").alias("a"), F.col("shingles").alias("x")), by_node.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     fitting = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    both = met.where((F.col("a") != F.col("b")) & fitting).select("a", "b").distinct().join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
+    both = met.where((F.col("a") != F.col("b")) & fitting).select("a", "b").distinct().join(one.hint("merge"), "a").join(two.hint("merge"), "b").withColumn("common", F.size(F.array_intersect("x", "y")))
     first_links = saved(both.where(F.col("common") * 100 >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"), "first-links")
     labels = components(first_links)
 
@@ -179,9 +184,9 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     def qualifying(visits: DataFrame) -> DataFrame:
         asked = visitors.join(visits.select(F.col("other").alias("own")).distinct(), "own", "left_semi")
         smallest = asked.groupBy(F.col("own").alias("other")).agg(F.min("n").alias("least"))
-        held = matrix(asked.join(sets, "node").select("component", "own", F.explode("shingles").alias("token"))).withColumnRenamed("other", "holder")
-        shingles = visits.join(sets, "node").select("node", "n", "component", "own", "other", F.explode("shingles").alias("token"))
-        bound = shingles.join(held, (F.col("token") == F.col("held")) & (F.col("other") == F.col("holder")) & foreign)
+        held = matrix(asked.join(by_node, "node").select("component", "own", F.explode("shingles").alias("token"))).withColumnRenamed("other", "holder")
+        shingles = visits.join(by_node, "node").select("node", "n", "component", "own", "other", F.explode("shingles").alias("token"))
+        bound = shingles.join(held.hint("merge"), (F.col("token") == F.col("held")) & (F.col("other") == F.col("holder")) & foreign)
         bound = bound.groupBy("node", "n", "component", "own", "other").agg(F.count("*").alias("most")).join(smallest, "other")
         partner = F.greatest(F.col("least"), _needed(F.col("n"), percent))
         return bound.where(F.col("most") * (100 + percent) >= percent * (F.col("n") + partner)).select("node", "component", "own", "other")
@@ -209,7 +214,7 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     key = F.when(large, F.xxhash64("node")).otherwise(F.xxhash64("component"))
     block = F.pmod(key, F.ceil(F.when(large, F.col("members")).otherwise(F.col("rest")) / BLOCK_SETS))
     blocks = sides.join(parts, [*pair, "side", "component"]).withColumns({"whole": F.when(large, F.col("component")), "block": block})
-    blocks = blocks.join(sets.select("node", "shingles"), "node").groupBy(*pair, "side", "whole", "block").agg(F.collect_list(F.struct("node", "component", "shingles")).alias("sets"))
+    blocks = blocks.join(by_node, "node").groupBy(*pair, "side", "whole", "block").agg(F.collect_list(F.struct("node", "component", "shingles")).alias("sets"))
     blocks = saved(blocks.withColumn("name", F.xxhash64("side", "whole", "block")), "set-blocks")
     other = blocks.select(*pair, F.col("side").alias("side_b"), F.col("whole").alias("whole_b"), F.col("name").alias("name_b"), F.col("sets").alias("sets_b"))
     facing = F.when(F.col("low") == F.col("high"), F.col("name") <= F.col("name_b")).otherwise(~F.col("side") & F.col("side_b"))
