@@ -85,9 +85,7 @@ def exposed_impressions(views: DataFrame, stores: DataFrame, distinct_exp: DataF
     """Card views in stores of one kind by consumers at or after first exposure.
 
     A store with two matching tag rows, or a consumer with several exposure
-    rows, multiplies views.  The store side is broadcast once its size is
-    checked, so the store holding a large share of views causes no skewed
-    shuffle partition.
+    rows, multiplies views.
     """
     kind = stores.where(F.col("store_kind") == store_kind).select("store_id")
     exp = distinct_exp.where(F.col("consumer_id").isNotNull()).select(
@@ -108,9 +106,7 @@ def store_kind_impressions(views: DataFrame, stores: DataFrame, distinct_exp: Da
     """Per arm and store kind: exposed card views and sponsored-product views.
 
     A store counts once per distinct kind it is tagged with (repeated tag
-    rows collapse); views of stores without a kind are left out.  The store
-    dimension is broadcast after a size check, so a store holding a large
-    share of views causes no skewed shuffle.
+    rows collapse); views of stores without a kind are left out.
     """
     kinds = stores.where(F.col("store_kind").isNotNull()).select("store_id", "store_kind").distinct()
     exp = distinct_exp.where(F.col("consumer_id").isNotNull()).select(
