@@ -158,10 +158,11 @@ def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
     """
     _, spans = mix_documents(docs, **settings)
     spans = spans.groupBy("row_key", "copy", "pass").agg(F.sum("words").alias("_taken"), F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_spans"))
-    keyed = docs.withColumn("_key", row_key())
-    keyed = keyed.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("doc_id")))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    # A document's own columns stay in one struct, so that their names can't clash with others.
+    keyed = docs.select(F.struct("*").alias("document"), row_key().alias("_key"))
+    keyed = keyed.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
+    words = F.regexp_extract_all("document.text", F.lit(WORD), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("_spans", lambda s: F.slice(F.col("_words"), (s["first"] + 1).cast("int"), s["words"].cast("int")))), " ")
     joined = keyed.join(spans, (F.col("_key") == F.col("row_key")) & (F.col("_copy") == F.col("copy"))).withColumn("_words", words)
-    text = F.when(F.col("_taken") == F.size("_words"), F.col("text")).otherwise(cut)
-    return joined.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    text = F.when(F.col("_taken") == F.size("_words"), F.col("document.text")).otherwise(cut)
+    return joined.select(*[text.alias("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])

@@ -3,6 +3,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from adlens.llm.mixing import mix_documents, mixed_texts
 from adlens.llm.sharding import assign_shards
 from adlens.llm.warc import read_archive, write_archive
@@ -142,3 +144,12 @@ def test_mix_of_odd_rows(spark):
     assert all(r.taken <= 2 * r["size"] for r in rows)
     assert mixed_texts(docs).count() > 0
     assert mix_documents(docs.limit(0))[0].count() == 0
+
+
+def test_mix_carries_columns_of_any_name(spark):
+    docs = documents(spark, [prose(i, 40) for i in range(12)])
+    names = ["copy", "row_key", "pass", "first", "_key", "_words", "document"]
+    more = docs.select("*", *[F.col("doc_id").alias(n) for n in names])
+    rows = mixed_texts(more).collect()
+    assert Counter((r.doc_id, r.text) for r in rows) == Counter((r.doc_id, r.text) for r in mixed_texts(docs).collect())
+    assert rows and all(r[n] == r.doc_id for r in rows for n in names)
