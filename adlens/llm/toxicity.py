@@ -1,11 +1,14 @@
 """Toxicity from a weighted grammar of insults and threats, clause by clause.
 
-Small transducers read the words of a clause one after the other.  The first
-gives each word a part: insult, threat, target, negation, reported speech, or
-none.  The second reads the clause to its end (is a target named, is the clause
-negated, does it report what others say) and then turns every insult or threat
-into a match of a kind.  Weights of words and of kinds of match are learnt from
-labelled documents; words that occur only in harmless clauses never count.
+Small transducers read a clause one after the other.  The first gives each word
+or mark a part: insult, threat, target, negation, reporting verb, pause, quote,
+or none.  The next two mark the parts that a negation covers (the few words
+after it, or just before it, up to a pause) and those that a report covers (the
+quoted words; without quotes what follows the verb, or the phrase before "she
+said").  The last turns every insult or threat into a match of a kind.  So "you
+idiot, never do that" is an insult and "never an idiot" is a negated one.
+Weights of words and of kinds of match are learnt from labelled documents; words
+that occur only in harmless clauses never count.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import accumulate
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +33,33 @@ MOST_ENTRIES = 20_000
 DOUBT = math.log(1000)  # evidence needed beyond what chance gives the best of all stems
 
 # Words that open the parts of a clause besides the learnt insults, in English, German, French and Spanish.
-THREATS = {"kill", "hurt", "shoot", "stab", "strangle", "umbringen", "töten", "erschießen", "tuer", "frapper", "matar", "golpear"}
+THREATS = {
+    stem + ending
+    for stem, endings in {
+        "kill": ("", "s", "ed", "ing"),
+        "hurt": ("", "s", "ing"),
+        "shoot": ("", "s", "ing"),
+        "stab": ("", "s", "bed", "bing"),
+        "strangl": ("e", "es", "ed", "ing"),
+        "umbring": ("e", "en", "st", "t"),
+        "töte": ("", "n", "st", "t"),
+        "erschieß": ("e", "en", "t"),
+        "tuer": ("", "ai", "a", "ons", "ont"),
+        "frapp": ("e", "er", "erai", "era", "erons"),
+        "mat": ("ar", "aré", "ará", "aremos"),
+        "golpe": ("ar", "aré", "ará", "aremos"),
+    }.items()
+    for ending in endings
+}
 TARGETS = {"you", "your", "he", "she", "they", "him", "her", "them", "du", "dich", "dir", "ihr", "euch", "tu", "toi", "vous", "te", "tú", "usted", "ustedes", "vosotros"}
 NEGATIONS = {"not", "never", "no", "isn't", "don't", "nicht", "kein", "keine", "nie", "ne", "pas", "jamais", "nunca", "jamás"}
 REPORTS = {"said", "says", "wrote", "writes", "called", "quoted", "sagte", "schrieb", "nannte", "dit", "écrit", "dijo", "escribió"}
 
+MARKS = dict.fromkeys(",:–—()", "pause") | dict.fromkeys('"“”„«»', "quote")
+AHEAD, BEHIND = 4, 2  # words that a negation covers after and before itself
+
 WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+WORDS_AND_MARKS = re.compile(WORDS.pattern + "|[" + "".join(map(re.escape, MARKS)) + "]")
 CLAUSE_ENDS = re.compile(r"[.!?;\n]+")
 
 
@@ -46,6 +72,32 @@ OPEN, TARGETED, NEGATED, REPORTED = range(4)
 KINDS = [f"{part} {state}" for part in ("insult", "threat") for state in ("open", "targeted", "negated", "reported")]
 
 
+def negated(parts: list[str], reach: int) -> list[bool]:
+    """Which parts stand at most ``reach`` words after a negation, with no pause between."""
+    left, covered = 0, []
+    for part in parts:
+        covered.append(left > 0)
+        left = reach if part == "negation" else 0 if part == "pause" else left - (part != "quote")
+    return covered
+
+
+def reported(parts: list[str], denied: list[bool]) -> list[bool]:
+    """Which parts are what somebody else said; a denied report ("I never said") reports nothing."""
+    verbs = [part == "report" and not no for part, no in zip(parts, denied)]
+    if not any(verbs):
+        return verbs
+    if "quote" in parts:
+        return [marks % 2 == 1 for marks in accumulate(part == "quote" for part in parts)]
+    covered = list(accumulate(verbs, or_))
+    here = following = False  # does this phrase hold a reporting verb, and the one after it
+    for i in reversed(range(len(parts))):
+        if parts[i] == "pause":
+            here, following = False, here
+        here |= verbs[i]
+        covered[i] |= following
+    return covered
+
+
 class Grammar:
     """The composed transducers with their weights.
 
@@ -58,34 +110,30 @@ class Grammar:
         self.openers = {s.rstrip("-")[:4] for s in lexicon} | {t[:4] for t in THREATS}
 
     def part(self, word: str) -> tuple[str, float]:
-        """First transducer: the part of a word in a clause, and its weight."""
+        """First transducer: the part of a word or mark in a clause, and its weight."""
         weight = max([self.lexicon.get(e, 0.0) for e in entries(word)]) if word[:4] in self.openers else 0.0
+        if word in THREATS:
+            return "threat", weight or 1.0
         if weight:
             return "insult", weight
-        if word in THREATS:
-            return "threat", 1.0
         if word in TARGETS:
             return "target", 0.0
         if word in NEGATIONS:
             return "negation", 0.0
-        return ("report" if word in REPORTS else ""), 0.0
+        return ("report" if word in REPORTS else MARKS.get(word, "")), 0.0
 
     def matches(self, clause: str, found: np.ndarray) -> None:
-        """Second transducer: add the weights of a clause's matches by kind."""
-        state, held = OPEN, []
-        for word in WORDS.findall(clause):
-            part, weight = self.part(word)
-            if part == "target":
-                state = max(state, TARGETED)
-            elif part == "negation":
-                state = max(state, NEGATED)
-            elif part == "report":
-                state = REPORTED
-            elif part:
-                held.append((part, weight))
-        # Words after an insult tell its kind as well as those before it.
-        for part, weight in held:
-            found[4 * (part == "threat") + state] += weight
+        """Last transducer: add the weights of a clause's matches by kind."""
+        read = [self.part(word) for word in WORDS_AND_MARKS.findall(clause)]
+        if not any(weight for _, weight in read):
+            return
+        parts = [part for part, _ in read]
+        after, before = negated(parts, AHEAD), negated(parts[::-1], BEHIND)[::-1]
+        told, aimed = reported(parts, after), "target" in parts
+        for i, (part, weight) in enumerate(read):
+            if weight:
+                state = REPORTED if told[i] else NEGATED if after[i] or before[i] else TARGETED if aimed else OPEN
+                found[4 * (part == "threat") + state] += weight
 
     def read(self, text: str | None) -> np.ndarray:
         """Weight of the matches of each kind in a whole text for every hundred words, damped."""

@@ -67,6 +67,33 @@ def test_grammar_follows_the_clause():
         assert found == {kind} | ({"threat open"} if "?" in text else set())
 
 
+@pytest.mark.parametrize(
+    ("text", "kind"),
+    [
+        ("You nitwit, never do that again", "insult targeted"),
+        ("You are never a nitwit", "insult negated"),
+        ("Not that it matters much to us all you nitwit", "insult targeted"),
+        ("You nitwit said it was late", "insult targeted"),
+        ("It was late, said you to the nitwit", "insult reported"),
+        ('He said "go home" to you nitwit', "insult targeted"),
+        ('You heard how he wrote "nitwit" there', "insult reported"),
+        ("You nitwit, I never said that", "insult targeted"),
+        ("They are killing you", "threat targeted"),
+        ("Nobody strangled anyone", "threat open"),
+        ("No killing", "threat negated"),
+    ],
+)
+def test_order_of_words_decides_the_kind(text, kind):
+    """Made-up sentences whose words would mean something else in another order."""
+    found = toxicity.Grammar({"nitwit": 2.0}).read(text)
+    assert {k for k, v in zip(toxicity.KINDS, found) if v} == {kind}
+
+
+def test_long_clauses_take_linear_time():
+    grammar = toxicity.Grammar({"nitwit": 2.0})
+    assert grammar.read("he said you are a nitwit, " * 100_000)[toxicity.KINDS.index("insult reported")] > 0
+
+
 def test_word_hashes_follow_the_rule():
     texts = ["A b c  a", None, "", "\x0b x\x1cy \n", "x" * 700_000 + " tail " + "y " * 300_000, "é É", "tail"]
     hashes, at = words.word_hashes(pa.array(texts))
