@@ -2,21 +2,25 @@
 
 Batches of arriving views are merged copy-on-write.  The table is
 partitioned by ``first_day``, the UTC date of an impression's earliest
-receipt.  A batch first finds the partitions that already hold its
-impression ids (a semi join on the id column only), then reads and rewrites
-just those partitions and the batch's own days.  Copies usually arrive
-within a day or two, so a batch touches a handful of partitions, while an id
-repeated weeks later is still found and kept unique.
+receipt.  An index beside it maps a hash of each impression id to the days it
+was received on, dealt over ``INDEX_PARTS`` folders by that hash.  A batch looks
+its ids up there, then reads and rewrites just the days found and its own.
+Copies usually arrive within a day or two, so a batch touches a handful of days,
+while an id repeated weeks later is still found and kept unique.  The index may
+name a day too many (a later copy, or another id with the same hash), never one
+too few, so the merge itself decides by the ids.
 
 A merge is idempotent and restartable:
 
-1. the merged state of the affected partitions is written to a staging
+1. the batch's new index entries are added;
+2. the merged state of the affected partitions is written to a staging
    folder and the batch is logged as staged;
-2. the staged partitions replace the table's (dynamic partition overwrite)
+3. the staged partitions replace the table's (dynamic partition overwrite)
    and the batch is logged as applied.
 
 A batch already applied is skipped; a batch that stopped after staging is
-re-applied from its staged copy.
+re-applied from its staged copy.  A table stored without an index gets one from
+its rows at the next merge.
 """
 
 from __future__ import annotations
@@ -34,6 +38,9 @@ _SCHEMA = (
     "impression_id string, received_at timestamp, copies long, event_at timestamp, store_id long, item_key string, "
     "card_position int, is_sponsored boolean"
 )
+_TABLE_SCHEMA = f"{_SCHEMA}, first_day date"
+_INDEX_SCHEMA = "id_hash long, first_day date, part int"
+INDEX_PARTS = 64  # fixed for the life of a table
 _CARRIED = ("event_at", "store_id", "item_key", "card_position", "is_sponsored")
 
 
@@ -63,15 +70,35 @@ def _log_ids(spark, path: str, column: str = "batch_id") -> set:
         raise
 
 
-def _read_table(spark, table: str, days) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(table)
-    except Exception as err:  # empty table
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    df = df.withColumn("first_day", F.col("first_day").cast("date"))
-    return df if days is None else df.where(F.col("first_day").isin(list(days)))
+def _index_entries(rows: DataFrame) -> DataFrame:
+    """The hash of each impression id, the UTC day of its receipt, and the index part both belong to."""
+    id_hash = F.xxhash64("impression_id")
+    return rows.select(
+        id_hash.alias("id_hash"),
+        utc_date("received_at").alias("first_day"),
+        F.pmod(id_hash, F.lit(INDEX_PARTS)).cast("int").alias("part"),
+    )
+
+
+def _write_index(entries: DataFrame, root: str, mode: str) -> None:
+    entries.repartition("part").write.mode(mode).partitionBy("part").parquet(f"{root}/_index")
+
+
+def _days_to_merge(incoming: DataFrame, root: str) -> list:
+    """The days of a batch and those that may hold its ids already; adds the batch to the index."""
+    spark = incoming.sparkSession
+    entries = _index_entries(incoming)
+    if not _log_ids(spark, f"{root}/_indexed", "parts"):
+        stored = spark.read.schema(_TABLE_SCHEMA).parquet(root) if existing_partitions(spark, root, "first_day") else incoming.limit(0)
+        _write_index(_index_entries(stored), root, "overwrite")
+        spark.createDataFrame([(INDEX_PARTS,)], "parts int").write.mode("append").parquet(f"{root}/_indexed")
+    own = entries.agg(F.collect_set("part").alias("parts"), F.collect_set("first_day").alias("days")).first()
+    index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{root}/_index").where(F.col("part").isin(own.parts))
+    found = index.join(entries, ["part", "id_hash"], "left_semi").persist()
+    days = {r.first_day for r in found.select("first_day").distinct().collect()} - {None}
+    _write_index(entries.join(found, ["part", "id_hash", "first_day"], "left_anti"), root, "append")
+    found.unpersist()
+    return sorted(days | set(own.days))
 
 
 def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
@@ -95,22 +122,15 @@ def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
     if batch_id in staged:
         affected = list(staged[batch_id])
     else:
-        incoming = first_receipts(batch)
-        existing, affected = None, []
-        if existing_partitions(spark, root, "first_day"):
-            table = _read_table(spark, root, None)
-            days = {r["d"] for r in incoming.select(utc_date("received_at").alias("d")).distinct().collect()}
-            holding = table.select("impression_id", "first_day").join(
-                incoming.select("impression_id"), "impression_id", "left_semi"
-            ).select("first_day").distinct().collect()
-            days |= {r["first_day"] for r in holding}
-            affected = sorted(d for d in days if d is not None)
-            existing = _read_table(spark, root, affected)
+        incoming = first_receipts(batch).persist()
+        affected = _days_to_merge(incoming, root)
         combined = incoming.select(*KEYED_COLUMNS)
-        if existing is not None:
-            combined = existing.select(*KEYED_COLUMNS).unionByName(combined)
+        if existing_partitions(spark, root, "first_day"):
+            stored = spark.read.schema(_TABLE_SCHEMA).parquet(root).where(F.col("first_day").isin(affected))
+            combined = stored.select(*KEYED_COLUMNS).unionByName(combined)
         merged = first_receipts(combined, copies_col="copies").withColumn("first_day", utc_date("received_at"))
         merged.write.mode("overwrite").partitionBy("first_day").parquet(staging)
+        incoming.unpersist()
         spark.createDataFrame([(batch_id, affected)], "batch_id long, days array<date>").write.mode(
             "append").parquet(f"{root}/_staged")
     body = spark.createDataFrame([], _SCHEMA)
@@ -122,7 +142,7 @@ def merge_views(batch: DataFrame, table: str, batch_id: int) -> None:
             continue
         body.write.mode("overwrite").parquet(f"{root}/first_day={d.isoformat()}")
     (
-        spark.read.schema(f"{_SCHEMA}, first_day date").parquet(staging).write.mode("overwrite")
+        spark.read.schema(_TABLE_SCHEMA).parquet(staging).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("first_day").parquet(root)
     )
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/_applied")

@@ -13,9 +13,9 @@ from adlens.functions.columns import as_date
 def partition_files(spark: SparkSession, target: str, part_col: str) -> dict[str, set[str]]:
     """The files under ``target`` for each value of ``part_col``, from the file listing only."""
     try:
-        files = spark.read.parquet(target).inputFiles()
+        files = spark.read.schema(f"{part_col} string").parquet(target).inputFiles()  # a given schema opens no file
     except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return {}
         raise
     pattern, found = re.compile(rf"/{re.escape(part_col)}=([^/]+)/"), {}

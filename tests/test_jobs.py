@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,50 @@ def test_keyed_merge_any_batch_order_and_idempotent(spark, data_root, scratch_di
         for r in got:
             key, copies = brute[r["impression_id"]]
             assert r["received_at"] == key[0] and r["copies"] == copies
+
+
+VIEW_SCHEMA = (
+    "impression_id string, received_at timestamp, event_at timestamp, store_id long, item_key string, "
+    "card_position int, is_sponsored boolean"
+)
+
+
+def _view(name, day, hour=0):
+    """A made-up card view of an impression."""
+    return (name, dt.datetime(2026, 3, day, hour), dt.datetime(2026, 3, day), 1, "item", 1, False)
+
+
+def test_keyed_merge_reads_only_what_a_batch_touches(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "indexed")
+    first = spark.createDataFrame([_view(f"view {i}", 1 + i % 9) for i in range(900)], VIEW_SCHEMA)
+    dedup.merge_views(first, table, 0)
+    # A late copy of a view of day 3, and a new view.
+    late = spark.createDataFrame([_view("view 2", 20), _view("new", 21)], VIEW_SCHEMA)
+    touched = {r.part for r in dedup._index_entries(late).collect()}
+    # Files made unreadable on purpose for this test: any read of them fails.
+    kept = {}
+    for file in Path(table).rglob("*.parquet"):
+        folder = file.parent.name
+        other_day = folder.startswith("first_day=") and folder != "first_day=2026-03-03" and "_staging" not in str(file)
+        other_part = folder.startswith("part=") and int(folder[5:]) not in touched
+        if other_day or other_part:
+            for path in (file, file.with_name(f".{file.name}.crc")):
+                if path.exists():
+                    kept[path] = path.read_bytes()
+                    path.write_bytes(b"unreadable")
+    assert len(kept) > 60
+    dedup.merge_views(late, table, 1)
+    for path, body in kept.items():
+        path.write_bytes(body)
+    rows = {r.impression_id: r for r in dedup.read_keyed_views(spark, table).collect()}
+    assert len(rows) == 901 and rows["view 2"].copies == 2 and rows["view 2"].received_at.day == 3
+
+
+def test_keyed_table_without_an_index_gets_one(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "unindexed")
+    old = dedup.first_receipts(spark.createDataFrame([_view("a", 2), _view("b", 5)], VIEW_SCHEMA))
+    old.withColumn("first_day", F.to_date("received_at")).write.partitionBy("first_day").parquet(table)
+    dedup.merge_views(spark.createDataFrame([_view("a", 9), _view("b", 1)], VIEW_SCHEMA), table, 0)
+    dedup.merge_views(spark.createDataFrame([], VIEW_SCHEMA), table, 1)
+    rows = sorted((r.impression_id, r.received_at.day, r.copies) for r in dedup.read_keyed_views(spark, table).collect())
+    assert rows == [("a", 2, 2), ("b", 1, 2)]
