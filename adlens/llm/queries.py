@@ -9,16 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, licenses, mixing, passages, quality, resampling, sharding, similar, spotsigs, toxicity, vptree, warc
+from adlens.llm import bpe, licenses, mixing, passages, quality, resampling, sharding, similar, toxicity, vptree, warc
 from adlens.llm.labelled import fold
 from adlens.llm.tables import read, run_folder
 
 
-def spot_signatures(spark: SparkSession, base: str) -> DataFrame:
-    """The fingerprint of every document, and how alike it is to an edited text's and to the next document's."""
-    return spotsigs.compare_with_edits(read(spark, base, "documents"))
-
-
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return vptree.nearest(read(spark, base, "embeddings"), F.pmod(F.col("vec_id"), F.lit(20)) == 0)

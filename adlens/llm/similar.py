@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.components import components
+from adlens.llm.keys import rows_sharing_keys
 from adlens.llm.tables import saved
 from adlens.llm.words import groups, sequence_hashes, word_hashes
-from adlens.operators.keyfilter import rows_sharing_keys
 
 SHARED = 4  # rare shingles that alike documents must share before they are looked at, at least
 SHARED_PART = 20  # and at least one in so many of all

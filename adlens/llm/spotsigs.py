@@ -5,21 +5,20 @@ content words after each anchor form a signature, and a document's fingerprint
 is its set of signatures.  Fingerprints whose sizes differ too much can't be
 alike, so each carries its size partition, and a comparison that asks for a
 least likeness stops at the size bound before it looks at any signature.
-``compare_with_edits`` returns exact likenesses, however small, which leaves
-nothing to prune.
+``compare`` returns exact likenesses, however small, which leaves nothing to
+prune.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adlens.llm.words import LETTERS_ONLY, groups, mix, word_hashes
 
@@ -33,8 +32,6 @@ al como con del el es las lo los no para por se su una y
 CHAIN = 2  # content words after an anchor
 FEWEST = 4  # texts with fewer chains than this take every word as an anchor
 LIKENESS = 0.8  # sizes of fingerprints in one partition differ by less than this share
-BUCKET_ROWS = 1000
-MOST_BUCKETS = 20_000
 
 _ANCHOR_HASHES = np.sort(word_hashes(pa.array(sorted(set(ANCHORS))), kinds=LETTERS_ONLY)[0])
 
@@ -104,75 +101,27 @@ def jaccard(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
     return found if found >= least else 0.0
 
 
-def edited(text: str, following: str) -> str:
-    """The text with its last third replaced by the beginning of another, of the same length if that has as many."""
-    third = len(text) // 3
-    return text[: len(text) - third] + following[:third]
+def compare(rows: DataFrame, text: str = "text", others: Sequence[str] = ()) -> DataFrame:
+    """Fingerprint the column ``text`` and say how alike the texts in the columns ``others`` are to it.
 
-
-def _in_order(docs: DataFrame) -> DataFrame:
-    """Documents by descending id in ranges, each followed by a copy of the next range's first document.
-
-    Range boundaries come from quantiles of the ids.  Only the boundaries and
-    the id of each range's first row pass through the driver; their number has
-    a fixed bound.  Rows of one id come in the order of a hash of their text.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
-    ids = docs.select((-F.col("doc_id")).cast("double").alias("place"))
-    buckets = min(MOST_BUCKETS, ids.count() // BUCKET_ROWS + 1)
-    edges = sorted(set(ids.approxQuantile("place", [i / buckets for i in range(1, buckets)], 0.2 / buckets))) if buckets > 1 else []
-    docs = docs.withColumn("place", (-F.col("doc_id")).cast("double"))
-    docs = Bucketizer(splits=[float("-inf"), *(edges or [0.0]), float("inf")], inputCol="place", outputCol="bucket", handleInvalid="keep").transform(docs).drop("place").withColumn("bucket", F.coalesce("bucket", F.lit(float(buckets + 1))))
-    first = docs.groupBy("bucket").agg(F.min(F.struct((-F.col("doc_id")).alias("place"), "tie")).alias("first")).orderBy("bucket").collect()
-    before = [(r.bucket, None if r["first"].place is None else -r["first"].place, r["first"].tie, first[i - 1].bucket) for i, r in enumerate(first)]
-    before = docs.sparkSession.createDataFrame(before, "bucket double, first_id long, tie long, also double").withColumnRenamed("tie", "first_tie")
-    own = (docs.bucket == before.bucket) & docs.doc_id.eqNullSafe(before.first_id) & (docs.tie == before.first_tie)
-    docs = docs.join(F.broadcast(before), own, "left").select("doc_id", "text", "tie", docs.bucket, "also")
-    docs = docs.withColumn("at", F.explode(F.array(F.struct(F.col("bucket"), F.lit(False).alias("next")), F.struct(F.col("also").alias("bucket"), F.lit(True).alias("next"))))).where("at.bucket is not null")
-    docs = docs.select("doc_id", "text", "tie", "at.bucket", "at.next")
-    return docs.repartition("bucket").sortWithinPartitions("bucket", "next", F.desc_nulls_last("doc_id"), "tie").select("doc_id", "text", "next", "bucket")
-
-
-RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, size_partition int"
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document and an edited form of it, and compare the two.
-
-    Documents are taken by descending id.  The edited text has its last third
-    replaced by the beginning of the next document's text (after the last one:
-    the first's).  ``near_edited`` is the likeness of a document's fingerprint to
-    that of its edited text, ``near_next`` that to the next document's.  Null
-    texts count as empty, null ids come last, and each repeated row is a
-    document of its own.
+    The text columns give way to ``fingerprint`` and ``size_partition``, and for
+    each other text ``x`` to ``x_fingerprint`` and ``near_x`` (0 to 1).  All
+    other columns stay, but for those that have the name of a new one.  Null
+    texts count as empty, and two empty ones are alike.  Every row has a result
+    of its own, also a repeated one.
     """
-
-    def compare(rows):
-        texts = pa.array([r[1] for r in rows], pa.string())
-        changed = [edited(r[1], n[1]) for r, n in zip(rows, rows[1:])]
-        own, other = signatures(texts), signatures(pa.array(changed, pa.string()))
-        kept = [i for i in range(len(rows) - 1) if not rows[i][2]]
-        columns = [
-            [rows[i][0] for i in kept],
-            [len(rows[i][1]) for i in kept],
-            [hashlib.sha256(changed[i].encode()).hexdigest() for i in kept],
-            [encoded(own[i]) for i in kept],
-            [encoded(other[i]) for i in kept],
-            [jaccard(own[i], other[i]) for i in kept],
-            [jaccard(own[i], own[i + 1]) for i in kept],
-            [partition(own[i]) for i in kept],
-        ]
-        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int32()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in RESULT.split(", ")])
+    texts = [text, *others]
+    new = ["fingerprint string", "size_partition int", *(f for x in others for f in (f"{x}_fingerprint string", f"near_{x} double"))]
+    names = [f.split()[0] for f in new]
+    kept = [f for f in rows.schema if f.name not in (*texts, *names)]
+    schema = StructType([*kept, *StructType.fromDDL(", ".join(new))])
 
     def run(batches):
-        held = []
         for batch in batches:
-            for a, b in groups(batch.column(1)):
-                part = batch.slice(a, b - a)
-                rows = held + list(zip(*[part.column(i).to_pylist() for i in range(3)]))
-                if len(rows) > 1:
-                    yield compare(rows)
-                held = rows[-1:]
-
-    return _in_order(docs).mapInArrow(run, RESULT)
+            own, *rest = ([s for a, b in groups(batch[x]) for s in signatures(batch[x].slice(a, b - a))] for x in texts)
+            found = [pa.array(map(encoded, own), pa.string()), pa.array(map(partition, own), pa.int32())]
+            for other in rest:
+                found += [pa.array(map(encoded, other), pa.string()), pa.array(map(jaccard, own, other), pa.float64())]
+            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), *found], [*(f.name for f in kept), *names])
+
+    return rows.select(*(f"`{f.name}`" for f in kept), *(f"`{x}`" for x in texts)).mapInArrow(run, schema)

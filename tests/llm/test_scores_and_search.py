@@ -1,6 +1,6 @@
-import hashlib
 import pathlib
 import random
+import re
 import uuid
 
 import numpy as np
@@ -109,20 +109,33 @@ def test_word_hashes_follow_the_rule():
     assert runs[0] == words.sequence_hashes(np.concatenate([hashes[5:9], hashes[:2]]), 2)[-1]
 
 
-def test_fingerprints(spark):
-    texts = [prose(i, 30 * i % 700) for i in range(60)] + [None, "", "word", "The the of", prose(3, 90)]
-    rows = {r.doc_id: r for r in spotsigs.compare_with_edits(documents(spark, texts)).collect()}
-    assert len(rows) == len(texts)
-    for i, text in enumerate(texts):
-        text, after, row = text or "", texts[i - 1] or "", rows[i]
-        third = len(text) // 3
-        changed = text[: len(text) - third] + after[:third]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(changed.encode()).hexdigest())
-        assert row.fingerprint == rows[texts.index(texts[i])].fingerprint
-        own, edited, other = (set(spotsigs.decoded(f)) for f in (row.fingerprint, row.edited_fingerprint, rows[i - 1 if i else len(texts) - 1].fingerprint))
-        assert row.near_edited == pytest.approx(len(own & edited) / len(own | edited) if own | edited else 1)
-        assert row.near_next == pytest.approx(len(own & other) / len(own | other) if own | other else 1)
-    assert spotsigs.jaccard(np.arange(10), np.arange(100), 0.5) == 0
+def plain_signatures(text):
+    """Chains of an anchor and the next two content words, by the rule and without hashes."""
+    words = re.findall("[^\\W\\d_]+", (text or "").lower())
+
+    def chains(starts):
+        content = ((i, [w for w in words[i + 1 :] if w not in spotsigs.ANCHORS][:2]) for i in starts)
+        return [(words[i], *after) for i, after in content if len(after) == 2]
+
+    found = chains([i for i, w in enumerate(words) if w in spotsigs.ANCHORS])
+    if len(found) < 4 and words:
+        found = found + chains(range(len(words))) or [tuple(words)]
+    return set(found)
+
+
+def test_fingerprints_equal_plain_signatures(spark):
+    texts = [prose(i % 50, 7 * i % 300) for i in range(90)] + [None, "", "word", "The the of", "12 the", "Brown fox. The; quick (brown) fox?"]
+    rows = [(i, t, t and t[: len(t) * 2 // 3] + " the end of it", texts[i - 1], "kept") for i, t in enumerate(texts)]
+    # A column of the input may have the name of a new one.
+    table = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, cut string, other string, lang string, fingerprint int")
+    found = {r.doc_id: r for r in spotsigs.compare(table, "text", ["cut", "other"]).collect()}
+    assert len(found) == len(texts) and found[0].lang == "kept"
+    for i, text, cut, other, _ in rows:
+        own, row = plain_signatures(text), found[i]
+        assert len(spotsigs.decoded(row.fingerprint)) == len(own)
+        assert row.fingerprint == found[texts.index(text)].fingerprint
+        for near, against in ((row.near_cut, plain_signatures(cut)), (row.near_other, plain_signatures(other))):
+            assert near == pytest.approx(len(own & against) / len(own | against) if own | against else 1)
 
 
 def test_size_bound_spares_comparisons(monkeypatch):
@@ -136,16 +149,11 @@ def test_size_bound_spares_comparisons(monkeypatch):
     assert spotsigs.jaccard(np.arange(7), np.arange(10), 0.8) == 0
 
 
-def test_fingerprints_over_many_ranges(spark, monkeypatch):
-    monkeypatch.setattr(spotsigs, "BUCKET_ROWS", 7)
-    test_fingerprints(spark)
-
-
 def test_fingerprints_of_odd_rows(spark):
     docs = odd_documents(spark)
-    assert spotsigs.compare_with_edits(docs).count() == docs.count()
-    assert spotsigs.compare_with_edits(docs.limit(0)).count() == 0
-    assert spotsigs.compare_with_edits(docs.limit(1)).first().near_next == 1
+    found = spotsigs.compare(docs, "text", ["lang"])
+    assert found.count() == docs.count() and set(docs.columns) - {"text", "lang"} < set(found.columns)
+    assert spotsigs.compare(docs.limit(0)).count() == 0
 
 
 def test_exact_search_equals_brute_force(spark):
