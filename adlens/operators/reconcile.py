@@ -5,7 +5,8 @@ and candidates per auction), so counting operators aggregate each side by key
 first and multiply counts, instead of materializing every pair.  Operators
 whose result *is* the list of pairs (trace, latency, skew, ratio) join
 directly after filtering both sides to the day.  Where one side covers every
-date, it is first cut to the day's keys, so that history isn't shuffled.
+date, Spark's runtime filter can cut it to the day's keys before the shuffle;
+the README names the settings that allow this for a day's worth of keys.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from adlens.config import CATEGORY_PLACEMENTS
 from adlens.functions.columns import day_range_filter, epoch_seconds, rounded_mean, safe_ratio, utc_date
-from adlens.operators.keyfilter import rows_sharing_keys
 
 
 def _bids_on(bids: DataFrame, day) -> DataFrame:
@@ -33,11 +33,11 @@ def _views_on(views: DataFrame, day) -> DataFrame:
 def missing_auctions(bids: DataFrame, funnel: DataFrame, day) -> DataFrame:
     """The day's bids whose auction id appears in the funnel on no date.
 
-    The funnel is cut to the day's auctions, and its ids are de-duplicated
-    map-side before the shuffle; the anti join reuses that partitioning.
+    The funnel's ids are de-duplicated map-side before the shuffle; the anti
+    join reuses that partitioning.
     """
     b = _bids_on(bids, day)
-    known = rows_sharing_keys(funnel.select("auction_id"), b, "auction_id").distinct()
+    known = funnel.select("auction_id").distinct()
     return b.join(known, "auction_id", "left_anti").select(
         "auction_id", "bid_status", "bid_price", "elimination_reason", "store_id"
     )
@@ -126,7 +126,7 @@ def impression_link_check(funnel: DataFrame, views: DataFrame, day) -> DataFrame
     f = _funnel_on(funnel, day).where(F.col("impression_id").isNotNull()).select(
         "auction_id", "impression_id", F.col("store_id").alias("funnel_store_id"), "auction_at"
     )
-    v = rows_sharing_keys(views, f, "impression_id").select(
+    v = views.select(
         "impression_id", F.col("store_id").alias("view_store_id"), "received_at", F.lit(True).alias("_seen"))
     return f.join(v, "impression_id", "left").select(
         "auction_id",
@@ -145,7 +145,7 @@ def auction_trace(bids: DataFrame, funnel: DataFrame, views: DataFrame, day) ->
     f = _funnel_on(funnel, day).where(F.col("impression_id").isNotNull()).select(
         "auction_id", "impression_id", "true_bid", "quality_score", "auction_at"
     )
-    v = rows_sharing_keys(views, f, "impression_id").select("impression_id", "received_at", "card_position", "is_sponsored")
+    v = views.select("impression_id", "received_at", "card_position", "is_sponsored")
     return b.join(f, "auction_id").join(v, "impression_id", "left").select(
         "auction_id", "bid_price", "true_bid", "quality_score", "occurred_at", "auction_at",
         "impression_id", "received_at", "card_position", "is_sponsored",
@@ -180,7 +180,7 @@ def bid_ratio(bids: DataFrame, funnel: DataFrame, day) -> DataFrame:
     b = _bids_on(bids, day).where(F.col("bid_price") > 0).select(
         "auction_id", F.col("bid_price").cast("double").alias("bid_price")
     )
-    f = rows_sharing_keys(funnel.where(F.col("true_bid") > 0).select("auction_id", "true_bid"), b, "auction_id")
+    f = funnel.where(F.col("true_bid") > 0).select("auction_id", "true_bid")
     return b.join(f, "auction_id").select(
         "auction_id", "bid_price", "true_bid", F.round(F.col("true_bid") / F.col("bid_price"), 2).alias("ratio")
     )
@@ -217,7 +217,8 @@ def link_counts(bids: DataFrame, funnel: DataFrame, views: DataFrame, day) -> Da
     bf = _pair_count(_bids_on(bids, day), f, "auction_id")
     shown = f.where(F.col("impression_id").isNotNull())
     fw = shown.agg(F.count(F.lit(1)).cast("bigint").alias("pairs"))
-    fv = _pair_count(shown, rows_sharing_keys(views.select("impression_id"), shown, "impression_id"), "impression_id")
+    linked = views.join(shown.select("impression_id"), "impression_id", "left_semi")
+    fv = _pair_count(shown, linked, "impression_id")
     def label(df, name):
         return df.select(F.lit(name).alias("metric"), F.col("pairs").alias("count"))
 
@@ -343,7 +344,7 @@ def store_link_rates(bids: DataFrame, funnel: DataFrame, views: DataFrame, day)
     """
     f = _funnel_on(funnel, day)
     shown = f.where(F.col("impression_id").isNotNull())
-    seen = rows_sharing_keys(views.select("impression_id"), shown, "impression_id").distinct()
+    seen = views.distinct()
     matched = shown.join(seen, "impression_id", "left_semi")
     zero = F.lit(0).cast("bigint")
     parts = [

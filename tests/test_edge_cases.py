@@ -14,7 +14,6 @@ from adlens.operators import experiments as X
 from adlens.operators import reconcile as R
 from adlens.operators.assembly import ad_candidates_with_views, ad_lists, ad_view_extract, keep_unique_context
 from adlens.operators.blending import blend_column, parse_request_lists
-from adlens.operators.keyfilter import rows_sharing_keys
 from adlens.sources.tables import LogTables
 
 UTC = dt.timezone.utc
@@ -230,11 +229,20 @@ def test_mean_price_keeps_every_decimal(spark):
     assert R.missing_auction_report(bids.withColumn("elimination_reason", F.lit("x"))).first()["avg_price"] == 0.04 / 3
 
 
-def test_key_filter_keeps_shared_keys_and_drops_most_others(spark):
-    rows = spark.range(20000).selectExpr("cast(id as string) as k", "id as n").unionByName(
-        spark.createDataFrame([(None, 1)], "k string, n long"))
-    keys = rows.where("n % 100 = 0 or k is null")
-    kept = {r["k"] for r in rows_sharing_keys(rows, keys, "k").collect()}
-    assert {str(n) for n in range(0, 20000, 100)} <= kept and None not in kept and len(kept) < 250
-    crowded = rows_sharing_keys(rows, keys, "k", slots=64).count()
-    assert crowded >= 200
+def test_runtime_filter_spares_history(spark, data_root):
+    """With the settings that the README names, views of other days are dropped before the shuffle."""
+    funnel, views, bids = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("ad_funnel", "card_views", "bid_events"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10GB",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for report in (R.impression_link_check(funnel, views, DAY), R.link_counts(bids, funnel, views, DAY)):
+            assert "might_contain" in report._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
