@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import utc_date
-from adlens.operators import forecasts
+from adlens.operators import bidding, forecasts
 from adlens.operators.auctions import auction_history_features
 from adlens.operators.blending import parse_request_lists
 from adlens.operators.sketches import daily_key_sketches, rolling_distinct_keys
@@ -61,3 +61,8 @@ def kpi_forecast_job(request_lists: DataFrame, out_dir: str) -> DataFrame:
     examples = _stored(forecasts.page_examples(parse_request_lists(request_lists)), f"{out_dir.rstrip('/')}/examples")
     targets = {kpi: (kpi, f"{kpi}_forecast", f"{kpi}_baseline") for kpi in ("revenue", "engagement")}
     return _judged(forecasts.kpi_forecast_model(examples), targets, out_dir)
+
+
+def bid_optimization_job(tables: LogTables, out_dir: str) -> DataFrame:
+    """Learn bid multipliers per item and placement from gains that are stored once in ``out_dir/curves``."""
+    return bidding.bid_optimization_model(_stored(bidding.bid_curves(tables.funnel), f"{out_dir.rstrip('/')}/curves"))

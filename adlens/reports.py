@@ -328,6 +328,11 @@ def kpi_forecast_model(spark, base):
     return PF.kpi_forecast_job(spread(_t(spark, base).request_lists, "ad_request_id"), run_dir(spark, "kpi_forecast"))
 
 
+def bid_optimization_model(spark, base):
+    """The bid multiplier that leaves each item's advertiser the most value, judged on the last three days."""
+    return PF.bid_optimization_job(_t(spark, base), run_dir(spark, "bid_optimization"))
+
+
 # ----------------------------------------------------------- ingest, dedup, streams
 
 def bid_event_ingest(spark, base):
