@@ -30,10 +30,10 @@ from adlens.llm.words import groups, sequence_hashes, word_hashes
 
 SHARED = 4  # rare shingles that alike documents must share before they are looked at, at least
 SHARED_PART = 20  # and at least one in so many of all
-SAMPLED_DOCS = 2000
+SAMPLED_DOCS = 20_000
 BLOCK_SETS = 64  # sets that are compared with as many others at once
 LEADS = 2  # groups whose typical member a document is compared with at first
-COMMON_DOCS = 8  # shingles in so many of the sampled documents are looked up last
+COMMON_DOCS = 8  # shingles in so many of the sampled documents are looked up after all others, the commonest last
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> list[np.ndarray]:
@@ -49,6 +49,12 @@ def shingle_sets(texts: pa.Array, words_each: int) -> list[np.ndarray]:
     return out
 
 
+def _lists(sets: list[np.ndarray]) -> pa.ListArray:
+    """A column of lists out of one array of hashes for each row."""
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
+
+
 def _needed(n: Column, percent: int) -> Column:
     """Shingles that a set of ``n`` must share with any partner."""
     return F.ceil(n * percent / 100)
@@ -61,12 +67,12 @@ def _shared(n, percent: int):
     return least(up(n), greatest(F.lit(SHARED) if isinstance(n, Column) else SHARED, part))
 
 
-def _common_shingles(docs: DataFrame, words_each: int) -> np.ndarray:
-    """Shingles of a fixed number of documents that recur in many of them.
+def _common_shingles(docs: DataFrame, words_each: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of a fixed number of documents that recur in several of them, and in how many.
 
     They only set the order in which shingles are looked up.  Any order gives
-    the same result; this one keeps lines that many documents hold out of the
-    index.
+    the same result; this one keeps shingles that many documents hold out of the
+    index, where each would meet all the others.
     """
     count = docs.count()
 
@@ -78,7 +84,10 @@ def _common_shingles(docs: DataFrame, words_each: int) -> np.ndarray:
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("common")), F.lit(1 << 20)) < int((1 << 20) * min(1, SAMPLED_DOCS / max(count, 1))) + 1)
     rows = sample.select("text").mapInArrow(sets, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_DOCS)
-    return np.sort(np.array([r.shingle for r in rows.collect()], np.int64).view(np.uint64))
+    found = rows.toArrow()
+    shingles, counts = found["shingle"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], counts[order]
 
 
 def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -101,21 +110,20 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
                 part, sizes, keys, rare = batch.slice(a, b - a), [], [], []
                 sets = shingle_sets(part.column(1), words_each)
                 every = np.concatenate([np.zeros(0, np.uint64), *sets])
-                place = np.minimum(np.searchsorted(common.value, every), max(len(common.value) - 1, 0))
-                is_common = common.value[place] == every if len(common.value) else np.zeros(len(every), bool)
+                shingles, counts = common.value
+                place = np.minimum(np.searchsorted(shingles, every), max(len(shingles) - 1, 0))
+                seen = np.where(shingles[place] == every, counts[place], 0) if len(shingles) else np.zeros(len(every), np.int64)
                 at = 0
                 for found in sets:
                     n = len(found)
-                    often = is_common[at : at + n]
+                    ordered = found[np.argsort(seen[at : at + n], kind="stable")]
                     at += n
                     sizes.append(n)
                     keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
                     needed = -(-n * percent // 100)
-                    ordered = np.concatenate([found[~often], found[often]])
                     # The smallest set that can have a partner other than its equal: n / (n + 1) is enough.
-                    rare.append(ordered[: n - needed + _shared(n, percent)].view(np.int64) if 100 * n >= percent * (n + 1) else np.zeros(0, np.int64))
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists], ["doc_id", "row_key", "n", "set_key", "rare"])
+                    rare.append(ordered[: n - needed + _shared(n, percent)] if 100 * n >= percent * (n + 1) else found[:0])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), _lists(rare)], ["doc_id", "row_key", "n", "set_key", "rare"])
 
     rows = saved(docs.mapInArrow(summed_up, "doc_id long, row_key long, n long, set_key binary, rare array<long>").withColumn("node", F.xxhash64("set_key")), "shingle-sets")
     last = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1))
@@ -136,13 +144,17 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     leads = leads.where(F.col("place") <= LEADS).join(nodes.select("node", "n", "row_key"), "node").where(F.col("all") >= fewest)
     leads = saved(leads.select("node", "n", "row_key", "lead", "place", "typical"), "group-leads")
 
+    # A slice of the shingles, the same for all sets, larger than what alike sets
+    # can differ in.
+    slices = max(1, min(8, 60 // max(1, 100 - percent)))
+
     def whole_sets(batches):
         for batch in batches:
             for a, b in groups(batch.column(1)):
                 part = batch.slice(a, b - a)
                 found = shingle_sets(part.column(1), words_each)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["node", "shingles"])
+                some = [f % np.uint64(slices) == 0 for f in found]
+                yield pa.RecordBatch.from_arrays([part.column(0), _lists([f[s] for f, s in zip(found, some)]), _lists([f[~s] for f, s in zip(found, some)])], ["node", "some", "rest"])
 
     # Only texts that may be needed are shuffled, and of repeated rows one is
     # enough.  Both sides of this join and of those with whole sets grow with the
@@ -150,8 +162,9 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     left = leads.where("place = 1").select("row_key", "node")
     needed = rows_sharing_keys(docs.select("row_key", "text"), left, "row_key")
     texts = needed.join(left.hint("merge"), "row_key").dropDuplicates(["row_key"])
-    sets = saved(texts.select("node", "text").mapInArrow(whole_sets, "node long, shingles array<long>"), "whole-sets")
-    by_node = sets.hint("merge")
+    sets = saved(texts.select("node", "text").mapInArrow(whole_sets, "node long, some array<long>, rest array<long>"), "whole-sets")
+    whole = F.concat("some", "rest")
+    by_node = sets.select("node", whole.alias("shingles")).hint("merge")
 
     # Nodes with the same lead are first compared with the most typical of them,
     # whose rare shingles have the most holders.
@@ -181,24 +194,33 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     # The same over the whole sets of the nodes that are left.
     visitors = saved(visits.select("node", "n", "component", "own").distinct(), "visitors")
 
-    def qualifying(visits: DataFrame) -> DataFrame:
+    def qualifying(visits: DataFrame, part: Column) -> DataFrame:
+        looked_for = sets.select("node", part.alias("shingles"))
         asked = visitors.join(visits.select(F.col("other").alias("own")).distinct(), "own", "left_semi")
         smallest = asked.groupBy(F.col("own").alias("other")).agg(F.min("n").alias("least"))
-        held = matrix(asked.join(by_node, "node").select("component", "own", F.explode("shingles").alias("token"))).withColumnRenamed("other", "holder")
-        shingles = visits.join(by_node, "node").select("node", "n", "component", "own", "other", F.explode("shingles").alias("token"))
-        bound = shingles.join(held.hint("merge"), (F.col("token") == F.col("held")) & (F.col("other") == F.col("holder")) & foreign)
-        bound = bound.groupBy("node", "n", "component", "own", "other").agg(F.count("*").alias("most")).join(smallest, "other")
+        held = matrix(asked.join(looked_for.hint("merge"), "node").select("component", "own", F.explode("shingles").alias("token"))).withColumnRenamed("other", "holder")
+        shingles = visits.join(looked_for.hint("merge"), "node").select("node", "component", "other", F.explode("shingles").alias("token"))
+        found = shingles.join(held.hint("merge"), (F.col("token") == F.col("held")) & (F.col("other") == F.col("holder")) & foreign)
+        found = found.groupBy("node", "other").agg(F.count("*").alias("found"))
+        bound = visits.join(looked_for.select("node", F.size("shingles").alias("looked_for")), "node").join(found, ["node", "other"], "left").join(smallest, "other")
+        most = F.col("n") - F.col("looked_for") + F.coalesce("found", F.lit(0))
         partner = F.greatest(F.col("least"), _needed(F.col("n"), percent))
-        return bound.where(F.col("most") * (100 + percent) >= percent * (F.col("n") + partner)).select("node", "component", "own", "other")
+        return bound.where(most * (100 + percent) >= percent * (F.col("n") + partner)).select("node", "n", "component", "own", "other")
+
+    # The slice alone rules out nearly all groups that share shingles by chance,
+    # so few whole sets are unfolded.
+    def opening(visits: DataFrame) -> DataFrame:
+        likely = saved(qualifying(visits, F.col("some")), "likely-visits") if slices > 1 else visits
+        return qualifying(likely, whole).select("node", "component", "own", "other")
 
     # Both ends of a link open each other's group.  Of two groups the smaller
     # asks first, and the larger only if a member of the smaller can have a partner in it.
     sizes = visitors.groupBy("own").agg(F.count("*").alias("members"))
     ranked = visits.join(sizes, "own").join(sizes.select(F.col("own").alias("other"), F.col("members").alias("others")), "other")
     ranked = saved(ranked.withColumn("asks_first", F.struct("members", "own") <= F.struct(F.col("others").alias("members"), F.col("other").alias("own"))), "ranked-visits")
-    opened = saved(qualifying(ranked.where("asks_first")), "opened-by-smaller")
+    opened = saved(opening(ranked.where("asks_first")), "opened-by-smaller")
     answers = ranked.where("not asks_first").join(opened.select(F.col("own").alias("other"), F.col("other").alias("own")).distinct(), ["own", "other"], "left_semi")
-    opened = saved(opened.unionByName(qualifying(saved(answers, "answers"))), "opened-groups")
+    opened = saved(opened.unionByName(opening(saved(answers, "answers"))), "opened-groups")
 
     # What is left are links between members of different components.  The two
     # sides of every pair of groups are cut into blocks, each of one large

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.sources.session import shared_dir
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
     """The Parquet table ``table`` in the folder ``base``."""
@@ -23,10 +25,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and go on from the stored rows.
 
     Later steps then reread a compact table instead of repeating the work, and
-    the loss of an executor costs nothing that was finished.
+    the loss of an executor costs nothing that was finished.  What was shuffled
+    for ``df`` is deleted as soon as it is stored, so a long job needs disk for
+    one step's shuffles at a time.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
     schema = df.schema
-    df.write.parquet(path)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.select("*").write.parquet(path)  # a frame follows the setting that held when it was made
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(schema).parquet(path)

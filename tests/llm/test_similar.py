@@ -1,8 +1,10 @@
 import random
+import time
 
 from adlens.llm.components import components
 from adlens.llm.keys import rows_sharing_keys
 from adlens.llm.similar import keep_one, similar_documents
+from adlens.llm.tables import saved
 from tests.llm.rows import documents, odd_documents, prose
 
 LAST = (1 << 63) - 1
@@ -86,3 +88,17 @@ def test_key_filter_keeps_shared_keys_and_drops_most_others(spark):
     assert {str(n) for n in range(0, 20000, 100)} <= kept and None not in kept and len(kept) < 250
     crowded = rows_sharing_keys(rows, keys, "k", slots=64).count()
     assert crowded >= 200
+
+
+def test_shuffle_files_go_once_a_step_is_stored(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    stored = saved(spark.range(50_000).selectExpr("id % 20011 as k").groupBy("k").count(), "counts")
+    until = time.time() + 10
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert stored.count() == 20011
